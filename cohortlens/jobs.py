@@ -205,3 +205,7 @@ def age_range_profile(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def first_term_hours_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
     return reports.first_term_hours_quantiles(stored_student_summary(spark, base_dir))
+
+
+def equity_gap_by_campus(spark: SparkSession, base_dir: str) -> DataFrame:
+    return reports.equity_gap_by_campus(cohort.student_term_detail(_warehouse(spark, base_dir)))

@@ -298,3 +298,19 @@ def first_term_hours_quantiles(summary: DataFrame, accuracy: int = 10_000) -> Da
             .agg(F.count(F.lit(1)).alias("entrants"),
                  F.percentile_approx("h", 0.5, accuracy).alias("median_ft_sch_att"),
                  F.percentile_approx("h", 0.9, accuracy).alias("p90_ft_sch_att")))
+
+
+def equity_gap_by_campus(detail: DataFrame) -> DataFrame:
+    """Gateway completion of under-represented and other entrants per campus and year.
+
+    Reads student-term detail rows (the summary drops ``under_rep``), reduced
+    to one row per entrant, campus, entry term and flag combination.
+    """
+    entrants = detail.select(
+        "hei_person_id", "institution_key", "campus_key", "first_inst_enroll_term_key",
+        "under_rep", "college_math_complete", "college_english_complete", "academic_year",
+        "campus_code").distinct()
+    return (entrants.groupBy("campus_code", "academic_year", "under_rep")
+            .agg(F.count(F.lit(1)).alias("entrants"),
+                 F.count_if(_gateway_me() == 1).alias("completers"))
+            .withColumn("gateway_rate", _rate("completers", "entrants")))
