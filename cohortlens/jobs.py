@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortlens.config import DEFAULT_RULES, CohortRules
-from cohortlens.plans import cohort, reports
+from cohortlens.plans import activity, cohort, quality, reports
 from cohortlens.sources import store
 from cohortlens.sources.tables import Warehouse
 
@@ -209,3 +209,129 @@ def first_term_hours_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def equity_gap_by_campus(spark: SparkSession, base_dir: str) -> DataFrame:
     return reports.equity_gap_by_campus(cohort.student_term_detail(_warehouse(spark, base_dir)))
+
+
+# --------------------------------------------------------------------------
+# Entry profile and course activity
+# --------------------------------------------------------------------------
+
+def person_equity_flags(spark: SparkSession, base_dir: str) -> DataFrame:
+    return activity.person_equity_flags(_warehouse(spark, base_dir))
+
+
+def entrant_age_bands(spark: SparkSession, base_dir: str) -> DataFrame:
+    return activity.entrant_age_bands(_warehouse(spark, base_dir))
+
+
+def first_year_courses(spark: SparkSession, base_dir: str) -> DataFrame:
+    return activity.first_year_courses(_warehouse(spark, base_dir))
+
+
+def courses_after_entry(spark: SparkSession, base_dir: str) -> DataFrame:
+    return activity.courses_after_entry(_warehouse(spark, base_dir))
+
+
+def course_subject_at_term(spark: SparkSession, base_dir: str) -> DataFrame:
+    return activity.course_subject_at_term(_warehouse(spark, base_dir))
+
+
+def active_campus_enrollments(spark: SparkSession, base_dir: str) -> DataFrame:
+    return activity.active_campus_enrollments(_warehouse(spark, base_dir))
+
+
+def course_hours_complete(spark: SparkSession, base_dir: str) -> DataFrame:
+    return activity.course_hours_complete(_warehouse(spark, base_dir))
+
+
+def course_completion_rates(spark: SparkSession, base_dir: str) -> DataFrame:
+    return activity.course_completion_rates(_warehouse(spark, base_dir))
+
+
+def term_headcount(spark: SparkSession, base_dir: str) -> DataFrame:
+    return activity.term_headcount(_warehouse(spark, base_dir))
+
+
+def transfer_flows(spark: SparkSession, base_dir: str) -> DataFrame:
+    return activity.transfer_flows(_warehouse(spark, base_dir))
+
+
+def first_year_persistence(spark: SparkSession, base_dir: str) -> DataFrame:
+    return activity.first_year_persistence(_warehouse(spark, base_dir))
+
+
+def subject_term_load(spark: SparkSession, base_dir: str) -> DataFrame:
+    return activity.subject_term_load(_warehouse(spark, base_dir))
+
+
+def distinct_students_approx(spark: SparkSession, base_dir: str) -> DataFrame:
+    return activity.distinct_students_approx(_warehouse(spark, base_dir))
+
+
+def top_courses_by_year(spark: SparkSession, base_dir: str) -> DataFrame:
+    return activity.top_courses_by_year(_warehouse(spark, base_dir))
+
+
+def repeated_course_attempts(spark: SparkSession, base_dir: str) -> DataFrame:
+    return activity.repeated_course_attempts(_warehouse(spark, base_dir))
+
+
+def first_enroll_rebuild(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rebuild first enrollments from term enrollments; replaces the stored table."""
+    path = store.output_path(spark, "first_enroll", base_dir)
+    store.write_table(activity.first_enroll_rebuild(_warehouse(spark, base_dir)), path)
+    return spark.read.parquet(path).select(
+        "person_key", "institution_key", "first_inst_enroll_term_key",
+        "first_known_enroll_term_key")
+
+
+# --------------------------------------------------------------------------
+# Input checks
+# --------------------------------------------------------------------------
+
+def input_quality_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    return quality.input_quality_counts(_warehouse(spark, base_dir))
+
+
+def unmatched_course_rows(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Quarantine course rows that cannot be placed in a subject; returns the stored rows."""
+    w = _warehouse(spark, base_dir)
+    path = store.output_path(spark, "quarantine_course_rows", base_dir)
+    rows = quality.unmatched_course_rows(w)
+    store.write_table(rows, path)
+    return spark.read.parquet(path).select(*rows.columns)
+
+
+def course_rows_dedup(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Store the course enrollment table without exact repeats; returns the stored rows."""
+    w = _warehouse(spark, base_dir)
+    path = store.output_path(spark, "course_rows_dedup", base_dir)
+    store.write_table(quality.course_rows_dedup(w), path, partition_by=["term_key"])
+    return spark.read.parquet(path).select(*w.fact_course_enrollments.columns)
+
+
+def late_loaded_rows(spark: SparkSession, base_dir: str) -> DataFrame:
+    return quality.late_loaded_rows(_warehouse(spark, base_dir))
+
+
+def person_version_anomalies(spark: SparkSession, base_dir: str) -> DataFrame:
+    return quality.person_version_anomalies(_warehouse(spark, base_dir))
+
+
+def subject_version_anomalies(spark: SparkSession, base_dir: str) -> DataFrame:
+    return quality.subject_version_anomalies(_warehouse(spark, base_dir))
+
+
+def campus_active_row_check(spark: SparkSession, base_dir: str) -> DataFrame:
+    return quality.campus_active_row_check(_warehouse(spark, base_dir))
+
+
+def institution_active_row_check(spark: SparkSession, base_dir: str) -> DataFrame:
+    return quality.institution_active_row_check(_warehouse(spark, base_dir))
+
+
+def campus_name_collisions(spark: SparkSession, base_dir: str) -> DataFrame:
+    return quality.campus_name_collisions(_warehouse(spark, base_dir))
+
+
+def shared_person_ids(spark: SparkSession, base_dir: str) -> DataFrame:
+    return quality.shared_person_ids(_warehouse(spark, base_dir))
