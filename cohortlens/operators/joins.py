@@ -12,21 +12,17 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Largest number of rows a side may have to be broadcast explicitly.
-BROADCAST_MAX_ROWS = 200_000
 
+def lookup(dimension: DataFrame) -> DataFrame:
+    """A dimension side of a join, left to Spark's size-checked join planning.
 
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast only when it has at most ``max_rows`` rows.
-
-    The check runs a bounded job (it stops counting after ``max_rows + 1``
-    rows). A larger side is returned unmarked, so Spark falls back to a
-    shuffled join, which adaptive execution may still turn into a broadcast
-    when runtime sizes allow.
+    Spark broadcasts a side only when its estimated size (from file
+    statistics) is under ``spark.sql.autoBroadcastJoinThreshold`` and falls
+    back to a shuffled join otherwise; adaptive execution re-checks with the
+    real sizes at run time. A dimension that outgrows the threshold is
+    therefore never forced onto every executor.
     """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
+    return dimension
 
 
 def join_valid_at(facts: DataFrame, versions: DataFrame, key: str | Sequence[str],
@@ -66,7 +62,7 @@ def flag_membership(df: DataFrame, keys: DataFrame, key: str, flag: str) -> Data
     this is the join form of ``key IN (subquery)`` that may sit under an OR.
     """
     marks = keys.select(key).distinct().withColumn(flag, F.lit(True))
-    return (df.join(broadcast_if_small(marks), key, "left")
+    return (df.join(lookup(marks), key, "left")
             .withColumn(flag, F.coalesce(F.col(flag), F.lit(False))))
 
 

@@ -12,13 +12,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortlens.functions import rules as R
-from cohortlens.operators.joins import active_rows, broadcast_if_small, join_followup_window
+from cohortlens.operators.joins import active_rows, lookup, join_followup_window
 from cohortlens.plans.cohort import HOURS_SUM_TYPE, course_subject_rows
 from cohortlens.sources.tables import Warehouse
 
 
 def _terms(w: Warehouse, *columns: str) -> DataFrame:
-    return broadcast_if_small(w.dim_term.select("term_key", *columns))
+    return lookup(w.dim_term.select("term_key", *columns))
 
 
 def course_hours_complete(w: Warehouse) -> DataFrame:
@@ -42,9 +42,9 @@ def subject_term_load(w: Warehouse) -> DataFrame:
 
 
 def active_campus_enrollments(w: Warehouse) -> DataFrame:
-    campuses = broadcast_if_small(active_rows(w.dim_campus).select(
+    campuses = lookup(active_rows(w.dim_campus).select(
         "campus_key", "campus_code", "campus_name"))
-    institutions = broadcast_if_small(active_rows(w.dim_institution).select(
+    institutions = lookup(active_rows(w.dim_institution).select(
         "institution_key", "institution_code"))
     rows = (w.fact_enrollments.select("person_key", "term_key", "institution_key", "campus_key")
             .join(campuses, "campus_key").join(institutions, "institution_key"))
@@ -186,7 +186,7 @@ def entrant_age_bands(w: Warehouse) -> DataFrame:
     f = w.mv_first_enroll.select("person_key", "institution_key", "first_inst_enroll_term_key",
                                  "first_known_enroll_term_key")
     p = w.dim_person.select("person_key", "begin_term_key", "end_term_key", "birth_yr")
-    terms = broadcast_if_small(w.dim_term.select(
+    terms = lookup(w.dim_term.select(
         F.col("term_key").alias("first_inst_enroll_term_key"), "academic_year"))
     rows = (f.join(p, "person_key")
             .where((F.col("first_inst_enroll_term_key") >= F.col("begin_term_key"))

@@ -28,7 +28,7 @@ from cohortlens.functions import rules as R
 from cohortlens.operators.aggregates import entity_totals, number_periods, sum_where
 from cohortlens.operators.joins import (
     active_rows,
-    broadcast_if_small,
+    lookup,
     flag_membership,
     join_followup_window,
     join_valid_at,
@@ -111,7 +111,7 @@ def entry_rows(w: Warehouse, rules: CohortRules = DEFAULT_RULES) -> DataFrame:
     version valid then, filtered on admission area, special status, rank and
     the intention test (waived at exempt institutions). Repeats multiply.
     """
-    terms = broadcast_if_small(w.dim_term.select(
+    terms = lookup(w.dim_term.select(
         F.col("term_key").alias("first_inst_enroll_term_key"),
         F.col("term").alias("first_inst_enroll_term"),
         "academic_year"))
@@ -162,8 +162,8 @@ def course_subject_rows(w: Warehouse, courses: DataFrame | None = None,
     c = w.fact_course_enrollments if courses is None else courses
     if min_term_key is not None:
         c = c.where(F.col("term_key") >= min_term_key)
-    offerings = broadcast_if_small(w.dim_course.select("course_key", "term_key", "ipeds_cip_key"))
-    subjects = broadcast_if_small(w.dim_ipeds_cip.select(
+    offerings = lookup(w.dim_course.select("course_key", "term_key", "ipeds_cip_key"))
+    subjects = lookup(w.dim_ipeds_cip.select(
         "ipeds_cip_key", "begin_term_key", "end_term_key", "subsidy_subject_field_desc"))
     rows = c.join(offerings, ["course_key", "term_key"])
     rows = join_valid_at(rows, subjects, "ipeds_cip_key", at="term_key")
@@ -293,9 +293,9 @@ def with_student_flags(rolled: DataFrame, rules: CohortRules = DEFAULT_RULES) ->
 
 
 def _attach_active_codes(df: DataFrame, w: Warehouse) -> DataFrame:
-    institutions = broadcast_if_small(
+    institutions = lookup(
         active_rows(w.dim_institution).select("institution_key", "institution_code"))
-    campuses = broadcast_if_small(
+    campuses = lookup(
         active_rows(w.dim_campus).select("campus_key", "campus_code"))
     return df.join(institutions, "institution_key").join(campuses, "campus_key")
 

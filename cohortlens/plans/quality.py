@@ -13,7 +13,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cohortlens.operators.joins import active_rows, broadcast_if_small
+from cohortlens.operators.joins import active_rows, lookup
 from cohortlens.sources.schemas import JOIN_KEYS, TABLE_NAMES
 from cohortlens.sources.tables import Warehouse
 
@@ -42,7 +42,7 @@ def input_quality_counts(w: Warehouse) -> DataFrame:
 def unmatched_course_rows(w: Warehouse) -> DataFrame:
     """Course rows with no offering, or no subject version valid at their term."""
     offerings = w.dim_course.select("course_key", "term_key", "ipeds_cip_key").distinct()
-    subjects = broadcast_if_small(
+    subjects = lookup(
         w.dim_ipeds_cip.select("ipeds_cip_key", "begin_term_key", "end_term_key"))
     placed = (offerings.join(subjects, "ipeds_cip_key")
               .where(F.col("term_key").between(F.col("begin_term_key"), F.col("end_term_key")))
@@ -51,8 +51,8 @@ def unmatched_course_rows(w: Warehouse) -> DataFrame:
     offered = (offerings.select("course_key", "term_key").distinct()
                .withColumn("has_offering", F.lit(True)))
     rows = (w.fact_course_enrollments
-            .join(broadcast_if_small(offered), ["course_key", "term_key"], "left")
-            .join(broadcast_if_small(placed), ["course_key", "term_key"], "left"))
+            .join(lookup(offered), ["course_key", "term_key"], "left")
+            .join(lookup(placed), ["course_key", "term_key"], "left"))
     reason = (F.when(F.col("has_offering").isNull(), "no_offering")
               .when(F.col("has_subject").isNull(), "no_subject"))
     return (rows.withColumn("reason", reason).where(F.col("reason").isNotNull())
@@ -75,7 +75,7 @@ def _ordered_versions(versions: DataFrame, key: str) -> DataFrame:
 
 def _gap_marks(pairs: DataFrame, dim_term: DataFrame, key: str) -> DataFrame:
     """Version pairs with some calendar term strictly between previous end and next begin."""
-    terms = broadcast_if_small(dim_term.select(F.col("term_key").alias("calendar_term")))
+    terms = lookup(dim_term.select(F.col("term_key").alias("calendar_term")))
     between = ((F.col("calendar_term") > F.col("prev_end"))
                & (F.col("calendar_term") < F.col("begin_term_key")))
     return pairs.join(terms, between, "left_semi")
@@ -150,7 +150,7 @@ def utc_date(ts):
 
 def late_loaded_rows(w: Warehouse, grace_days: int = 30) -> DataFrame:
     """Course rows loaded more than ``grace_days`` after their term ended, per term."""
-    terms = broadcast_if_small(w.dim_term.select("term_key", "term_end_date"))
+    terms = lookup(w.dim_term.select("term_key", "term_end_date"))
     days = F.datediff(utc_date(F.col("loaded_at")), F.col("term_end_date"))
     late = (w.fact_course_enrollments.select("term_key", "loaded_at").join(terms, "term_key")
             .withColumn("days_late", days).where(F.col("days_late") > grace_days))

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from cohortlens.config import DEFAULT_RULES, CohortRules
 from cohortlens.functions import rules as R
-from cohortlens.operators.joins import active_rows, broadcast_if_small
+from cohortlens.operators.joins import active_rows, lookup
 from cohortlens.operators.reshape import count_cell, pivot_measures, stack_categories, sum_cell
 
 REPORT_KEYS = ["campus_name", "first_time", "full_time", "pell_efc_eligible", "ctgy", "ctgy_code"]
@@ -48,7 +48,7 @@ def report_calendar(dim_term: DataFrame, rules: CohortRules = DEFAULT_RULES) ->
 
 
 def _entry_terms(dim_term: DataFrame) -> DataFrame:
-    return broadcast_if_small(dim_term.select(
+    return lookup(dim_term.select(
         F.col("term_key").alias("first_inst_enroll_term_key"), "term"))
 
 
@@ -117,14 +117,14 @@ def report_categories(summary: DataFrame, dim_term: DataFrame,
 
 
 def _active_campus_names(dim_campus: DataFrame) -> DataFrame:
-    return broadcast_if_small(active_rows(dim_campus).select("campus_key", "campus_name"))
+    return lookup(active_rows(dim_campus).select("campus_key", "campus_name"))
 
 
 def labelled_categories(summary: DataFrame, dim_term: DataFrame, dim_campus: DataFrame,
                         rules: CohortRules = DEFAULT_RULES,
                         institution_code: str | None = None) -> DataFrame:
     """Category rows of reported semesters, labelled and named by active campus."""
-    calendar = broadcast_if_small(report_calendar(dim_term, rules))
+    calendar = lookup(report_calendar(dim_term, rules))
     return (report_categories(summary, dim_term, institution_code)
             .join(calendar, "new_term_key")
             .join(_active_campus_names(dim_campus), "campus_key"))
@@ -178,7 +178,7 @@ def gateway_report_all_semesters(summary: DataFrame, dim_term: DataFrame,
 def gateway_template_report(summary: DataFrame, dim_term: DataFrame, dim_campus: DataFrame,
                             rules: CohortRules = DEFAULT_RULES) -> DataFrame:
     """Gateway completers per campus, full/part-time, age range and ethnicity."""
-    calendar = broadcast_if_small(report_calendar(dim_term, rules))
+    calendar = lookup(report_calendar(dim_term, rules))
     rows = (summary.join(_entry_terms(dim_term), "first_inst_enroll_term_key")
             .select(R.fold_term_key(F.col("term"), F.col("first_inst_enroll_term_key"))
                     .alias("new_term_key"),
@@ -222,7 +222,7 @@ def _rate(num: str, den: str):
 
 
 def _labelled_summary(summary: DataFrame, dim_term: DataFrame) -> DataFrame:
-    labels = broadcast_if_small(term_fold_labels(dim_term).select(
+    labels = lookup(term_fold_labels(dim_term).select(
         F.col("term_key").alias("first_inst_enroll_term_key"), "year_term"))
     return summary.join(labels, "first_inst_enroll_term_key")
 
@@ -246,7 +246,7 @@ def gateway_trend_by_semester(summary: DataFrame, dim_term: DataFrame) -> DataFr
 
 def gateway_rate_by_segment(summary: DataFrame, dim_term: DataFrame,
                             rules: CohortRules = DEFAULT_RULES) -> DataFrame:
-    calendar = broadcast_if_small(report_calendar(dim_term, rules))
+    calendar = lookup(report_calendar(dim_term, rules))
     rows = breakdown_age(summary, dim_term).join(calendar, "new_term_key")
     return (rows.groupBy("year_term", "first_time", "full_time", "pell_efc_eligible")
             .agg(F.count(F.lit(1)).alias("entrants"),

@@ -4,14 +4,12 @@
 ``<name>.parquet`` datasets, local or on a cluster file system) and checks it
 against its declared schema. ``Warehouse`` bundles the nine inputs so that
 plans receive DataFrames, never paths; a job that needs a modified input
-(a stream's landed rows, an earlier snapshot) swaps one field with
-``dataclasses.replace``.
+(a stream's landed rows, an earlier snapshot) swaps it with
+``Warehouse.replace``.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass, fields
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -53,21 +51,49 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return conform(spark.read.parquet(table_path(base_dir, name)), name)
 
 
-@dataclass(frozen=True)
+_OPENED: dict[tuple[str, str, str], DataFrame] = {}
+
+
+def open_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
+    """``read_table``, remembered per session so a process checks each input once."""
+    key = (spark.sparkContext.applicationId, table_path(base_dir, name), name)
+    if key not in _OPENED:
+        _OPENED[key] = read_table(spark, base_dir, name)
+    return _OPENED[key]
+
+
 class Warehouse:
-    dim_term: DataFrame
-    dim_institution: DataFrame
-    dim_campus: DataFrame
-    dim_ipeds_cip: DataFrame
-    dim_course: DataFrame
-    dim_person: DataFrame
-    mv_first_enroll: DataFrame
-    fact_enrollments: DataFrame
-    fact_course_enrollments: DataFrame
+    """The nine inputs; each is opened (and its schema checked) on first use."""
+
+    def __init__(self, tables: dict[str, DataFrame] | None = None,
+                 spark: SparkSession | None = None, base_dir: str | None = None):
+        self._tables = dict(tables or {})
+        self._spark = spark
+        self._base_dir = base_dir
 
     @classmethod
     def load(cls, spark: SparkSession, base_dir: str) -> "Warehouse":
-        return cls(**{f.name: read_table(spark, base_dir, f.name) for f in fields(cls)})
+        return cls(spark=spark, base_dir=base_dir)
 
     def table(self, name: str) -> DataFrame:
-        return getattr(self, name)
+        if name not in SCHEMAS:
+            raise KeyError(name)
+        if name not in self._tables:
+            if self._spark is None:
+                raise KeyError(f"{name} was not given")
+            self._tables[name] = open_table(self._spark, self._base_dir, name)
+        return self._tables[name]
+
+    def replace(self, **tables: DataFrame) -> "Warehouse":
+        """A warehouse with some inputs swapped, e.g. streamed or earlier rows."""
+        unknown = set(tables) - set(SCHEMAS)
+        if unknown:
+            raise KeyError(sorted(unknown))
+        out = Warehouse(self._tables, self._spark, self._base_dir)
+        out._tables.update({n: conform(df, n) for n, df in tables.items()})
+        return out
+
+    def __getattr__(self, name: str) -> DataFrame:
+        if name.startswith("_") or name not in SCHEMAS:
+            raise AttributeError(name)
+        return self.table(name)
