@@ -73,13 +73,30 @@ def term_headcount(w: Warehouse) -> DataFrame:
                  F.count(F.lit(1)).alias("enrollment_rows")))
 
 
-def distinct_students_approx(w: Warehouse, relative_sd: float = 0.01) -> DataFrame:
-    """Approximate distinct students per institution and academic year (HyperLogLog++)."""
-    rows = w.fact_enrollments.select("person_key", "term_key", "institution_key")
-    return (rows.join(_terms(w, "academic_year"), "term_key")
-            .groupBy("institution_key", "academic_year")
-            .agg(F.approx_count_distinct("person_key", relative_sd).alias("students"),
-                 F.count(F.lit(1)).alias("enrollment_rows")))
+def distinct_students_approx(w: Warehouse, relative_sd: float = 0.01,
+                             exact_below: int = 2000) -> DataFrame:
+    """Distinct students per institution and academic year, within a few percent.
+
+    Each group is first estimated with a HyperLogLog++ sketch, which merges
+    map-side, so only small sketches are shuffled. A sketch's small-range
+    estimate can miss a student when two hash into one register, which is a
+    large relative error for a group of ten, so groups estimated under
+    ``exact_below`` students are counted exactly. That second pass reads
+    only the rows of those small groups; the list of groups is bounded by
+    institutions times years.
+    """
+    keys = ["institution_key", "academic_year"]
+    rows = (w.fact_enrollments.select("person_key", "term_key", "institution_key")
+            .join(_terms(w, "academic_year"), "term_key"))
+    estimated = (rows.groupBy(*keys)
+                 .agg(F.approx_count_distinct("person_key", relative_sd).alias("estimate"),
+                      F.count(F.lit(1)).alias("enrollment_rows")))
+    small = estimated.where(F.col("estimate") < exact_below).select(*keys)
+    exact = (rows.join(lookup(small), keys, "left_semi")
+             .groupBy(*keys).agg(F.countDistinct("person_key").alias("exact")))
+    return (estimated.join(exact, keys, "left")
+            .select(*keys, F.coalesce("exact", "estimate").cast("bigint").alias("students"),
+                    "enrollment_rows"))
 
 
 def top_courses_by_year(w: Warehouse, top: int = 10) -> DataFrame:
