@@ -103,6 +103,10 @@ def entrants_without_courses(spark: SparkSession, base_dir: str) -> DataFrame:
     return cohort.entrants_without_courses(_warehouse(spark, base_dir))
 
 
+def cohort_funnel(spark: SparkSession, base_dir: str) -> DataFrame:
+    return cohort.cohort_funnel(_warehouse(spark, base_dir))
+
+
 # --------------------------------------------------------------------------
 # Reports (all read the stored summary)
 # --------------------------------------------------------------------------
@@ -157,6 +161,11 @@ def gateway_report_institution(spark: SparkSession, base_dir: str) -> DataFrame:
                                           DEFAULT_RULES.exempt_institution_codes[0])
 
 
+def gateway_report_by_institution(spark: SparkSession, base_dir: str) -> DataFrame:
+    summary, w = _report_inputs(spark, base_dir)
+    return reports.gateway_report_by_institution(summary, w.dim_term, w.dim_campus)
+
+
 def gateway_template_report(spark: SparkSession, base_dir: str) -> DataFrame:
     summary, w = _report_inputs(spark, base_dir)
     return reports.gateway_template_report(summary, w.dim_term, w.dim_campus)

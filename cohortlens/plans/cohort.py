@@ -397,3 +397,81 @@ def entrants_without_courses(w: Warehouse, rules: CohortRules = DEFAULT_RULES) -
     eligible = eligible_entry_enrollments(w, rules).select(*keys).distinct()
     with_courses = student_terms(w, rules).select(*keys).distinct()
     return eligible.join(with_courses, keys, "left_anti")
+
+
+# --------------------------------------------------------------------------
+# Where entrants leave the cohort
+# --------------------------------------------------------------------------
+
+FUNNEL_STAGES = [
+    "undergraduate", "enrolled_at_entry", "person_on_record", "eligible",
+    "with_first_year_course", "reported",
+]
+
+
+def cohort_funnel(w: Warehouse, rules: CohortRules = DEFAULT_RULES) -> DataFrame:
+    """First enrollments left after each cohort condition, per institution and entry year.
+
+    A first enrollment is (person, institution of first enrollment, entry
+    term) with an entry term from the earliest reported one on. Each stage
+    adds one condition to the previous: undergraduate admission; an
+    enrollment row in the entry term with undergraduate admission, the
+    required special status and an allowed rank; a person version valid at
+    the entry term; the intention test or an exempt institution; a course
+    row with a subject in the first-year window; and an active institution
+    and campus row for the enrollment. The last stage is the set of first
+    enrollments that reach the student summary.
+
+    All stages are computed at entry grain (about one row per person), so
+    the only large input is the per-(person, term) course measure already
+    built for the summary.
+    """
+    key = ["person_key", "first_enroll_institution_key", "first_inst_enroll_term_key"]
+    terms = lookup(w.dim_term.select(
+        F.col("term_key").alias("first_inst_enroll_term_key"), "academic_year"))
+    firsts = (w.mv_first_enroll
+              .where(F.col("first_inst_enroll_term_key") >= rules.min_entry_term_key)
+              .select("person_key", F.col("institution_key").alias("first_enroll_institution_key"),
+                      "first_inst_enroll_term_key", "admission_area_code"))
+    undergraduate = firsts.where(F.col("admission_area_code") == rules.admission_area_code)
+    enrolled = undergraduate.select(*key).join(
+        _entry_term_enrollments(w, rules), ["person_key", "first_inst_enroll_term_key"])
+    persons = w.dim_person.select("person_key", "begin_term_key", "end_term_key",
+                                  "academic_intention_code")
+    on_record = join_valid_at(enrolled, persons, "person_key", at="first_inst_enroll_term_key")
+    on_record = flag_membership(on_record, exempt_institutions(w.dim_institution, rules),
+                                "institution_key", "exempt_institution")
+    eligible = on_record.where(
+        F.col("academic_intention_code").isin(*rules.eligible_intentions)
+        | F.col("exempt_institution"))
+    eligible_rows = eligible.select(*key, "institution_key", "campus_key").distinct()
+    measures = (person_term_measures(w, rules).select("person_key", "course_term_key")
+                .distinct())
+    in_window = (F.col("course_term_key") >= F.col("first_inst_enroll_term_key")) & (
+        F.col("course_term_key") < F.col("first_inst_enroll_term_key") + rules.window_width)
+    with_course = eligible_rows.join(measures, "person_key").where(in_window).select(
+        *key, "institution_key", "campus_key").distinct()
+    reported = (with_course
+                .join(active_rows(w.dim_institution).select("institution_key"),
+                      "institution_key", "left_semi")
+                .join(active_rows(w.dim_campus).select("campus_key"), "campus_key", "left_semi"))
+    stages = {
+        "first_enrollments": firsts,
+        "undergraduate": undergraduate,
+        "enrolled_at_entry": enrolled,
+        "person_on_record": on_record,
+        "eligible": eligible,
+        "with_first_year_course": with_course,
+        "reported": reported,
+    }
+    # One distinct over (first enrollment, stage) and one aggregate count
+    # every stage, instead of a join per stage.
+    tagged = None
+    for name, rows in stages.items():
+        part = rows.select(*key, F.lit(name).alias("stage"))
+        tagged = part if tagged is None else tagged.unionByName(part)
+    reached = tagged.distinct().join(terms, "first_inst_enroll_term_key", "left")
+    return (reached
+            .groupBy(F.col("first_enroll_institution_key").alias("institution_key"),
+                     "academic_year")
+            .agg(*[F.count_if(F.col("stage") == name).alias(name) for name in stages]))

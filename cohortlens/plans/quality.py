@@ -73,12 +73,49 @@ def _ordered_versions(versions: DataFrame, key: str) -> DataFrame:
     })
 
 
+def _terms_up_to(dim_term: DataFrame) -> tuple[DataFrame, int, int, int]:
+    """A dense map from every key in the calendar's span to the terms at or before it.
+
+    Returns the map (columns ``x``, ``terms_up_to``) and the first key, the
+    last key and the number of terms. The calendar is a small dimension; its
+    span (last key minus first) bounds the map's size.
+    """
+    calendar = dim_term.select("term_key").where(F.col("term_key").isNotNull()).distinct()
+    first, last, total = calendar.agg(
+        F.min("term_key"), F.max("term_key"), F.count(F.lit(1))).first()
+    in_order = Window.orderBy("term_key")
+    dense = (calendar
+             .select("term_key", F.row_number().over(in_order).alias("terms_up_to"),
+                     F.lead("term_key").over(in_order).alias("next_key"))
+             .select(F.explode(F.sequence(
+                         "term_key", F.coalesce(F.col("next_key") - 1, F.col("term_key"))))
+                     .alias("x"), "terms_up_to"))
+    return dense, first, last, total
+
+
 def _gap_marks(pairs: DataFrame, dim_term: DataFrame, key: str) -> DataFrame:
-    """Version pairs with some calendar term strictly between previous end and next begin."""
-    terms = lookup(dim_term.select(F.col("term_key").alias("calendar_term")))
-    between = ((F.col("calendar_term") > F.col("prev_end"))
-               & (F.col("calendar_term") < F.col("begin_term_key")))
-    return pairs.join(terms, between, "left_semi")
+    """Version pairs with some calendar term strictly between previous end and next begin.
+
+    The terms strictly between ``prev_end`` and ``begin_term_key`` number
+    ``terms_up_to(begin - 1) - terms_up_to(prev_end)``; both counts are
+    equality lookups in the dense calendar map, so no range join is needed.
+    """
+    dense, first, last, total = _terms_up_to(dim_term)
+    if not total:
+        return pairs.where(F.lit(False))
+
+    def count_at(df: DataFrame, at, name: str) -> DataFrame:
+        probe = f"_{name}_probe"
+        found = lookup(dense.select(F.col("x").alias(probe), F.col("terms_up_to").alias(name)))
+        df = df.withColumn(probe, F.least(at, F.lit(last))).join(found, probe, "left")
+        value = (F.when(at < first, F.lit(0)).when(at >= last, F.lit(total))
+                 .otherwise(F.coalesce(F.col(name), F.lit(0))))
+        return df.withColumn(name, value).drop(probe)
+
+    counted = count_at(pairs, F.col("begin_term_key") - 1, "upto_begin")
+    counted = count_at(counted, F.col("prev_end"), "upto_prev_end")
+    gap = F.col("upto_begin") - F.col("upto_prev_end") > 0
+    return counted.where(gap).drop("upto_begin", "upto_prev_end")
 
 
 def _version_anomalies(versions: DataFrame, dim_term: DataFrame, key: str) -> DataFrame:

@@ -10,6 +10,8 @@ map-side partial aggregation, and a schema fixed before any data is read.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -59,11 +61,17 @@ def _select_institution(summary: DataFrame, institution_code: str | None) -> Dat
 
 
 def report_rows(summary: DataFrame, dim_term: DataFrame,
-                institution_code: str | None = None) -> DataFrame:
-    """Summary rows with folded entry term, reported Pell status and gateway indicator."""
+                institution_code: str | None = None,
+                extra: Sequence[str] = ()) -> DataFrame:
+    """Summary rows with folded entry term, reported Pell status and gateway indicator.
+
+    ``extra`` names summary columns carried along in front (for example
+    ``institution_code`` to report every institution side by side).
+    """
     rows = _select_institution(summary, institution_code).join(
         _entry_terms(dim_term), "first_inst_enroll_term_key")
     return rows.select(
+        *extra,
         R.fold_term_key(F.col("term"), F.col("first_inst_enroll_term_key")).alias("new_term_key"),
         "campus_key", "first_time", "full_time",
         R.pell_reported(F.col("pell_efc_eligible")).alias("pell_efc_eligible"),
@@ -106,14 +114,15 @@ def breakdown_appalachian(summary: DataFrame, dim_term: DataFrame,
 
 
 def report_categories(summary: DataFrame, dim_term: DataFrame,
-                      institution_code: str | None = None) -> DataFrame:
+                      institution_code: str | None = None,
+                      extra: Sequence[str] = ()) -> DataFrame:
     """All three breakdowns as one bag, built from a single summary scan."""
-    rows = report_rows(summary, dim_term, institution_code)
+    rows = report_rows(summary, dim_term, institution_code, extra)
     stacked = stack_categories(
-        rows, CATEGORY_COLUMNS[:5] + ["gateway_me"],
+        rows, [*extra, *CATEGORY_COLUMNS[:5], "gateway_me"],
         [(value(), code) for code, value in _CATEGORY_VALUES.items()])
     stacked = stacked.where((F.col("ctgy_code") != 3) | F.col("ctgy").isNotNull())
-    return stacked.select(*CATEGORY_COLUMNS)
+    return stacked.select(*extra, *CATEGORY_COLUMNS)
 
 
 def _active_campus_names(dim_campus: DataFrame) -> DataFrame:
@@ -122,10 +131,11 @@ def _active_campus_names(dim_campus: DataFrame) -> DataFrame:
 
 def labelled_categories(summary: DataFrame, dim_term: DataFrame, dim_campus: DataFrame,
                         rules: CohortRules = DEFAULT_RULES,
-                        institution_code: str | None = None) -> DataFrame:
+                        institution_code: str | None = None,
+                        extra: Sequence[str] = ()) -> DataFrame:
     """Category rows of reported semesters, labelled and named by active campus."""
     calendar = lookup(report_calendar(dim_term, rules))
-    return (report_categories(summary, dim_term, institution_code)
+    return (report_categories(summary, dim_term, institution_code, extra)
             .join(calendar, "new_term_key")
             .join(_active_campus_names(dim_campus), "campus_key"))
 
@@ -148,6 +158,21 @@ def gateway_report(summary: DataFrame, dim_term: DataFrame, dim_campus: DataFram
         {"total_cohort": count_cell, "gateway_me": sum_cell("gateway_me")})
 
 
+def gateway_report_by_institution(summary: DataFrame, dim_term: DataFrame,
+                                  dim_campus: DataFrame,
+                                  rules: CohortRules = DEFAULT_RULES) -> DataFrame:
+    """The gateway report of every institution at once, keyed first by institution code.
+
+    Each institution's rows equal the one-institution report for its code;
+    one scan and one shuffle replace a report job per institution.
+    """
+    rows = labelled_categories(summary, dim_term, dim_campus, rules,
+                               extra=["institution_code"])
+    return pivot_measures(
+        rows, ["institution_code", *REPORT_KEYS], "year_term", semester_columns(rules),
+        {"total_cohort": count_cell, "gateway_me": sum_cell("gateway_me")})
+
+
 def gateway_report_long(summary: DataFrame, dim_term: DataFrame, dim_campus: DataFrame,
                         rules: CohortRules = DEFAULT_RULES) -> DataFrame:
     """The gateway report with one row per group and semester."""

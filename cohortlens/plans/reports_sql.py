@@ -116,6 +116,20 @@ def gateway_report_institution_sql(institution_code: str) -> str:
 
 GATEWAY_REPORT_INSTITUTION_SQL = gateway_report_institution_sql("BGSU")
 
+# The report with institution_code carried through the category rows and
+# added in front of the report keys.
+_BY_INSTITUTION_WITH = REPORT_WITH.replace(
+    "SELECT new_term_key, campus_key,", "SELECT institution_code, new_term_key, campus_key,")
+
+GATEWAY_REPORT_BY_INSTITUTION_SQL = _with(f"""
+SELECT institution_code, campus_name, first_time, full_time, pell_efc_eligible, ctgy,
+       CAST(ctgy_code AS INTEGER) AS ctgy_code,
+       {_cells()}
+FROM labelled
+GROUP BY institution_code, campus_name, first_time, full_time, pell_efc_eligible, ctgy,
+         ctgy_code
+""", _BY_INSTITUTION_WITH)
+
 GATEWAY_REPORT_LONG_SQL = _with("""
 SELECT campus_name, first_time, full_time, pell_efc_eligible, ctgy,
        CAST(ctgy_code AS INTEGER) AS ctgy_code, year_term,

@@ -29,6 +29,7 @@ CASES = [
     ("student_term_detail", jobs.student_term_detail, S.STUDENT_TERM_DETAIL_SQL),
     ("student_summary", jobs.student_summary, S.STUDENT_SUMMARY_SQL),
     ("entrants_without_courses", jobs.entrants_without_courses, S.ENTRANTS_WITHOUT_COURSES_SQL),
+    ("cohort_funnel", jobs.cohort_funnel, S.COHORT_FUNNEL_SQL),
 ]
 
 
