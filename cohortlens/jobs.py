@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from cohortlens.config import DEFAULT_RULES, CohortRules
 from cohortlens.plans import activity, cohort, quality, reports
 from cohortlens.sources import store
-from cohortlens.sources.tables import Warehouse
+from cohortlens.sources.schemas import TABLE_NAMES
+from cohortlens.sources.tables import Warehouse, table_path
 
 
 def _warehouse(spark: SparkSession, base_dir: str) -> Warehouse:
@@ -27,7 +28,13 @@ def _warehouse(spark: SparkSession, base_dir: str) -> Warehouse:
 
 def summary_location(spark: SparkSession, base_dir: str,
                      rules: CohortRules = DEFAULT_RULES) -> str:
-    return store.output_path(spark, "student_summary", base_dir, rules)
+    """Where the summary of these inputs and rules is stored.
+
+    The location changes with the rules and with any rewrite of an input,
+    so a report never reads a summary built from other data.
+    """
+    inputs = store.input_signature(spark, [table_path(base_dir, n) for n in TABLE_NAMES])
+    return store.output_path(spark, "student_summary", base_dir, rules, inputs)
 
 
 def build_student_summary(spark: SparkSession, base_dir: str,

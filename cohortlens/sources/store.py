@@ -61,6 +61,28 @@ def output_path(spark: SparkSession, kind: str, *parts: object) -> str:
     return f"{workspace_dir(spark)}/{kind}/{dataset_tag(*parts)}"
 
 
+def input_signature(spark: SparkSession, paths: list[str]) -> str:
+    """Size, file count and modification time of each input path, from file-system metadata.
+
+    A stored output derived from these inputs is tagged with this value, so
+    rewriting an input in place leads to a new output instead of a stale
+    one. Only directory listings are read, never data.
+    """
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    parts = []
+    for path in paths:
+        hpath = jvm.org.apache.hadoop.fs.Path(path)
+        fs = hpath.getFileSystem(conf)
+        if not fs.exists(hpath):
+            parts.append(f"{path}:missing")
+            continue
+        summary = fs.getContentSummary(hpath)
+        modified = fs.getFileStatus(hpath).getModificationTime()
+        parts.append(f"{path}:{summary.getLength()}:{summary.getFileCount()}:{modified}")
+    return dataset_tag(*parts)
+
+
 def is_committed(spark: SparkSession, path: str) -> bool:
     """Whether a Spark write to ``path`` finished (its ``_SUCCESS`` marker exists)."""
     try:
