@@ -1,9 +1,9 @@
 """Stored tables: the student summary and other job outputs.
 
 Outputs live under a *workspace*: ``<spark.checkpoint.dir>/cohortlens`` on a
-cluster, so every executor and later job sees them. When the session names
-no checkpoint folder (a laptop run, a test) a fresh temporary one is set for
-the session.
+cluster, so every executor and later job sees them. Only a local session
+(a laptop run, a test) without a checkpoint folder gets a fresh temporary
+one; on a cluster a missing setting is an error.
 
 The student summary is written partitioned by ``academic_year`` and read
 back with its declared schema; reports read it instead of recomputing it.
@@ -47,6 +47,10 @@ def workspace_dir(spark: SparkSession) -> str:
         return configured.rstrip("/") + "/cohortlens"
     current = spark.sparkContext.getCheckpointDir()
     if current is None:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError(
+                "set spark.checkpoint.dir to a folder every executor can reach; "
+                "stored outputs and streaming state are kept under it")
         spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="cohortlens-"))
         current = spark.sparkContext.getCheckpointDir()
     return current.rstrip("/") + "/cohortlens"
