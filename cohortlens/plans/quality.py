@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from cohortlens.operators.joins import active_rows, lookup
 from cohortlens.sources.schemas import JOIN_KEYS, TABLE_NAMES
+from cohortlens.sources.store import clustered_for_write
 from cohortlens.sources.tables import Warehouse
 
 
@@ -60,8 +61,14 @@ def unmatched_course_rows(w: Warehouse) -> DataFrame:
 
 
 def course_rows_dedup(w: Warehouse) -> DataFrame:
-    """Course enrollment rows with exact repeats removed (NULLs compare equal)."""
-    return w.fact_course_enrollments.distinct()
+    """Course enrollment rows with exact repeats removed (NULLs compare equal).
+
+    The rows are range-partitioned by (term_key, person_key) first; that one
+    exchange serves both the distinct and a write partitioned by term, so
+    each task writes into one or two term folders. Repeats are rare, so
+    nothing is lost by skipping a map-side partial distinct.
+    """
+    return clustered_for_write(w.fact_course_enrollments, "term_key", "person_key").distinct()
 
 
 def _ordered_versions(versions: DataFrame, key: str) -> DataFrame:
