@@ -14,22 +14,23 @@ restarted from its checkpoint neither loses nor double-counts rows:
 * ``start_term_hours`` keeps running totals in Spark's checkpointed state
   store and writes each batch's updated totals to ``batch_id=<n>``
   (overwritten on replay); the current table is the newest row per key;
-* ``start_summary_stream`` lands each batch's rows under ``batch_id=<n>``,
-  recomputes the summary rows of the entrants those rows touch and commits
-  summary version ``n + 1`` (and, optionally, the gateway report of it)
-  through the versioned summary store.
+* ``start_summary_stream`` keeps each entrant's fact rows in keyed state,
+  recomputes the summary rows of the entrants a batch touches from their
+  rows alone and commits summary version ``n + 1`` (and, optionally, the
+  gateway report of it) through the versioned summary store.
 """
 
 from __future__ import annotations
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
 
 from cohortlens.config import DEFAULT_RULES, CohortRules
-from cohortlens.incremental.summary_store import SummaryStore, entrant_ids, summary_for_ids
+from cohortlens.incremental.summary_store import SummaryStore, summary_for_ids
 from cohortlens.operators.joins import null_safe_match
 from cohortlens.plans import reports
 from cohortlens.plans.cohort import HOURS_SUM_TYPE
@@ -146,32 +147,67 @@ def current_term_hours(spark: SparkSession, changes_dir: str) -> DataFrame:
 # Student summary and gateway report
 # --------------------------------------------------------------------------
 
-def _tagged(stream: DataFrame, kind: str, columns: list[str],
-            other: str, other_schema: T.StructType) -> DataFrame:
-    return stream.select(
-        F.lit(kind).alias("kind"), F.col("person_key"), F.col("loaded_at"),
-        F.struct(*columns).alias(kind),
-        F.lit(None).cast(other_schema).alias(other))
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+# One arrival row: the union of the course and enrollment columns, tagged
+# with its kind; the columns the other kind lacks are NULL.
+_ARRIVAL_TYPES: dict[str, T.DataType] = {}
+for _f in SCHEMAS["fact_course_enrollments"].fields + SCHEMAS["fact_enrollments"].fields:
+    _ARRIVAL_TYPES.setdefault(_f.name, _f.dataType)
+ARRIVAL_SCHEMA = T.StructType([T.StructField("kind", T.StringType())] + [
+    T.StructField(name, dtype) for name, dtype in _ARRIVAL_TYPES.items()])
+ARRIVAL_COLUMNS = [f.name for f in ARRIVAL_SCHEMA.fields]
+ENTRANT_ROWS_SCHEMA = T.StructType(
+    [T.StructField("hei_person_id", T.StringType())] + ARRIVAL_SCHEMA.fields)
+
+
+def _arrivals(stream: DataFrame, kind: str) -> DataFrame:
+    present = set(stream.columns)
+    return stream.select(F.lit(kind).alias("kind"), *[
+        F.col(name) if name in present else F.lit(None).cast(dtype).alias(name)
+        for name, dtype in _ARRIVAL_TYPES.items()])
+
+
+class EntrantRows(StatefulProcessor):
+    """Keeps every fact row of one entrant id and re-emits them all when new ones arrive.
+
+    The state is a list of arrival rows per ``hei_person_id`` in Spark's
+    checkpointed state store, so a micro-batch reads and writes the state of
+    the entrants it touches only, never the history of the others.
+    """
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.rows = handle.getListState("rows", ARRIVAL_SCHEMA)
+
+    def handleInputRows(self, key, rows, timerValues):
+        self.rows.appendList([tuple(r[c] for c in ARRIVAL_COLUMNS) for r in rows])
+        for values in self.rows.get():
+            yield Row(hei_person_id=key[0], **dict(zip(ARRIVAL_COLUMNS, values)))
+
+    def close(self) -> None:
+        pass
 
 
 class SummaryStream:
-    """Folders of one summary stream: landed rows, summary store, reports, checkpoint."""
+    """Folders of one summary stream: summary store, reports, checkpoint."""
 
     def __init__(self, root: str):
         self.root = root.rstrip("/")
-        self.landed_courses = f"{self.root}/landed/fact_course_enrollments"
-        self.landed_enrollments = f"{self.root}/landed/fact_enrollments"
         self.summary_root = f"{self.root}/summary"
         self.reports = f"{self.root}/gateway_report"
         self.checkpoint = f"{self.root}/checkpoint"
 
 
-def _landed(spark: SparkSession, path: str, table: str, upto: int) -> DataFrame:
-    schema = T.StructType(SCHEMAS[table].fields + [T.StructField("batch_id", T.LongType())])
-    rows = _read_or_none(spark, path, schema)
-    if rows is None:
-        return spark.createDataFrame([], SCHEMAS[table])
-    return rows.where(F.col("batch_id") <= upto).drop("batch_id")
+def _facts_of(batch: DataFrame, kind: str, table: str) -> DataFrame:
+    """Rows of ``kind`` for the batch's persons, each person's rows taken once.
+
+    A person carrying two entrant ids has its rows kept under both; the rows
+    under the smallest id stand for the person.
+    """
+    rows = batch.where(F.col("kind") == kind)
+    chosen = rows.groupBy("person_key").agg(F.min("hei_person_id").alias("hei_person_id"))
+    return (rows.join(chosen, ["person_key", "hei_person_id"], "left_semi")
+            .select(*[f.name for f in SCHEMAS[table].fields]))
 
 
 def start_summary_stream(spark: SparkSession, static: Warehouse, course_landing: str,
@@ -180,43 +216,47 @@ def start_summary_stream(spark: SparkSession, static: Warehouse, course_landing:
                          files_per_batch: int = 1, run_once: bool = True) -> StreamingQuery:
     """Keep the student summary (and optionally the gateway report) current.
 
-    ``static`` supplies the non-streamed inputs; its two fact tables are
-    replaced by the rows landed so far.
+    ``static`` supplies the non-streamed inputs. Arriving course and
+    enrollment rows are keyed by the entrant ids their person carries (a
+    join with the static person table; a person without one can never enter
+    a cohort) and kept in keyed state (``EntrantRows``). Each micro-batch
+    thus yields all fact rows of the entrants it touched; their summary rows
+    are recomputed from those rows and the static tables, merged into the
+    previous summary version and committed as version ``batch_id + 1``.
+    A replayed batch restores the state of the batch before and rewrites the
+    same version, so nothing is lost or counted twice.
     """
+    if spark.conf.get("spark.sql.streaming.stateStore.providerClass", "") != ROCKSDB_PROVIDER:
+        # Keyed list state needs the RocksDB state store; the setting is
+        # recorded in the new query's checkpoint and does not affect others.
+        spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
     store = SummaryStore(spark, folders.summary_root)
-    course_type = SCHEMAS["fact_course_enrollments"]
-    enrollment_type = SCHEMAS["fact_enrollments"]
-    courses = _tagged(read_landed_stream(spark, course_landing, "fact_course_enrollments",
-                                         files_per_batch),
-                      "course", COURSE_COLUMNS, "enrollment", enrollment_type)
-    enrollments = _tagged(read_landed_stream(spark, enrollment_landing, "fact_enrollments",
-                                             files_per_batch),
-                          "enrollment", ENROLLMENT_COLUMNS, "course", course_type)
-    arrivals = courses.unionByName(enrollments)
+    ids = static.dim_person.select("person_key", "hei_person_id").distinct()
+    arrivals = (_arrivals(read_landed_stream(spark, course_landing, "fact_course_enrollments",
+                                             files_per_batch), "course")
+                .unionByName(_arrivals(read_landed_stream(spark, enrollment_landing,
+                                                          "fact_enrollments", files_per_batch),
+                                       "enrollment"))
+                .join(ids, "person_key"))
+    entrant_rows = arrivals.groupBy("hei_person_id").transformWithState(
+        EntrantRows(), ENTRANT_ROWS_SCHEMA, "Update", "None")
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         try:
-            (batch.where(F.col("kind") == "course").select("course.*")
-             .write.mode("overwrite").parquet(f"{folders.landed_courses}/batch_id={batch_id}"))
-            (batch.where(F.col("kind") == "enrollment").select("enrollment.*")
-             .write.mode("overwrite")
-             .parquet(f"{folders.landed_enrollments}/batch_id={batch_id}"))
             mark = batch.agg(F.max("loaded_at")).first()[0]
-            touched = batch.select("person_key").distinct()
+            touched = batch.select("hei_person_id").distinct()
             w = static.replace(
-                fact_course_enrollments=_landed(spark, folders.landed_courses,
-                                                "fact_course_enrollments", batch_id),
-                fact_enrollments=_landed(spark, folders.landed_enrollments,
-                                         "fact_enrollments", batch_id))
+                fact_course_enrollments=_facts_of(batch, "course", "fact_course_enrollments"),
+                fact_enrollments=_facts_of(batch, "enrollment", "fact_enrollments"))
             version = batch_id + 1
             previous = store.latest(before=version)
-            ids = entrant_ids(w, touched)
-            fresh = summary_for_ids(w, ids, rules)
+            fresh = summary_for_ids(w, touched, rules)
             if previous is None:
                 merged = fresh
             else:
-                kept = store.read_version(previous.version).join(ids, "hei_person_id", "left_anti")
+                kept = store.read_version(previous.version).join(
+                    touched, "hei_person_id", "left_anti")
                 merged = kept.unionByName(fresh.select(*kept.columns))
             stored = store.commit(version, merged, mark)
             if with_report:
@@ -225,7 +265,8 @@ def start_summary_stream(spark: SparkSession, static: Warehouse, course_landing:
         finally:
             batch.unpersist()
 
-    return _start(arrivals, apply, folders.checkpoint, run_once=run_once)
+    return _start(entrant_rows, apply, folders.checkpoint, output_mode="update",
+                  run_once=run_once)
 
 
 def current_summary(spark: SparkSession, folders: SummaryStream) -> DataFrame:
