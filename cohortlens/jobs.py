@@ -114,6 +114,10 @@ def cohort_funnel(spark: SparkSession, base_dir: str) -> DataFrame:
     return cohort.cohort_funnel(_warehouse(spark, base_dir))
 
 
+def gateway_time_to_completion(spark: SparkSession, base_dir: str) -> DataFrame:
+    return cohort.gateway_time_to_completion(_warehouse(spark, base_dir))
+
+
 # --------------------------------------------------------------------------
 # Reports (all read the stored summary)
 # --------------------------------------------------------------------------

@@ -20,7 +20,7 @@ The summary plan is fused for scale:
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortlens.config import DEFAULT_RULES, CohortRules
@@ -475,3 +475,42 @@ def cohort_funnel(w: Warehouse, rules: CohortRules = DEFAULT_RULES) -> DataFrame
             .groupBy(F.col("first_enroll_institution_key").alias("institution_key"),
                      "academic_year")
             .agg(*[F.count_if(F.col("stage") == name).alias(name) for name in stages]))
+
+
+# --------------------------------------------------------------------------
+# How long the gateway courses take
+# --------------------------------------------------------------------------
+
+def gateway_time_to_completion(w: Warehouse, rules: CohortRules = DEFAULT_RULES) -> DataFrame:
+    """Entries by the attended term in which both gateway courses were complete.
+
+    An entry is a student key with its entry term; repeated entry rows count
+    once. Its first-year course terms are numbered 1, 2, ... in time order
+    (skipped terms leave no gap), and ``terms_to_gateway`` is the first
+    number by which it has completed a college-level math course and a
+    college-level English course, NULL when that does not happen in the
+    window. Counts are per institution of the student key, entry academic
+    year and ``terms_to_gateway``.
+
+    The running completions are windows over each entry's few course terms,
+    evaluated on the ``person_key`` partitioning of the follow-up join.
+    """
+    entry = [*STUDENT_KEY, "first_inst_enroll_term_key", "academic_year"]
+    entries = entry_rows(w, rules).select(*entry).distinct()
+    measures = person_term_measures(w, rules).select(
+        "person_key", "course_term_key", "college_math_complete", "college_english_complete")
+    terms = join_followup_window(entries, measures, "person_key",
+                                 start="first_inst_enroll_term_key",
+                                 event_time="course_term_key", width=rules.window_width)
+    in_order = Window.partitionBy(*entry).orderBy("course_term_key")
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    numbered = terms.withColumns({
+        "term_no": F.row_number().over(in_order),
+        "math_done": F.sum("college_math_complete").over(so_far),
+        "english_done": F.sum("college_english_complete").over(so_far),
+    })
+    both = (F.col("math_done") > 0) & (F.col("english_done") > 0)
+    per_entry = numbered.groupBy(*entry).agg(
+        F.min(F.when(both, F.col("term_no"))).cast("int").alias("terms_to_gateway"))
+    return (per_entry.groupBy("institution_key", "academic_year", "terms_to_gateway")
+            .agg(F.count(F.lit(1)).alias("entrants")))

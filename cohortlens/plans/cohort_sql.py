@@ -306,3 +306,40 @@ SELECT s.fe_inst AS institution_key, d.academic_year,
 FROM stages s LEFT JOIN dim_term d ON d.term_key = s.t
 GROUP BY s.fe_inst, d.academic_year
 """
+
+# Entries (student key and entry term) by the numbered course term in which
+# both a college-level math and a college-level English completion are reached.
+GATEWAY_TIME_TO_COMPLETION_SQL = "WITH " + COHORT_WITH.strip() + """,
+entry_terms AS (
+    SELECT person_key, institution_key, campus_key, first_inst_enroll_term_key, academic_year,
+           course_term_key,
+           SUM(CASE WHEN subsidy_level_code <> 'V'
+                     AND subsidy_subject_field_desc IN ('Math', 'Mathematics and Statistics')
+                     AND course_completion_flag = 'Y' THEN 1 ELSE 0 END) AS math_done,
+           SUM(CASE WHEN subsidy_level_code <> 'V' AND subsidy_subject_field_desc = 'English'
+                     AND course_completion_flag = 'Y' THEN 1 ELSE 0 END) AS english_done
+    FROM cohort
+    GROUP BY person_key, institution_key, campus_key, first_inst_enroll_term_key, academic_year,
+             course_term_key
+),
+numbered AS (
+    SELECT *,
+           ROW_NUMBER() OVER w AS term_no,
+           SUM(math_done) OVER (w ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS m,
+           SUM(english_done) OVER (w ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS e
+    FROM entry_terms
+    WINDOW w AS (PARTITION BY person_key, institution_key, campus_key,
+                              first_inst_enroll_term_key, academic_year
+                 ORDER BY course_term_key)
+),
+per_entry AS (
+    SELECT institution_key, academic_year,
+           MIN(CASE WHEN m > 0 AND e > 0 THEN term_no END) AS t
+    FROM numbered
+    GROUP BY person_key, institution_key, campus_key, first_inst_enroll_term_key, academic_year
+)
+SELECT institution_key, academic_year, CAST(t AS INTEGER) AS terms_to_gateway,
+       CAST(COUNT(*) AS BIGINT) AS entrants
+FROM per_entry
+GROUP BY institution_key, academic_year, t
+"""

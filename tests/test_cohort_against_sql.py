@@ -30,6 +30,8 @@ CASES = [
     ("student_summary", jobs.student_summary, S.STUDENT_SUMMARY_SQL),
     ("entrants_without_courses", jobs.entrants_without_courses, S.ENTRANTS_WITHOUT_COURSES_SQL),
     ("cohort_funnel", jobs.cohort_funnel, S.COHORT_FUNNEL_SQL),
+    ("gateway_time_to_completion", jobs.gateway_time_to_completion,
+     S.GATEWAY_TIME_TO_COMPLETION_SQL),
 ]
 
 

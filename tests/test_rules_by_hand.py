@@ -213,3 +213,12 @@ def test_report_cells(warehouse, summary):
     assert rows[("Kent Main", "Y", "Y", 2, "Over 25")]["AU_2009_total_cohort"] == 1
     # an empty cell: count 0, completers NULL
     assert p1["SP_2021_total_cohort"] == 0 and p1["SP_2021_gateway_me"] is None
+
+
+def test_time_to_gateway(warehouse):
+    got = {(r["institution_key"], r["academic_year"], r["terms_to_gateway"]): r["entrants"]
+           for r in cohort.gateway_time_to_completion(warehouse).collect()}
+    # P1 completes both in its first term; P2, P6 and P7 (its two entry rows
+    # are one entry) never do; P3's English course has no level, so it is not
+    # college-level; P5 has no course in its window and is not counted.
+    assert got == {(1, 2010, 1): 1, (1, 2010, None): 3, (2, 2010, None): 1}
