@@ -275,6 +275,10 @@ def transfer_flows(spark: SparkSession, base_dir: str) -> DataFrame:
     return activity.transfer_flows(_warehouse(spark, base_dir))
 
 
+def term_retention_curve(spark: SparkSession, base_dir: str) -> DataFrame:
+    return activity.term_retention_curve(_warehouse(spark, base_dir))
+
+
 def first_year_persistence(spark: SparkSession, base_dir: str) -> DataFrame:
     return activity.first_year_persistence(_warehouse(spark, base_dir))
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from cohortlens.functions import rules as R
 from cohortlens.operators.joins import active_rows, lookup, join_followup_window
-from cohortlens.plans.cohort import HOURS_SUM_TYPE, course_subject_rows
+from cohortlens.plans.cohort import HOURS_SUM_TYPE, course_subject_rows, entry_rows
 from cohortlens.sources.tables import Warehouse
 
 
@@ -224,3 +224,36 @@ def person_equity_flags(w: Warehouse) -> DataFrame:
                     "county_of_residency",
                     R.under_represented(F.col("race")).alias("under_rep"),
                     R.appalachian(F.col("county_of_residency")).alias("appalachian"))
+
+
+def term_retention_curve(w: Warehouse, horizon: int = 6) -> DataFrame:
+    """Eligible entrants still enrolled at their institution 1 to ``horizon`` terms after entry.
+
+    Entrants are the cohort's eligible entry enrollments (student key and
+    entry term; repeated rows count once). ``retained_<k>`` counts those
+    with an enrollment row at the same institution in the k-th calendar term
+    after the entry term, per campus and entry term.
+
+    Calendar positions come from one window over the term dimension (a
+    bounded calendar); the person join keeps an equality key with the range
+    of positions as a residual, and one aggregate over tagged rows gives all
+    the counts.
+    """
+    positions = w.dim_term.select(
+        "term_key", F.row_number().over(Window.orderBy("term_key")).alias("position"))
+    entry = ["person_key", "institution_key", "campus_key", "first_inst_enroll_term_key"]
+    entries = (entry_rows(w).select(*entry).distinct()
+               .join(lookup(positions.withColumnRenamed("term_key", "first_inst_enroll_term_key")
+                            .withColumnRenamed("position", "entry_position")),
+                     "first_inst_enroll_term_key"))
+    enrolled = (w.fact_enrollments.select("person_key", "institution_key", "term_key").distinct()
+                .join(lookup(positions), "term_key"))
+    step = F.col("position") - F.col("entry_position")
+    later = (entries.join(enrolled, ["person_key", "institution_key"])
+             .where((step >= 1) & (step <= horizon))
+             .select(*entry, step.alias("terms_after")))
+    tagged = entries.select(*entry, F.lit(0).alias("terms_after")).unionByName(later).distinct()
+    return (tagged.groupBy("campus_key", "first_inst_enroll_term_key")
+            .agg(F.count_if(F.col("terms_after") == 0).alias("entrants"),
+                 *[F.count_if(F.col("terms_after") == k).alias(f"retained_{k}")
+                   for k in range(1, horizon + 1)]))

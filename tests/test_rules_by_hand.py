@@ -222,3 +222,13 @@ def test_time_to_gateway(warehouse):
     # are one entry) never do; P3's English course has no level, so it is not
     # college-level; P5 has no course in its window and is not counted.
     assert got == {(1, 2010, 1): 1, (1, 2010, None): 3, (2, 2010, None): 1}
+
+
+def test_retention_counts_eligible_entries_once(warehouse):
+    from cohortlens.plans import activity
+
+    got = {(r["campus_key"], r["first_inst_enroll_term_key"]): (r["entrants"], r["retained_1"])
+           for r in activity.term_retention_curve(warehouse).collect()}
+    # P4 fails the rank test; P5 is eligible though it has no course; P7's two
+    # entry rows are one entrant; nobody has an enrollment row after entry.
+    assert got == {(11, 2102): (3, 0), (11, 2101): (1, 0), (12, 2102): (1, 0), (13, 2102): (1, 0)}
