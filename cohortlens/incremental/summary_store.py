@@ -164,6 +164,47 @@ def refresh(w: Warehouse, store: SummaryStore, rules: CohortRules = DEFAULT_RULE
     return store.commit(last.version + 1, merged, mark)
 
 
+ENTRANT_KEY = ["hei_person_id", "campus_key", "first_inst_enroll_term_key"]
+
+
+def version_diff(store: SummaryStore, version: int | None = None) -> DataFrame:
+    """The summary rows one run inserted and removed, against the run before it.
+
+    ``version`` defaults to the newest committed run; against no earlier run
+    every row is inserted. Each differing row comes out once with
+    ``change`` ('inserted' or 'removed') and, per entrant, campus and entry
+    term, ``entrant_change``: 'new' when the key only gained rows, 'gone'
+    when it only lost them and 'changed' when it did both (a profile, hour
+    or flag value moved).
+
+    Rows are matched on all summary columns with NULLs equal by one
+    aggregate over the tagged union of the two versions (map-side partial
+    sums, then one shuffle by row); the key-level label is a window over
+    the entrant key. Nothing is collected and no row pairs are formed.
+    """
+    if version is None:
+        latest = store.latest()
+        if latest is None:
+            raise ValueError("the store holds no committed run")
+        version = latest.version
+    previous = store.latest(before=version)
+    rows = store.read_version(version).withColumn("side", F.lit(1))
+    if previous is not None:
+        rows = rows.unionByName(
+            store.read_version(previous.version).withColumn("side", F.lit(-1)))
+    net = (rows.groupBy(*SUMMARY_COLUMNS).agg(F.sum("side").alias("net"))
+           .where(F.col("net") != 0))
+    change = F.when(F.col("net") > 0, F.lit("inserted")).otherwise(F.lit("removed"))
+    per_key = Window.partitionBy(*ENTRANT_KEY)
+    gained = F.max(F.col("net") > 0).over(per_key)
+    lost = F.max(F.col("net") < 0).over(per_key)
+    return net.select(
+        *SUMMARY_COLUMNS, change.alias("change"),
+        F.when(gained & lost, F.lit("changed")).when(gained, F.lit("new"))
+        .otherwise(F.lit("gone")).alias("entrant_change"),
+        F.lit(version).cast("bigint").alias("version"))
+
+
 def change_log(store: SummaryStore) -> DataFrame:
     """Each stored summary row with the runs in which it appeared and disappeared.
 
