@@ -146,21 +146,25 @@ def transfer_flows(w: Warehouse) -> DataFrame:
 
 
 def first_year_persistence(w: Warehouse, window_width: int = 10) -> DataFrame:
-    """Share of first enrollments with another enrolled term there within the window."""
-    f = w.mv_first_enroll.select("person_key", "institution_key", "first_inst_enroll_term_key")
+    """Share of first enrollments with another enrolled term there within the window.
+
+    Every first-enrollment row counts, repeats included; repeats are
+    collapsed into a ``copies`` weight before any join.
+    """
+    entry = ["person_key", "institution_key", "first_inst_enroll_term_key"]
+    f = w.mv_first_enroll.groupBy(*entry).agg(F.count(F.lit(1)).alias("copies"))
     later_terms = (w.fact_enrollments.select("person_key", "institution_key", "term_key")
                    .distinct())
     start = F.col("first_inst_enroll_term_key")
-    persisted = (f.distinct()
+    persisted = (f.select(*entry)
                  .join(later_terms, ["person_key", "institution_key"])
                  .where((F.col("term_key") > start) & (F.col("term_key") < start + window_width))
-                 .select("person_key", "institution_key", "first_inst_enroll_term_key")
-                 .distinct().withColumn("persisted", F.lit(1)))
-    marked = f.join(persisted, ["person_key", "institution_key", "first_inst_enroll_term_key"],
-                    "left")
+                 .select(*entry).distinct().withColumn("persisted", F.lit(True)))
+    marked = f.join(persisted, entry, "left")
     return (marked.groupBy("institution_key", "first_inst_enroll_term_key")
-            .agg(F.count(F.lit(1)).alias("entrants"),
-                 F.count("persisted").alias("persisted"))
+            .agg(F.sum("copies").alias("entrants"),
+                 F.coalesce(F.sum(F.when(F.col("persisted"), F.col("copies"))), F.lit(0))
+                 .alias("persisted"))
             .withColumn("persistence_rate",
                         (F.col("persisted") / F.col("entrants")).cast("double")))
 
@@ -169,15 +173,21 @@ def courses_after_entry(w: Warehouse) -> DataFrame:
     """Course rows and hours each first enrollment's person took from the entry term on."""
     per_term = (w.fact_course_enrollments.groupBy("person_key", "term_key")
                 .agg(F.count(F.lit(1)).alias("n"), F.sum("credit_hours").alias("h")))
-    f = w.mv_first_enroll
+    # Repeated first-enrollment rows add up: each copy contributes the
+    # person's totals again, so copies are counted first and weight the sums.
+    f = (w.mv_first_enroll
+         .groupBy("person_key", "institution_key", "first_inst_enroll_term_key",
+                  "first_known_enroll_term_key", "admission_area_code")
+         .agg(F.count(F.lit(1)).alias("copies")))
     joined = f.join(per_term, (f.person_key == per_term.person_key)
                     & (per_term.term_key >= f.first_inst_enroll_term_key), "left")
+    copies = F.col("copies")
     return (joined.groupBy(f.person_key, f.institution_key, f.first_inst_enroll_term_key,
-                           f.first_known_enroll_term_key, f.admission_area_code)
-            .agg(F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("course_rows"),
-                 F.sum("h").cast(HOURS_SUM_TYPE).alias("hours"))
+                           f.first_known_enroll_term_key, f.admission_area_code, copies)
+            .agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n"), F.sum("h").alias("h"))
             .select("person_key", "institution_key", "first_inst_enroll_term_key",
-                    "course_rows", "hours"))
+                    (F.col("n") * copies).cast("bigint").alias("course_rows"),
+                    (F.col("h") * copies).cast(HOURS_SUM_TYPE).alias("hours")))
 
 
 def first_year_courses(w: Warehouse, window_width: int = 10) -> DataFrame:

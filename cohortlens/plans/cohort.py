@@ -93,23 +93,34 @@ def _first_enrollments(w: Warehouse, rules: CohortRules) -> DataFrame:
                     "first_inst_enroll_term_key", "first_known_enroll_term_key"))
 
 
-def _entry_term_enrollments(w: Warehouse, rules: CohortRules) -> DataFrame:
+def entry_enrollment_condition(rules: CohortRules = DEFAULT_RULES):
+    """Whether an enrollment row can open a cohort entry (a NULL test fails)."""
+    return ((F.col("admission_area_code") == rules.admission_area_code)
+            & (F.col("special_status") == rules.special_status)
+            & (F.col("student_rank_code") != rules.excluded_rank_code)
+            & (F.col("term_key") >= rules.min_entry_term_key))
+
+
+def entry_term_enrollments(w: Warehouse, rules: CohortRules = DEFAULT_RULES) -> DataFrame:
+    """Enrollment rows that can open a cohort entry, keyed by person and entry term."""
     return (w.fact_enrollments
-            .where((F.col("admission_area_code") == rules.admission_area_code)
-                   & (F.col("special_status") == rules.special_status)
-                   & (F.col("student_rank_code") != rules.excluded_rank_code)
-                   & (F.col("term_key") >= rules.min_entry_term_key))
+            .where(entry_enrollment_condition(rules))
             .select("person_key",
                     F.col("term_key").alias("first_inst_enroll_term_key"),
                     "institution_key", "campus_key", "pell_efc_elig_flag"))
 
 
-def entry_rows(w: Warehouse, rules: CohortRules = DEFAULT_RULES) -> DataFrame:
+def entry_rows(w: Warehouse, rules: CohortRules = DEFAULT_RULES,
+               enrollments: DataFrame | None = None) -> DataFrame:
     """Eligible entry enrollments with the person and term attributes they need.
 
     One row per first enrollment x enrollment in its entry term x person
     version valid then, filtered on admission area, special status, rank and
     the intention test (waived at exempt institutions). Repeats multiply.
+
+    ``enrollments`` replaces the filtered entry-term enrollments (columns as
+    ``entry_term_enrollments`` returns them); it may carry a ``copies``
+    column standing for that many identical rows.
     """
     terms = lookup(w.dim_term.select(
         F.col("term_key").alias("first_inst_enroll_term_key"),
@@ -118,8 +129,10 @@ def entry_rows(w: Warehouse, rules: CohortRules = DEFAULT_RULES) -> DataFrame:
     persons = w.dim_person.select(
         "person_key", "hei_person_id", "begin_term_key", "end_term_key",
         "academic_intention_code", "birth_yr", "race", "county_of_residency")
+    if enrollments is None:
+        enrollments = entry_term_enrollments(w, rules)
     entries = _first_enrollments(w, rules).join(
-        _entry_term_enrollments(w, rules), ["person_key", "first_inst_enroll_term_key"])
+        enrollments, ["person_key", "first_inst_enroll_term_key"])
     entries = join_valid_at(entries, persons, "person_key", at="first_inst_enroll_term_key")
     entries = entries.join(terms, "first_inst_enroll_term_key")
     entries = flag_membership(entries, exempt_institutions(w.dim_institution, rules),
@@ -186,6 +199,29 @@ def _course_flags(rules: CohortRules) -> dict:
     }
 
 
+def course_row_measures(w: Warehouse, rules: CohortRules = DEFAULT_RULES,
+                        courses: DataFrame | None = None,
+                        carry: tuple[str, ...] = ()) -> DataFrame:
+    """Course rows that can fall in a follow-up window, as additive measures.
+
+    Columns: ``carry`` (course columns passed through), ``person_key``,
+    ``course_term_key``, ``course_rows`` (1), ``sch_att``, ``sch_cpl`` and
+    the six ``COUNTS`` as 0/1. Summing them per (person, course term) gives
+    ``person_term_measures``; a stream can sum them as rows arrive.
+    """
+    rows = course_subject_rows(w, courses, min_term_key=rules.min_entry_term_key)
+    earned = R.hours_complete(F.col("course_completion_flag"), F.col("credit_hours"))
+    return rows.select(
+        *carry, "person_key", F.col("term_key").alias("course_term_key"),
+        F.lit(1).cast("bigint").alias("course_rows"),
+        F.col("credit_hours").alias("sch_att"), earned.alias("sch_cpl"),
+        *[F.when(cond, 1).otherwise(0).cast("bigint").alias(name)
+          for name, cond in _course_flags(rules).items()])
+
+
+MEASURE_COLUMNS = ["course_rows", "sch_att", "sch_cpl", *COUNTS]
+
+
 def person_term_measures(w: Warehouse, rules: CohortRules = DEFAULT_RULES,
                          courses: DataFrame | None = None) -> DataFrame:
     """Per (person, course term): row count, hours and gateway course counts.
@@ -193,13 +229,9 @@ def person_term_measures(w: Warehouse, rules: CohortRules = DEFAULT_RULES,
     Only terms that can fall in some follow-up window are read, so the
     course scan is pruned at the source.
     """
-    rows = course_subject_rows(w, courses, min_term_key=rules.min_entry_term_key)
-    earned = R.hours_complete(F.col("course_completion_flag"), F.col("credit_hours"))
-    return (rows.groupBy("person_key", F.col("term_key").alias("course_term_key"))
-            .agg(F.count(F.lit(1)).alias("course_rows"),
-                 F.sum("credit_hours").alias("sch_att"),
-                 F.sum(earned).alias("sch_cpl"),
-                 *[F.count_if(cond).alias(name) for name, cond in _course_flags(rules).items()]))
+    rows = course_row_measures(w, rules, courses)
+    return (rows.groupBy("person_key", "course_term_key")
+            .agg(*[F.sum(c).alias(c) for c in MEASURE_COLUMNS]))
 
 
 # --------------------------------------------------------------------------
@@ -236,27 +268,39 @@ def entry_cohort(w: Warehouse, rules: CohortRules = DEFAULT_RULES) -> DataFrame:
 
 def student_terms(w: Warehouse, rules: CohortRules = DEFAULT_RULES,
                   courses: DataFrame | None = None,
-                  entries: DataFrame | None = None) -> DataFrame:
+                  entries: DataFrame | None = None,
+                  measures: DataFrame | None = None) -> DataFrame:
     """Cohort measures per student key, entrant profile and course term.
 
     Columns: student key, ``PROFILE``, ``course_term_key``, ``sch_att``,
     ``sch_cpl``, the six ``COUNTS`` and ``pell_score`` (the Pell vote of
     these cohort rows). Summing these rows over any coarser grouping gives
     the same totals as summing the row-level cohort.
+
+    ``entries`` (``entry_rows`` output, optionally with a ``copies``
+    weight) and ``measures`` (``person_term_measures`` output) replace the
+    ones built from ``w``.
     """
     if entries is None:
         entries = entry_rows(w, rules)
-    entries = with_profile(entries, rules).select(
-        *STUDENT_KEY, *PROFILE, "pell_efc_elig_flag")
-    measures = person_term_measures(w, rules, courses)
+    weight = F.col("copies") if "copies" in entries.columns else F.lit(1)
+    # Repeated entry rows multiply every sum; they are collapsed into one
+    # row with a ``copies`` weight before the person join (map-side partial
+    # counts), so a heavily repeated entrant moves one row, not all copies.
+    entries = (with_profile(entries, rules)
+               .groupBy(*STUDENT_KEY, *PROFILE, "pell_efc_elig_flag")
+               .agg(F.sum(weight).cast("bigint").alias("copies")))
+    if measures is None:
+        measures = person_term_measures(w, rules, courses)
     cohort = join_followup_window(entries, measures, "person_key",
                                   start="first_inst_enroll_term_key",
                                   event_time="course_term_key", width=rules.window_width)
-    pell = R.pell_vote(F.col("pell_efc_elig_flag"), rules) * F.col("course_rows")
+    copies = F.col("copies")
+    pell = R.pell_vote(F.col("pell_efc_elig_flag"), rules) * F.col("course_rows") * copies
     return (cohort.groupBy(*STUDENT_KEY, *PROFILE, "course_term_key")
-            .agg(F.sum("sch_att").cast(HOURS_SUM_TYPE).alias("sch_att"),
-                 F.sum("sch_cpl").cast(HOURS_SUM_TYPE).alias("sch_cpl"),
-                 *[F.sum(c).alias(c) for c in COUNTS],
+            .agg(F.sum(F.col("sch_att") * copies).cast(HOURS_SUM_TYPE).alias("sch_att"),
+                 F.sum(F.col("sch_cpl") * copies).cast(HOURS_SUM_TYPE).alias("sch_cpl"),
+                 *[F.sum(F.col(c) * copies).alias(c) for c in COUNTS],
                  F.sum(pell).cast("bigint").alias("pell_score")))
 
 
@@ -435,7 +479,7 @@ def cohort_funnel(w: Warehouse, rules: CohortRules = DEFAULT_RULES) -> DataFrame
                       "first_inst_enroll_term_key", "admission_area_code"))
     undergraduate = firsts.where(F.col("admission_area_code") == rules.admission_area_code)
     enrolled = undergraduate.select(*key).join(
-        _entry_term_enrollments(w, rules), ["person_key", "first_inst_enroll_term_key"])
+        entry_term_enrollments(w, rules), ["person_key", "first_inst_enroll_term_key"])
     persons = w.dim_person.select("person_key", "begin_term_key", "end_term_key",
                                   "academic_intention_code")
     on_record = join_valid_at(enrolled, persons, "person_key", at="first_inst_enroll_term_key")

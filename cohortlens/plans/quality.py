@@ -63,12 +63,15 @@ def unmatched_course_rows(w: Warehouse) -> DataFrame:
 def course_rows_dedup(w: Warehouse) -> DataFrame:
     """Course enrollment rows with exact repeats removed (NULLs compare equal).
 
-    The rows are range-partitioned by (term_key, person_key) first; that one
-    exchange serves both the distinct and a write partitioned by term, so
-    each task writes into one or two term folders. Repeats are rare, so
-    nothing is lost by skipping a map-side partial distinct.
+    The distinct runs first, with map-side partial aggregation, so even a
+    group of copies holding a large share of the table leaves each map task
+    as one row. The distinct rows are then range-partitioned by term,
+    person, course and load time for a write partitioned by term: each task
+    writes into one or two term folders, and the extra columns split a
+    person with very many rows in one term over several tasks.
     """
-    return clustered_for_write(w.fact_course_enrollments, "term_key", "person_key").distinct()
+    return clustered_for_write(w.fact_course_enrollments.distinct(), "term_key",
+                               "person_key", "course_key", "loaded_at")
 
 
 def _ordered_versions(versions: DataFrame, key: str) -> DataFrame:

@@ -96,22 +96,22 @@ def is_committed(spark: SparkSession, path: str) -> bool:
         return False
 
 
-def clustered_for_write(df: DataFrame, partition_col: str, spread_col: str) -> DataFrame:
-    """Range-partition ``df`` on (``partition_col``, ``spread_col``) before a partitioned write.
+def clustered_for_write(df: DataFrame, partition_col: str, *spread_cols: str) -> DataFrame:
+    """Range-partition ``df`` on (``partition_col``, ``spread_cols``...) before a partitioned write.
 
     After a hash shuffle every task holds rows of every folder value and
     writes one file per value, so thousands of tasks give thousands of files
     per folder. Range partitioning gives each task a contiguous slice, so it
-    writes into one or two folders; ``spread_col`` splits a large folder
-    value over several tasks. A following ``distinct`` or aggregate over a
-    superset of these columns reuses this exchange.
+    writes into one or two folders; ``spread_cols`` split a large folder
+    value, and a large value of the first spread column, over several tasks.
     """
-    return df.repartitionByRange(partition_col, spread_col)
+    return df.repartitionByRange(partition_col, *spread_cols)
 
 
 def write_summary(summary: DataFrame, path: str) -> None:
     rows = clustered_for_write(summary.select(*[f.name for f in SUMMARY_SCHEMA.fields]),
-                               SUMMARY_PARTITION, "hei_person_id")
+                               SUMMARY_PARTITION, "hei_person_id", "campus_key",
+                               "first_inst_enroll_term_key")
     rows.write.mode("overwrite").partitionBy(SUMMARY_PARTITION).parquet(path)
 
 

@@ -14,10 +14,11 @@ restarted from its checkpoint neither loses nor double-counts rows:
 * ``start_term_hours`` keeps running totals in Spark's checkpointed state
   store and writes each batch's updated totals to ``batch_id=<n>``
   (overwritten on replay); the current table is the newest row per key;
-* ``start_summary_stream`` keeps each entrant's fact rows in keyed state,
-  recomputes the summary rows of the entrants a batch touches from their
-  rows alone and commits summary version ``n + 1`` (and, optionally, the
-  gateway report of it) through the versioned summary store.
+* ``start_summary_stream`` keeps each entrant's cohort inputs summed in
+  keyed state (per person and course term, and per distinct entry
+  enrollment), recomputes the summary rows of the entrants a batch touches
+  from those sums and commits summary version ``n + 1`` (and, optionally,
+  the gateway report of it) through the versioned summary store.
 """
 
 from __future__ import annotations
@@ -30,10 +31,18 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
 
 from cohortlens.config import DEFAULT_RULES, CohortRules
-from cohortlens.incremental.summary_store import SummaryStore, summary_for_ids
+from cohortlens.incremental.summary_store import SummaryStore
 from cohortlens.operators.joins import null_safe_match
 from cohortlens.plans import reports
-from cohortlens.plans.cohort import HOURS_SUM_TYPE
+from cohortlens.plans.cohort import (
+    COUNTS,
+    HOURS_SUM_TYPE,
+    course_row_measures,
+    entry_enrollment_condition,
+    entry_rows,
+    student_summary,
+    student_terms,
+)
 from cohortlens.sources.schemas import SCHEMAS
 from cohortlens.sources.tables import Warehouse
 
@@ -149,40 +158,86 @@ def current_term_hours(spark: SparkSession, changes_dir: str) -> DataFrame:
 
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
-# One arrival row: the union of the course and enrollment columns, tagged
-# with its kind; the columns the other kind lacks are NULL.
-_ARRIVAL_TYPES: dict[str, T.DataType] = {}
-for _f in SCHEMAS["fact_course_enrollments"].fields + SCHEMAS["fact_enrollments"].fields:
-    _ARRIVAL_TYPES.setdefault(_f.name, _f.dataType)
-ARRIVAL_SCHEMA = T.StructType([T.StructField("kind", T.StringType())] + [
-    T.StructField(name, dtype) for name, dtype in _ARRIVAL_TYPES.items()])
-ARRIVAL_COLUMNS = [f.name for f in ARRIVAL_SCHEMA.fields]
-ENTRANT_ROWS_SCHEMA = T.StructType(
-    [T.StructField("hei_person_id", T.StringType())] + ARRIVAL_SCHEMA.fields)
-
-
-def _arrivals(stream: DataFrame, kind: str) -> DataFrame:
-    present = set(stream.columns)
-    return stream.select(F.lit(kind).alias("kind"), *[
-        F.col(name) if name in present else F.lit(None).cast(dtype).alias(name)
-        for name, dtype in _ARRIVAL_TYPES.items()])
-
-
-class EntrantRows(StatefulProcessor):
-    """Keeps every fact row of one entrant id and re-emits them all when new ones arrive.
-
-    The state is a list of arrival rows per ``hei_person_id`` in Spark's
-    checkpointed state store, so a micro-batch reads and writes the state of
-    the entrants it touches only, never the history of the others.
+# What one entrant's state holds: additive cohort inputs, one row per
+# (person, kind, term, institution, campus, Pell flag). Course rows
+# ("course") keep their summed measures per person and course term; entry
+# enrollments ("entry") keep how many identical rows arrived in
+# ``course_rows``. ``loaded_us`` is the latest load time folded in, in
+# microseconds since the epoch.
+PART_KEY = ["person_key", "kind", "term_key", "institution_key", "campus_key",
+            "pell_efc_elig_flag"]
+PART_SUMS = ["course_rows", "sch_att", "sch_cpl", *COUNTS]
+_PART_TYPES: dict[str, T.DataType] = {
+    "person_key": T.LongType(), "kind": T.StringType(), "term_key": T.IntegerType(),
+    "institution_key": T.LongType(), "campus_key": T.LongType(),
+    "pell_efc_elig_flag": T.StringType(), "course_rows": T.LongType(),
+    "sch_att": T.DecimalType(20, 2), "sch_cpl": T.DecimalType(20, 2),
+    **{c: T.LongType() for c in COUNTS}, "loaded_us": T.LongType(),
+}
+PART_SCHEMA = T.StructType([T.StructField(n, t) for n, t in _PART_TYPES.items()])
+PART_COLUMNS = [f.name for f in PART_SCHEMA.fields]
+ENTRANT_PARTS_SCHEMA = T.StructType(
+    [T.StructField("hei_person_id", T.StringType())] + PART_SCHEMA.fields)
+
+
+def _course_parts(static: Warehouse, courses: DataFrame, rules: CohortRules) -> DataFrame:
+    """Streamed course rows matched to their subject (static lookups) as additive parts."""
+    rows = (course_row_measures(static, rules, courses, carry=("loaded_at",))
+            .withColumn("loaded_us", F.unix_micros("loaded_at")))
+    return rows.select(*[
+        F.lit("course").alias(n) if n == "kind"
+        else F.col("course_term_key").alias(n) if n == "term_key"
+        else F.col(n).cast(t).alias(n) if n in rows.columns
+        else F.lit(None).cast(t).alias(n)
+        for n, t in _PART_TYPES.items()])
+
+
+def _entry_parts(enrollments: DataFrame, rules: CohortRules) -> DataFrame:
+    """Streamed enrollment rows that can open a cohort entry, one part each."""
+    rows = (enrollments.where(entry_enrollment_condition(rules))
+            .select("person_key", "term_key", "institution_key", "campus_key",
+                    "pell_efc_elig_flag", F.unix_micros("loaded_at").alias("loaded_us")))
+    return rows.select(*[
+        F.lit("entry").alias(n) if n == "kind"
+        else F.lit(1).cast(t).alias(n) if n == "course_rows"
+        else F.col(n).cast(t).alias(n) if n in rows.columns
+        else F.lit(None).cast(t).alias(n)
+        for n, t in _PART_TYPES.items()])
+
+
+class EntrantParts(StatefulProcessor):
+    """Keeps one entrant id's cohort inputs summed and re-emits them when new ones arrive.
+
+    The state is a short list of additive parts per ``hei_person_id``: one
+    per person and course term, and one per distinct entry enrollment, never
+    one per arrived row, so it stays small however many rows an entrant
+    accumulates. A micro-batch reads and writes the state of the entrants it
+    touches only.
     """
 
     def init(self, handle: StatefulProcessorHandle) -> None:
-        self.rows = handle.getListState("rows", ARRIVAL_SCHEMA)
+        self.parts = handle.getListState("parts", PART_SCHEMA)
 
     def handleInputRows(self, key, rows, timerValues):
-        self.rows.appendList([tuple(r[c] for c in ARRIVAL_COLUMNS) for r in rows])
-        for values in self.rows.get():
-            yield Row(hei_person_id=key[0], **dict(zip(ARRIVAL_COLUMNS, values)))
+        merged: dict[tuple, list] = {}
+        keys = len(PART_KEY)
+        for values in self.parts.get():
+            merged[tuple(values[:keys])] = list(values[keys:])
+        for r in rows:
+            part = tuple(r[c] for c in PART_KEY)
+            sums = [r[c] for c in PART_SUMS]
+            held = merged.get(part)
+            if held is None:
+                merged[part] = sums + [r["loaded_us"]]
+                continue
+            for i, v in enumerate(sums):
+                if v is not None:
+                    held[i] = v if held[i] is None else held[i] + v
+            if r["loaded_us"] is not None and (held[-1] is None or r["loaded_us"] > held[-1]):
+                held[-1] = r["loaded_us"]
+        self.parts.put([part + tuple(rest) for part, rest in merged.items()])
+        for part, rest in merged.items():
+            yield Row(hei_person_id=key[0], **dict(zip(PART_COLUMNS, part + tuple(rest))))
 
     def close(self) -> None:
         pass
@@ -198,16 +253,37 @@ class SummaryStream:
         self.checkpoint = f"{self.root}/checkpoint"
 
 
-def _facts_of(batch: DataFrame, kind: str, table: str) -> DataFrame:
-    """Rows of ``kind`` for the batch's persons, each person's rows taken once.
+def _parts_of(batch: DataFrame, kind: str) -> DataFrame:
+    """Parts of ``kind`` for the batch's persons, each person's parts taken once.
 
-    A person carrying two entrant ids has its rows kept under both; the rows
-    under the smallest id stand for the person.
+    A person carrying two entrant ids has its parts kept under both; the
+    parts under the smallest id stand for the person.
     """
     rows = batch.where(F.col("kind") == kind)
     chosen = rows.groupBy("person_key").agg(F.min("hei_person_id").alias("hei_person_id"))
-    return (rows.join(chosen, ["person_key", "hei_person_id"], "left_semi")
-            .select(*[f.name for f in SCHEMAS[table].fields]))
+    return rows.join(chosen, ["person_key", "hei_person_id"], "left_semi")
+
+
+def summary_of_parts(static: Warehouse, parts: DataFrame, ids: DataFrame,
+                     rules: CohortRules = DEFAULT_RULES) -> DataFrame:
+    """Summary rows of entrant ``ids`` from their summed parts and the static tables."""
+    measures = (_parts_of(parts, "course")
+                .groupBy("person_key", F.col("term_key").alias("course_term_key"))
+                .agg(*[F.sum(c).alias(c) for c in PART_SUMS]))
+    enrollments = _parts_of(parts, "entry").select(
+        "person_key", F.col("term_key").alias("first_inst_enroll_term_key"),
+        "institution_key", "campus_key", "pell_efc_elig_flag",
+        F.col("course_rows").alias("copies"))
+    persons = (static.dim_person.join(ids, "hei_person_id", "left_semi")
+               .select("person_key").distinct())
+    scoped = static.replace(**{
+        name: static.table(name).join(persons, "person_key", "left_semi")
+        for name in ("mv_first_enroll", "dim_person")
+    })
+    terms = student_terms(scoped, rules,
+                          entries=entry_rows(scoped, rules, enrollments=enrollments),
+                          measures=measures)
+    return student_summary(scoped, rules, terms=terms).join(ids, "hei_person_id", "left_semi")
 
 
 def start_summary_stream(spark: SparkSession, static: Warehouse, course_landing: str,
@@ -216,15 +292,17 @@ def start_summary_stream(spark: SparkSession, static: Warehouse, course_landing:
                          files_per_batch: int = 1, run_once: bool = True) -> StreamingQuery:
     """Keep the student summary (and optionally the gateway report) current.
 
-    ``static`` supplies the non-streamed inputs. Arriving course and
-    enrollment rows are keyed by the entrant ids their person carries (a
-    join with the static person table; a person without one can never enter
-    a cohort) and kept in keyed state (``EntrantRows``). Each micro-batch
-    thus yields all fact rows of the entrants it touched; their summary rows
-    are recomputed from those rows and the static tables, merged into the
-    previous summary version and committed as version ``batch_id + 1``.
-    A replayed batch restores the state of the batch before and rewrites the
-    same version, so nothing is lost or counted twice.
+    ``static`` supplies the non-streamed inputs. Arriving course rows are
+    matched to their subject and arriving enrollment rows filtered to those
+    that can open an entry (stream-static joins and filters), then keyed by
+    the entrant ids their person carries (a person without one can never
+    enter a cohort) and summed into keyed state (``EntrantParts``). Each
+    micro-batch thus yields the summed inputs of the entrants it touched;
+    their summary rows are recomputed from those and the static tables,
+    merged into the previous summary version and committed as version
+    ``batch_id + 1``. A replayed batch restores the state of the batch
+    before and rewrites the same version, so nothing is lost or counted
+    twice.
     """
     if spark.conf.get("spark.sql.streaming.stateStore.providerClass", "") != ROCKSDB_PROVIDER:
         # Keyed list state needs the RocksDB state store; the setting is
@@ -232,26 +310,24 @@ def start_summary_stream(spark: SparkSession, static: Warehouse, course_landing:
         spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
     store = SummaryStore(spark, folders.summary_root)
     ids = static.dim_person.select("person_key", "hei_person_id").distinct()
-    arrivals = (_arrivals(read_landed_stream(spark, course_landing, "fact_course_enrollments",
-                                             files_per_batch), "course")
-                .unionByName(_arrivals(read_landed_stream(spark, enrollment_landing,
-                                                          "fact_enrollments", files_per_batch),
-                                       "enrollment"))
+    courses = read_landed_stream(spark, course_landing, "fact_course_enrollments",
+                                 files_per_batch)
+    enrollments = read_landed_stream(spark, enrollment_landing, "fact_enrollments",
+                                     files_per_batch)
+    arrivals = (_course_parts(static, courses, rules)
+                .unionByName(_entry_parts(enrollments, rules))
                 .join(ids, "person_key"))
-    entrant_rows = arrivals.groupBy("hei_person_id").transformWithState(
-        EntrantRows(), ENTRANT_ROWS_SCHEMA, "Update", "None")
+    entrant_parts = arrivals.groupBy("hei_person_id").transformWithState(
+        EntrantParts(), ENTRANT_PARTS_SCHEMA, "Update", "None")
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         try:
-            mark = batch.agg(F.max("loaded_at")).first()[0]
+            mark = batch.agg(F.timestamp_micros(F.max("loaded_us"))).first()[0]
             touched = batch.select("hei_person_id").distinct()
-            w = static.replace(
-                fact_course_enrollments=_facts_of(batch, "course", "fact_course_enrollments"),
-                fact_enrollments=_facts_of(batch, "enrollment", "fact_enrollments"))
             version = batch_id + 1
             previous = store.latest(before=version)
-            fresh = summary_for_ids(w, touched, rules)
+            fresh = summary_of_parts(static, batch, touched, rules)
             if previous is None:
                 merged = fresh
             else:
@@ -265,7 +341,7 @@ def start_summary_stream(spark: SparkSession, static: Warehouse, course_landing:
         finally:
             batch.unpersist()
 
-    return _start(entrant_rows, apply, folders.checkpoint, output_mode="update",
+    return _start(entrant_parts, apply, folders.checkpoint, output_mode="update",
                   run_once=run_once)
 
 
