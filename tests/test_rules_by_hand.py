@@ -232,3 +232,17 @@ def test_retention_counts_eligible_entries_once(warehouse):
     # P4 fails the rank test; P5 is eligible though it has no course; P7's two
     # entry rows are one entrant; nobody has an enrollment row after entry.
     assert got == {(11, 2102): (3, 0), (11, 2101): (1, 0), (12, 2102): (1, 0), (13, 2102): (1, 0)}
+
+
+def test_identical_entry_rows_weigh_as_copies(spark, warehouse):
+    # Two more copies of P1's entry row: every first-year sum triples, as
+    # three identical rows would in the row-level cohort.
+    extra = spark.createDataFrame([_enrollment(1, 2102, 1, 11)] * 2, SCHEMAS["fact_enrollments"])
+    tripled = warehouse.replace(fact_enrollments=warehouse.fact_enrollments.unionByName(extra))
+    p = {r["hei_person_id"]: r for r in cohort.student_summary(tripled).collect()}["ID1"]
+    assert (p["ft_sch_att"], p["ft_sch_cpl"]) == (_h(39), _h(21))
+    assert (p["st_sch_att"], p["st_sch_cpl"]) == (_h(9), _h(9))
+    activity = {r["person_key"]: r for r in cohort.first_year_activity(tripled).collect()}[1]
+    # four course rows in the window, each voting +3, on three entry rows
+    assert activity["pell_score"] == 36
+    assert (activity["college_math_taken"], activity["college_english_complete"]) == (3, 3)
