@@ -30,7 +30,7 @@ from pyspark.sql import types as T
 
 from cohortlens.config import DEFAULT_RULES, CohortRules
 from cohortlens.plans import cohort
-from cohortlens.sources.store import SUMMARY_PARTITION, SUMMARY_SCHEMA
+from cohortlens.sources.store import SUMMARY_SCHEMA, write_summary
 from cohortlens.sources.tables import Warehouse
 
 SUMMARY_COLUMNS = [f.name for f in SUMMARY_SCHEMA.fields]
@@ -98,8 +98,7 @@ class SummaryStore:
     def commit(self, version: int, summary: DataFrame, load_mark) -> DataFrame:
         """Write ``summary`` as ``version``, then record its mark; returns the stored rows."""
         path = f"{self.versions_path}/version={version}"
-        (summary.select(*SUMMARY_COLUMNS).write.mode("overwrite")
-         .partitionBy(SUMMARY_PARTITION).parquet(path))
+        write_summary(summary, path)
         stored = self.read_version(version)
         mark = stored.agg(F.count(F.lit(1)).alias("summary_rows")).select(
             F.lit(load_mark).cast("timestamp").alias("load_mark"), "summary_rows")

@@ -447,12 +447,6 @@ def entrants_without_courses(w: Warehouse, rules: CohortRules = DEFAULT_RULES) -
 # Where entrants leave the cohort
 # --------------------------------------------------------------------------
 
-FUNNEL_STAGES = [
-    "undergraduate", "enrolled_at_entry", "person_on_record", "eligible",
-    "with_first_year_course", "reported",
-]
-
-
 def cohort_funnel(w: Warehouse, rules: CohortRules = DEFAULT_RULES) -> DataFrame:
     """First enrollments left after each cohort condition, per institution and entry year.
 
@@ -466,59 +460,91 @@ def cohort_funnel(w: Warehouse, rules: CohortRules = DEFAULT_RULES) -> DataFrame
     and campus row for the enrollment. The last stage is the set of first
     enrollments that reach the student summary.
 
-    All stages are computed at entry grain (about one row per person), so
-    the only large input is the per-(person, term) course measure already
-    built for the summary.
+    Every input is read once. Entry enrollments are first reduced to
+    existence flags per (person, entry term); the first enrollments then
+    pick up, in one chain of left joins on the person, whether a valid
+    person version (with an eligible intention) exists and whether a course
+    term falls in the window. Each join is followed by an aggregate per
+    first enrollment that reuses the join's ``person_key`` partitioning, so
+    repeated rows never pile up, and one count per stage ends the plan.
     """
     key = ["person_key", "first_enroll_institution_key", "first_inst_enroll_term_key"]
+    at_entry = ["person_key", "first_inst_enroll_term_key"]
     terms = lookup(w.dim_term.select(
         F.col("term_key").alias("first_inst_enroll_term_key"), "academic_year"))
     firsts = (w.mv_first_enroll
               .where(F.col("first_inst_enroll_term_key") >= rules.min_entry_term_key)
-              .select("person_key", F.col("institution_key").alias("first_enroll_institution_key"),
-                      "first_inst_enroll_term_key", "admission_area_code"))
-    undergraduate = firsts.where(F.col("admission_area_code") == rules.admission_area_code)
-    enrolled = undergraduate.select(*key).join(
-        entry_term_enrollments(w, rules), ["person_key", "first_inst_enroll_term_key"])
-    persons = w.dim_person.select("person_key", "begin_term_key", "end_term_key",
-                                  "academic_intention_code")
-    on_record = join_valid_at(enrolled, persons, "person_key", at="first_inst_enroll_term_key")
-    on_record = flag_membership(on_record, exempt_institutions(w.dim_institution, rules),
-                                "institution_key", "exempt_institution")
-    eligible = on_record.where(
-        F.col("academic_intention_code").isin(*rules.eligible_intentions)
-        | F.col("exempt_institution"))
-    eligible_rows = eligible.select(*key, "institution_key", "campus_key").distinct()
-    measures = (person_term_measures(w, rules).select("person_key", "course_term_key")
-                .distinct())
-    in_window = (F.col("course_term_key") >= F.col("first_inst_enroll_term_key")) & (
-        F.col("course_term_key") < F.col("first_inst_enroll_term_key") + rules.window_width)
-    with_course = eligible_rows.join(measures, "person_key").where(in_window).select(
-        *key, "institution_key", "campus_key").distinct()
-    reported = (with_course
-                .join(active_rows(w.dim_institution).select("institution_key"),
-                      "institution_key", "left_semi")
-                .join(active_rows(w.dim_campus).select("campus_key"), "campus_key", "left_semi"))
+              .groupBy("person_key", F.col("institution_key").alias("first_enroll_institution_key"),
+                       "first_inst_enroll_term_key")
+              .agg(F.max(F.col("admission_area_code") == rules.admission_area_code)
+                   .alias("undergraduate")))
+
+    # Per (person, entry term): whether an entry enrollment exists, and
+    # whether one is at an exempt institution, at an active institution and
+    # campus, or both.
+    enrolled = entry_term_enrollments(w, rules).select(*at_entry, "institution_key", "campus_key")
+    enrolled = flag_membership(enrolled, exempt_institutions(w.dim_institution, rules),
+                               "institution_key", "exempt")
+    enrolled = flag_membership(enrolled, active_rows(w.dim_institution).select("institution_key"),
+                               "institution_key", "institution_active")
+    enrolled = flag_membership(enrolled, active_rows(w.dim_campus).select("campus_key"),
+                               "campus_key", "campus_active")
+    active = F.col("institution_active") & F.col("campus_active")
+    enrollment_flags = enrolled.groupBy(*at_entry).agg(
+        F.lit(True).alias("enrolled"),
+        F.max("exempt").alias("any_exempt"),
+        F.max(active).alias("any_active"),
+        F.max(active & F.col("exempt")).alias("any_active_exempt"))
+    carried = ["undergraduate", "enrolled", "any_exempt", "any_active", "any_active_exempt"]
+    chain = firsts.join(enrollment_flags, at_entry, "left")
+
+    # Person versions valid at the entry term: any, and any with an eligible intention.
+    versions = w.dim_person.select(F.col("person_key").alias("version_person"),
+                                   "begin_term_key", "end_term_key", "academic_intention_code")
+    valid = ((F.col("version_person") == F.col("person_key"))
+             & (F.col("first_inst_enroll_term_key") >= F.col("begin_term_key"))
+             & (F.col("first_inst_enroll_term_key") <= F.col("end_term_key")))
+    chain = (chain.join(versions, valid, "left")
+             .groupBy(*key, *carried)
+             .agg(F.max(F.col("version_person").isNotNull()).alias("on_record"),
+                  F.max(F.col("academic_intention_code").isin(*rules.eligible_intentions))
+                  .alias("intention_ok")))
+    carried += ["on_record", "intention_ok"]
+
+    # A course term with a subject in the first-year window.
+    course_terms = person_term_measures(w, rules).select(
+        F.col("person_key").alias("course_person"), "course_term_key")
+    in_window = ((F.col("course_person") == F.col("person_key"))
+                 & (F.col("course_term_key") >= F.col("first_inst_enroll_term_key"))
+                 & (F.col("course_term_key")
+                    < F.col("first_inst_enroll_term_key") + rules.window_width))
+    chain = (chain.join(course_terms, in_window, "left")
+             .groupBy(*key, *carried)
+             .agg(F.max(F.col("course_person").isNotNull()).alias("with_course")))
+
+    def flag(name: str):
+        return F.coalesce(F.col(name), F.lit(False))
+
+    undergraduate = flag("undergraduate")
+    enrolled_at_entry = undergraduate & flag("enrolled")
+    person_on_record = enrolled_at_entry & flag("on_record")
+    eligible = person_on_record & (flag("intention_ok") | flag("any_exempt"))
+    with_course = eligible & flag("with_course")
+    reported = with_course & ((flag("any_active") & flag("intention_ok"))
+                              | flag("any_active_exempt"))
     stages = {
-        "first_enrollments": firsts,
+        "first_enrollments": F.lit(True),
         "undergraduate": undergraduate,
-        "enrolled_at_entry": enrolled,
-        "person_on_record": on_record,
+        "enrolled_at_entry": enrolled_at_entry,
+        "person_on_record": person_on_record,
         "eligible": eligible,
         "with_first_year_course": with_course,
         "reported": reported,
     }
-    # One distinct over (first enrollment, stage) and one aggregate count
-    # every stage, instead of a join per stage.
-    tagged = None
-    for name, rows in stages.items():
-        part = rows.select(*key, F.lit(name).alias("stage"))
-        tagged = part if tagged is None else tagged.unionByName(part)
-    reached = tagged.distinct().join(terms, "first_inst_enroll_term_key", "left")
-    return (reached
+    return (chain.join(terms, "first_inst_enroll_term_key", "left")
             .groupBy(F.col("first_enroll_institution_key").alias("institution_key"),
                      "academic_year")
-            .agg(*[F.count_if(F.col("stage") == name).alias(name) for name in stages]))
+            .agg(*[F.count_if(cond).alias(name) for name, cond in stages.items()]))
 
 
 # --------------------------------------------------------------------------
