@@ -436,11 +436,21 @@ def full_part_time(w: Warehouse, rules: CohortRules = DEFAULT_RULES) -> DataFram
 
 
 def entrants_without_courses(w: Warehouse, rules: CohortRules = DEFAULT_RULES) -> DataFrame:
-    """Eligible entry enrollments with no course row in their own window."""
+    """Eligible entry enrollments with no course row in their own window.
+
+    One anti-join on the person with the window bounds as its condition,
+    against the per-(person, term) course measures: the entries are never
+    rolled up with their courses only to be thrown away.
+    """
     keys = [*STUDENT_KEY, "first_inst_enroll_term_key"]
     eligible = eligible_entry_enrollments(w, rules).select(*keys).distinct()
-    with_courses = student_terms(w, rules).select(*keys).distinct()
-    return eligible.join(with_courses, keys, "left_anti")
+    course_terms = person_term_measures(w, rules).select(
+        F.col("person_key").alias("course_person"), "course_term_key")
+    in_window = ((F.col("course_person") == F.col("person_key"))
+                 & (F.col("course_term_key") >= F.col("first_inst_enroll_term_key"))
+                 & (F.col("course_term_key")
+                    < F.col("first_inst_enroll_term_key") + rules.window_width))
+    return eligible.join(course_terms, in_window, "left_anti")
 
 
 # --------------------------------------------------------------------------
