@@ -245,9 +245,10 @@ def term_retention_curve(w: Warehouse, horizon: int = 6) -> DataFrame:
     after the entry term, per campus and entry term.
 
     Calendar positions come from one window over the term dimension (a
-    bounded calendar); the person join keeps an equality key with the range
-    of positions as a residual, and one aggregate over tagged rows gives all
-    the counts.
+    bounded calendar). Each entrant is left-joined once to its later
+    enrollment terms (an equality key on person and institution, the range
+    of positions as a residual) and reduced to one row of "enrolled k terms
+    later" flags on the join's partitioning; one aggregate counts them.
     """
     positions = w.dim_term.select(
         "term_key", F.row_number().over(Window.orderBy("term_key")).alias("position"))
@@ -258,12 +259,16 @@ def term_retention_curve(w: Warehouse, horizon: int = 6) -> DataFrame:
                      "first_inst_enroll_term_key"))
     enrolled = (w.fact_enrollments.select("person_key", "institution_key", "term_key").distinct()
                 .join(lookup(positions), "term_key"))
+    enrolled = enrolled.select(F.col("person_key").alias("later_person"),
+                               F.col("institution_key").alias("later_institution"), "position")
     step = F.col("position") - F.col("entry_position")
-    later = (entries.join(enrolled, ["person_key", "institution_key"])
-             .where((step >= 1) & (step <= horizon))
-             .select(*entry, step.alias("terms_after")))
-    tagged = entries.select(*entry, F.lit(0).alias("terms_after")).unionByName(later).distinct()
-    return (tagged.groupBy("campus_key", "first_inst_enroll_term_key")
-            .agg(F.count_if(F.col("terms_after") == 0).alias("entrants"),
-                 *[F.count_if(F.col("terms_after") == k).alias(f"retained_{k}")
+    later = ((F.col("later_person") == F.col("person_key"))
+             & (F.col("later_institution") == F.col("institution_key"))
+             & (step >= 1) & (step <= horizon))
+    flags = (entries.join(enrolled, later, "left")
+             .groupBy(*entry)
+             .agg(*[F.max(step == k).alias(f"after_{k}") for k in range(1, horizon + 1)]))
+    return (flags.groupBy("campus_key", "first_inst_enroll_term_key")
+            .agg(F.count(F.lit(1)).alias("entrants"),
+                 *[F.count_if(F.col(f"after_{k}")).alias(f"retained_{k}")
                    for k in range(1, horizon + 1)]))
