@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlens.sources.schemas import SCHEMAS
+from cohortlens.sources.store import input_signature
 
 
 class SchemaMismatch(ValueError):
@@ -51,12 +52,19 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return conform(spark.read.parquet(table_path(base_dir, name)), name)
 
 
-_OPENED: dict[tuple[str, str, str], DataFrame] = {}
+_OPENED: dict[tuple[str, str, str, str], DataFrame] = {}
 
 
 def open_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
-    """``read_table``, remembered per session so a process checks each input once."""
-    key = (spark.sparkContext.applicationId, table_path(base_dir, name), name)
+    """``read_table``, remembered per session while the input's files stay the same.
+
+    A DataFrame fixes its file listing when it is created, so the memo is
+    keyed by the input's size, file count and modification time as well:
+    files landing in or replacing an input give a fresh read, never a stale
+    listing. Checking that costs one metadata call, not a schema read.
+    """
+    path = table_path(base_dir, name)
+    key = (spark.sparkContext.applicationId, path, name, input_signature(spark, [path]))
     if key not in _OPENED:
         _OPENED[key] = read_table(spark, base_dir, name)
     return _OPENED[key]
