@@ -149,18 +149,24 @@ def first_year_persistence(w: Warehouse, window_width: int = 10) -> DataFrame:
     """Share of first enrollments with another enrolled term there within the window.
 
     Every first-enrollment row counts, repeats included; repeats are
-    collapsed into a ``copies`` weight before any join.
+    collapsed into a ``copies`` weight first. Each first enrollment is then
+    left-joined once to the later terms of the same person and institution
+    (the window bounds as the join's residual condition) and reduced to one
+    "persisted" flag on the join's partitioning.
     """
     entry = ["person_key", "institution_key", "first_inst_enroll_term_key"]
     f = w.mv_first_enroll.groupBy(*entry).agg(F.count(F.lit(1)).alias("copies"))
-    later_terms = (w.fact_enrollments.select("person_key", "institution_key", "term_key")
+    later_terms = (w.fact_enrollments
+                   .select(F.col("person_key").alias("later_person"),
+                           F.col("institution_key").alias("later_institution"), "term_key")
                    .distinct())
     start = F.col("first_inst_enroll_term_key")
-    persisted = (f.select(*entry)
-                 .join(later_terms, ["person_key", "institution_key"])
-                 .where((F.col("term_key") > start) & (F.col("term_key") < start + window_width))
-                 .select(*entry).distinct().withColumn("persisted", F.lit(True)))
-    marked = f.join(persisted, entry, "left")
+    later = ((F.col("later_person") == F.col("person_key"))
+             & (F.col("later_institution") == F.col("institution_key"))
+             & (F.col("term_key") > start) & (F.col("term_key") < start + window_width))
+    marked = (f.join(later_terms, later, "left")
+              .groupBy(*entry, "copies")
+              .agg(F.max(F.col("later_person").isNotNull()).alias("persisted")))
     return (marked.groupBy("institution_key", "first_inst_enroll_term_key")
             .agg(F.sum("copies").alias("entrants"),
                  F.coalesce(F.sum(F.when(F.col("persisted"), F.col("copies"))), F.lit(0))

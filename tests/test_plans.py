@@ -52,3 +52,18 @@ def test_report_scans_summary_once(spark, base, name):
     scans = [line for line in plan.splitlines()
              if "FileScan" in line and summary_dir.rstrip("/").split("/")[-1] in line]
     assert len(scans) == 1, plan
+
+
+@pytest.mark.parametrize("name, table, scans", [
+    ("cohort_funnel", "mv_first_enroll", 1),
+    ("cohort_funnel", "fact_enrollments", 1),
+    ("cohort_funnel", "fact_course_enrollments", 1),
+    ("entrants_without_courses", "fact_course_enrollments", 1),
+    ("term_retention_curve", "mv_first_enroll", 1),
+    ("first_year_persistence", "mv_first_enroll", 1),
+])
+def test_inputs_read_once(spark, base, name, table, scans):
+    plan = _plan(getattr(jobs, name)(spark, base))
+    found = [line for line in plan.splitlines()
+             if "FileScan" in line and f"/{table}.parquet" in line]
+    assert len(found) == scans, plan
