@@ -6,7 +6,7 @@
   when its cohort cell is 0.
 * The all-institutions report holds, for each code, the one-institution
   report of that code.
-* Results do not depend on the number of shuffle partitions.
+* Results do not depend on the number of shuffle partitions or on input order.
 """
 
 from __future__ import annotations
@@ -76,3 +76,16 @@ def test_independent_of_partitioning(spark, data_root):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
     assert results[0] == results[1]
+
+
+def test_independent_of_input_order(spark, data_root):
+    """Shuffled, re-split inputs give the same summary, funnel and completion counts."""
+    from pyspark.sql import functions as F
+
+    base = f"{data_root}/odd"
+    _present(base)
+    w = Warehouse.load(spark, base)
+    facts = ("fact_course_enrollments", "fact_enrollments", "mv_first_enroll", "dim_person")
+    shuffled = w.replace(**{n: w.table(n).repartition(7).orderBy(F.rand(seed=11)) for n in facts})
+    for plan in (cohort.student_summary, cohort.cohort_funnel, cohort.gateway_time_to_completion):
+        assert spark_bag(plan(w)) == spark_bag(plan(shuffled)), plan.__name__
