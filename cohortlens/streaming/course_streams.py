@@ -82,21 +82,32 @@ def start_course_dedup(spark: SparkSession, landing_dir: str, table_dir: str,
                        run_once: bool = True) -> StreamingQuery:
     """Append each distinct course row to ``table_dir`` once, however late it lands.
 
-    The table is partitioned by ``term_key``; the anti-join against it is
-    an equi-join on ``term_key``, so Spark reads only the partitions of the
-    terms present in the batch.
+    The table is partitioned by ``term_key``. Each batch first lists its
+    distinct terms (at most the term calendar, so a short list) and reads
+    only those partitions of the table for the anti-join, so the cost of a
+    batch follows its own terms, not the size of the table.
     """
     schema = SCHEMAS["fact_course_enrollments"]
 
-    def append_new(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.select(*COURSE_COLUMNS).distinct()
+    def append_unseen(rows: DataFrame) -> None:
         stored = _read_or_none(spark, table_dir, schema)
         if stored is not None:
-            others = [c for c in COURSE_COLUMNS if c != "term_key"]
-            same = (rows["term_key"] == stored["term_key"]) & null_safe_match(rows, stored, others)
-            rows = rows.join(stored, same, "left_anti")
+            terms = [r[0] for r in rows.select("term_key").distinct().collect()]
+            known = [t for t in terms if t is not None]
+            in_batch = F.col("term_key").isin(*known) if known else F.lit(False)
+            if len(known) < len(terms):
+                in_batch = in_batch | F.col("term_key").isNull()
+            stored = stored.where(in_batch)
+            rows = rows.join(stored, null_safe_match(rows, stored, COURSE_COLUMNS), "left_anti")
         rows.write.mode("append").partitionBy("term_key").parquet(table_dir)
 
+    def append_new(batch: DataFrame, batch_id: int) -> None:
+        rows = batch.select(*COURSE_COLUMNS).distinct().persist()
+        try:
+            append_unseen(rows)
+        finally:
+            rows.unpersist()
+
     stream = read_landed_stream(spark, landing_dir, "fact_course_enrollments", files_per_batch)
     return _start(stream, append_new, checkpoint_dir, run_once=run_once)
 
