@@ -315,10 +315,26 @@ def start_summary_stream(spark: SparkSession, static: Warehouse, course_landing:
     before and rewrites the same version, so nothing is lost or counted
     twice.
     """
-    if spark.conf.get("spark.sql.streaming.stateStore.providerClass", "") != ROCKSDB_PROVIDER:
-        # Keyed list state needs the RocksDB state store; the setting is
-        # recorded in the new query's checkpoint and does not affect others.
-        spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
+    # Keyed list state needs the RocksDB state store. The query copies the
+    # session's settings when it starts and records the provider in its
+    # checkpoint, so the session's own value is put back right after.
+    provider_key = "spark.sql.streaming.stateStore.providerClass"
+    before = spark.conf.get(provider_key, None)
+    spark.conf.set(provider_key, ROCKSDB_PROVIDER)
+    try:
+        return _start_summary_query(spark, static, course_landing, enrollment_landing,
+                                    folders, with_report, rules, files_per_batch, run_once)
+    finally:
+        if before is None:
+            spark.conf.unset(provider_key)
+        else:
+            spark.conf.set(provider_key, before)
+
+
+def _start_summary_query(spark: SparkSession, static: Warehouse, course_landing: str,
+                         enrollment_landing: str, folders: SummaryStream, with_report: bool,
+                         rules: CohortRules, files_per_batch: int,
+                         run_once: bool) -> StreamingQuery:
     store = SummaryStore(spark, folders.summary_root)
     ids = static.dim_person.select("person_key", "hei_person_id").distinct()
     courses = read_landed_stream(spark, course_landing, "fact_course_enrollments",
