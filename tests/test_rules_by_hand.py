@@ -246,3 +246,15 @@ def test_identical_entry_rows_weigh_as_copies(spark, warehouse):
     # four course rows in the window, each voting +3, on three entry rows
     assert activity["pell_score"] == 36
     assert (activity["college_math_taken"], activity["college_english_complete"]) == (3, 3)
+
+
+def test_funnel_stages(warehouse):
+    got = {(r["institution_key"], r["academic_year"]): tuple(r[2:])
+           for r in cohort.cohort_funnel(warehouse).select(
+               "institution_key", "academic_year", "first_enrollments", "undergraduate",
+               "enrolled_at_entry", "person_on_record", "eligible", "with_first_year_course",
+               "reported").collect()}
+    # P8 enters before the earliest reported term and is never counted; P4's
+    # NULL rank fails the entry enrollment; P5 has no course in its window;
+    # P3, at the exempt institution, passes without an intention code.
+    assert got == {(1, 2010): (6, 6, 5, 5, 5, 4, 4), (2, 2010): (1, 1, 1, 1, 1, 1, 1)}
