@@ -258,3 +258,21 @@ def test_funnel_stages(warehouse):
     # NULL rank fails the entry enrollment; P5 has no course in its window;
     # P3, at the exempt institution, passes without an intention code.
     assert got == {(1, 2010): (6, 6, 5, 5, 5, 4, 4), (2, 2010): (1, 1, 1, 1, 1, 1, 1)}
+
+
+def test_repeated_first_enrollment_rows_count_twice(spark, warehouse):
+    from cohortlens.plans import activity
+
+    # P1's first-enrollment row twice, and one later enrollment term for P6.
+    extra = spark.createDataFrame([(1, 1, 2102, 2102, "UND")], SCHEMAS["mv_first_enroll"])
+    later = spark.createDataFrame([_enrollment(6, 2104, 1, 11)], SCHEMAS["fact_enrollments"])
+    w = warehouse.replace(mv_first_enroll=warehouse.mv_first_enroll.unionByName(extra),
+                          fact_enrollments=warehouse.fact_enrollments.unionByName(later))
+    after = {r["person_key"]: (r["course_rows"], r["hours"])
+             for r in activity.courses_after_entry(w).collect()}
+    # five course rows from 2102 on (19 hours), once per copy of the entry row
+    assert after[1] == (10, _h(38))
+    kept = {(r["institution_key"], r["first_inst_enroll_term_key"]):
+            (r["entrants"], r["persisted"]) for r in activity.first_year_persistence(w).collect()}
+    # P1 twice, P4, P5, P6 and P7 entered in 2102; only P6 came back
+    assert kept[(1, 2102)] == (6, 1)
