@@ -219,6 +219,10 @@ def summary_flag_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     return reports.summary_flag_counts(stored_student_summary(spark, base_dir))
 
 
+def credit_momentum(spark: SparkSession, base_dir: str) -> DataFrame:
+    return reports.credit_momentum(stored_student_summary(spark, base_dir))
+
+
 def age_range_profile(spark: SparkSession, base_dir: str) -> DataFrame:
     return reports.age_range_profile(stored_student_summary(spark, base_dir))
 

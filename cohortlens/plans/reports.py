@@ -304,6 +304,29 @@ def summary_flag_counts(summary: DataFrame) -> DataFrame:
                  F.count_if(_gateway_me() == 1).alias("gateway")))
 
 
+def credit_momentum(summary: DataFrame, first_term_hours: int = 15,
+                    first_year_hours: int = 30) -> DataFrame:
+    """Entrants reaching credit-momentum thresholds, per institution and entry year.
+
+    Counts summary rows with at least ``first_term_hours`` attempted in the
+    first attended term, and at least ``first_year_hours`` attempted and
+    completed over the first three attended terms (a missing term counts as
+    0), and how many of the ``first_year_hours`` attempters completed both
+    gateway courses. One aggregate over the stored summary.
+    """
+    def hours(kind: str):
+        return sum(F.coalesce(F.col(f"{p}_sch_{kind}"), F.lit(0)) for p in ("ft", "st", "tt"))
+
+    heavy = hours("att") >= first_year_hours
+    return (summary.groupBy("institution_code", "academic_year")
+            .agg(F.count(F.lit(1)).alias("entrants"),
+                 F.count_if(F.coalesce(F.col("ft_sch_att"), F.lit(0)) >= first_term_hours)
+                 .alias("first_term_attempted"),
+                 F.count_if(heavy).alias("first_year_attempted"),
+                 F.count_if(hours("cpl") >= first_year_hours).alias("first_year_completed"),
+                 F.count_if(heavy & (_gateway_me() == 1)).alias("gateway_among_attempted")))
+
+
 def age_range_profile(summary: DataFrame) -> DataFrame:
     return (summary.groupBy("institution_code", "academic_year", "age_range")
             .agg(F.count(F.lit(1)).alias("entrants"),

@@ -228,6 +228,24 @@ SELECT institution_code, academic_year, CAST(COUNT(*) AS BIGINT) AS entrants,
 FROM summary GROUP BY institution_code, academic_year
 """)
 
+CREDIT_MOMENTUM_SQL = _with("""
+SELECT institution_code, academic_year, CAST(COUNT(*) AS BIGINT) AS entrants,
+       CAST(COUNT(*) FILTER (WHERE COALESCE(ft_sch_att, 0) >= 15) AS BIGINT)
+           AS first_term_attempted,
+       CAST(COUNT(*) FILTER (WHERE COALESCE(ft_sch_att, 0) + COALESCE(st_sch_att, 0)
+                                   + COALESCE(tt_sch_att, 0) >= 30) AS BIGINT)
+           AS first_year_attempted,
+       CAST(COUNT(*) FILTER (WHERE COALESCE(ft_sch_cpl, 0) + COALESCE(st_sch_cpl, 0)
+                                   + COALESCE(tt_sch_cpl, 0) >= 30) AS BIGINT)
+           AS first_year_completed,
+       CAST(COUNT(*) FILTER (WHERE COALESCE(ft_sch_att, 0) + COALESCE(st_sch_att, 0)
+                                   + COALESCE(tt_sch_att, 0) >= 30
+                             AND college_math_complete = 'Y'
+                             AND college_english_complete = 'Y') AS BIGINT)
+           AS gateway_among_attempted
+FROM summary GROUP BY institution_code, academic_year
+""")
+
 AGE_RANGE_PROFILE_SQL = _with("""
 SELECT institution_code, academic_year, age_range, CAST(COUNT(*) AS BIGINT) AS entrants,
        CAST(COUNT(*) FILTER (WHERE college_math_complete = 'Y'
