@@ -118,6 +118,10 @@ def gateway_time_to_completion(spark: SparkSession, base_dir: str) -> DataFrame:
     return cohort.gateway_time_to_completion(_warehouse(spark, base_dir))
 
 
+def gateway_course_order(spark: SparkSession, base_dir: str) -> DataFrame:
+    return cohort.gateway_course_order(_warehouse(spark, base_dir))
+
+
 # --------------------------------------------------------------------------
 # Reports (all read the stored summary)
 # --------------------------------------------------------------------------

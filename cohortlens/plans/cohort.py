@@ -594,3 +594,37 @@ def gateway_time_to_completion(w: Warehouse, rules: CohortRules = DEFAULT_RULES)
         F.min(F.when(both, F.col("term_no"))).cast("int").alias("terms_to_gateway"))
     return (per_entry.groupBy("institution_key", "academic_year", "terms_to_gateway")
             .agg(F.count(F.lit(1)).alias("entrants")))
+
+
+def gateway_course_order(w: Warehouse, rules: CohortRules = DEFAULT_RULES) -> DataFrame:
+    """Which gateway course each entry completed first, per institution and entry year.
+
+    An entry is a student key with its entry term (repeated entry rows count
+    once) that has a first-year course. ``math_term_key`` and
+    ``english_term_key`` are the first course terms in the window with a
+    completed college-level math or English course; ``course_order`` is
+    'math first', 'english first', 'same term', 'math only', 'english only'
+    or 'neither'. One aggregate per entry on the follow-up join's
+    ``person_key`` partitioning, then one count per group.
+    """
+    entry = [*STUDENT_KEY, "first_inst_enroll_term_key", "academic_year"]
+    entries = entry_rows(w, rules).select(*entry).distinct()
+    measures = person_term_measures(w, rules).select(
+        "person_key", "course_term_key", "college_math_complete", "college_english_complete")
+    terms = join_followup_window(entries, measures, "person_key",
+                                 start="first_inst_enroll_term_key",
+                                 event_time="course_term_key", width=rules.window_width)
+    firsts = terms.groupBy(*entry).agg(
+        F.min(F.when(F.col("college_math_complete") > 0, F.col("course_term_key")))
+        .alias("math_term_key"),
+        F.min(F.when(F.col("college_english_complete") > 0, F.col("course_term_key")))
+        .alias("english_term_key"))
+    math, english = F.col("math_term_key"), F.col("english_term_key")
+    order = (F.when(math.isNull() & english.isNull(), F.lit("neither"))
+             .when(english.isNull(), F.lit("math only"))
+             .when(math.isNull(), F.lit("english only"))
+             .when(math < english, F.lit("math first"))
+             .when(english < math, F.lit("english first"))
+             .otherwise(F.lit("same term")))
+    return (firsts.groupBy("institution_key", "academic_year", order.alias("course_order"))
+            .agg(F.count(F.lit(1)).alias("entrants")))

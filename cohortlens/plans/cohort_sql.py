@@ -343,3 +343,26 @@ SELECT institution_key, academic_year, CAST(t AS INTEGER) AS terms_to_gateway,
 FROM per_entry
 GROUP BY institution_key, academic_year, t
 """
+
+GATEWAY_COURSE_ORDER_SQL = "WITH " + COHORT_WITH.strip() + """,
+per_entry AS (
+    SELECT person_key, institution_key, campus_key, first_inst_enroll_term_key, academic_year,
+           MIN(CASE WHEN subsidy_level_code <> 'V'
+                     AND subsidy_subject_field_desc IN ('Math', 'Mathematics and Statistics')
+                     AND course_completion_flag = 'Y' THEN course_term_key END) AS m,
+           MIN(CASE WHEN subsidy_level_code <> 'V' AND subsidy_subject_field_desc = 'English'
+                     AND course_completion_flag = 'Y' THEN course_term_key END) AS e
+    FROM cohort
+    GROUP BY person_key, institution_key, campus_key, first_inst_enroll_term_key, academic_year
+)
+SELECT institution_key, academic_year,
+       CASE WHEN m IS NULL AND e IS NULL THEN 'neither'
+            WHEN e IS NULL THEN 'math only'
+            WHEN m IS NULL THEN 'english only'
+            WHEN m < e THEN 'math first'
+            WHEN e < m THEN 'english first'
+            ELSE 'same term' END AS course_order,
+       CAST(COUNT(*) AS BIGINT) AS entrants
+FROM per_entry
+GROUP BY 1, 2, 3
+"""

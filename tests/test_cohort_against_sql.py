@@ -32,6 +32,7 @@ CASES = [
     ("cohort_funnel", jobs.cohort_funnel, S.COHORT_FUNNEL_SQL),
     ("gateway_time_to_completion", jobs.gateway_time_to_completion,
      S.GATEWAY_TIME_TO_COMPLETION_SQL),
+    ("gateway_course_order", jobs.gateway_course_order, S.GATEWAY_COURSE_ORDER_SQL),
 ]
 
 

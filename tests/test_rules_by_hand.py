@@ -276,3 +276,12 @@ def test_repeated_first_enrollment_rows_count_twice(spark, warehouse):
             (r["entrants"], r["persisted"]) for r in activity.first_year_persistence(w).collect()}
     # P1 twice, P4, P5, P6 and P7 entered in 2102; only P6 came back
     assert kept[(1, 2102)] == (6, 1)
+
+
+def test_gateway_course_order(warehouse):
+    got = {(r["institution_key"], r["course_order"]): r["entrants"]
+           for r in cohort.gateway_course_order(warehouse).collect()}
+    # P1 completes math and English in its entry term; P2, P6 and P7 complete
+    # neither (history only); P3's courses are developmental or without a
+    # level; P5 has no course in its window and is not counted.
+    assert got == {(1, "same term"): 1, (1, "neither"): 3, (2, "neither"): 1}
