@@ -285,3 +285,13 @@ def test_gateway_course_order(warehouse):
     # neither (history only); P3's courses are developmental or without a
     # level; P5 has no course in its window and is not counted.
     assert got == {(1, "same term"): 1, (1, "neither"): 3, (2, "neither"): 1}
+
+
+def test_credit_momentum(spark, warehouse):
+    # Three copies of P1's entry row make its first-term hours 39 attempted and
+    # 21 completed, and its second term 9 and 9: every threshold is met.
+    extra = spark.createDataFrame([_enrollment(1, 2102, 1, 11)] * 2, SCHEMAS["fact_enrollments"])
+    tripled = warehouse.replace(fact_enrollments=warehouse.fact_enrollments.unionByName(extra))
+    got = {(r["institution_code"], r["academic_year"]): tuple(r[2:])
+           for r in reports.credit_momentum(cohort.student_summary(tripled)).collect()}
+    assert got == {("OSU1", 2010): (4, 1, 1, 1, 1), ("KENT", 2010): (1, 0, 0, 0, 0)}
