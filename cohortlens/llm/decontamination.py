@@ -35,21 +35,21 @@ def _plain_case(words: Column) -> Column:
     return F.when(F.size(words) > 0, F.split(joined, " ")).otherwise(words)
 
 
-def _shingles(words: Column, width: int) -> Column:
-    """Hashes of all runs of ``width`` words (up to ``SHINGLE``), in any letter case."""
-    hashed = F.transform(words, lambda w: F.xxhash64(F.lower(w)))
+def _with_shingles(rows: DataFrame, words: str, width: int) -> DataFrame:
+    """Add ``shingles``: hashes of all runs of ``width`` words (up to ``SHINGLE``), in any case.
 
-    def joined(left: Column, right: Column, by: int) -> Column:
-        rest = F.greatest(F.size(left) - by, F.lit(0))
-        return F.zip_with(F.slice(left, 1, rest), F.slice(right, by + 1, rest),
+    Each step is a column of its own, so that Spark computes it once.
+    """
+
+    def joined(column: str, by: int) -> Column:
+        rest = F.greatest(F.size(column) - by, F.lit(0))
+        return F.zip_with(F.slice(column, 1, rest), F.slice(column, by + 1, rest),
                           lambda a, b: F.xxhash64(a, b))
 
-    if width == 1:
-        return hashed
-    pairs = joined(hashed, hashed, 1)
-    if width == 2:
-        return pairs
-    return joined(pairs, pairs, 1) if width == 3 else joined(pairs, pairs, 2)
+    rows = rows.withColumn("shingles", F.transform(words, lambda w: F.xxhash64(F.lower(w))))
+    for by in {1: (), 2: (1,), 3: (1, 1), 4: (1, 2)}[width]:
+        rows = rows.withColumn("shingles", joined("shingles", by))
+    return rows
 
 
 def _windows(benchmark: DataFrame) -> DataFrame:
@@ -71,11 +71,11 @@ def _blocks(table: DataFrame, key: str, row_bytes: Column) -> list[DataFrame]:
 
 def _by_rarest_shingle(documents: DataFrame, windows: DataFrame, width: int, text: str) -> DataFrame:
     """Each window with the shingle of it that occurs least often in the documents."""
-    listed = windows.select("words", "items", F.posexplode(_shingles(F.col("words"), width))
-                            .alias("offset", "shingle"))
+    listed = (_with_shingles(windows, "words", width)
+              .select("words", "items", F.posexplode_outer("shingles").alias("offset", "shingle")))
     distinct = stored(listed.select("shingle").distinct())
-    found = documents.select(F.explode(_shingles(split_words(text, SEPARATORS), width))
-                             .alias("shingle"))
+    found = (_with_shingles(documents.select(split_words(text, SEPARATORS).alias("w")), "w", width)
+             .select(F.explode_outer("shingles").alias("shingle")))
     counts = [found.join(block, "shingle").groupBy("shingle").agg(F.count(F.lit(1)).alias("n"))
               for block in _blocks(distinct, "shingle", F.lit(16))]
     ranked = listed.join(reduce(DataFrame.unionByName, counts), "shingle")
@@ -100,9 +100,8 @@ def _occurrences(documents: DataFrame, benchmark: DataFrame, text: str) -> DataF
         index = stored(_by_rarest_shingle(documents, of_width, width, text))
         texts = documents.select(text_key(text).alias("text_key"),
                                  split_words(text, SEPARATORS).alias("doc_words"))
-        placed = texts.select("text_key", "doc_words",
-                              F.posexplode(_shingles(F.col("doc_words"), width))
-                              .alias("at", "shingle"))
+        placed = _with_shingles(texts, "doc_words", width).select(
+            "text_key", "doc_words", F.posexplode_outer("shingles").alias("at", "shingle"))
         bytes_of = F.octet_length(F.array_join("words", " ")) + 16 * F.size("words") + 100
         for block in _blocks(index, "shingle", bytes_of):
             start = F.col("at") - F.col("offset")

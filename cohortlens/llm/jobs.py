@@ -10,13 +10,17 @@ from __future__ import annotations
 import os
 from pathlib import Path
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlens.llm.byte_bpe import BpeColumns
 from cohortlens.llm.decontamination import mark_contamination
 from cohortlens.llm.line_dedup import remove_boilerplate
+from cohortlens.llm.neighbours import nearest, usable_vectors
+from cohortlens.llm.quality import ByteCnn, labelled_sample, quality_model, quality_score
 from cohortlens.llm.sharding import interleave
+from cohortlens.llm.toxicity import ToxicityModel, letter_model, toxicity_score
+from cohortlens.llm.toxicity import fit as fit_toxicity
 
 
 def _table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
@@ -28,6 +32,49 @@ def vocabulary_path() -> Path:
     return Path(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
 
+def held_out(key: str = "doc_id") -> Column:
+    """Whether a document is kept out of training, to measure models on it."""
+    return F.coalesce(F.crc32(F.col(key).cast("string")) % 4 == 2, F.lit(False))
+
+
+def training_rows(documents: DataFrame, labels: DataFrame, label: str) -> DataFrame:
+    """Texts and labels of the labelled documents that models may learn from."""
+    known = labels.filter(~held_out()).select("doc_id", F.col(label).alias("label"))
+    return documents.select("doc_id", "text").join(known, "doc_id").select("text", "label")
+
+
+def trained_quality(spark: SparkSession, base_dir: str) -> ByteCnn:
+    return quality_model(training_rows(_table(spark, base_dir, "documents"),
+                                       _table(spark, base_dir, "labels"), "quality"))
+
+
+def quality_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every document's probability of being good; 1 is predicted from 0.7."""
+    score = quality_score(trained_quality(spark, base_dir))
+    return _scored(_table(spark, base_dir, "documents"), score, 0.7)
+
+
+def trained_toxicity(spark: SparkSession, base_dir: str, sample_rows: int = 8000,
+                     sample_bytes: int = 40 << 20) -> ToxicityModel:
+    """A letter model of all documents, and word weights from a bounded labelled sample."""
+    documents = _table(spark, base_dir, "documents")
+    texts, labels = labelled_sample(
+        training_rows(documents, _table(spark, base_dir, "labels"), "toxic"),
+        sample_rows, sample_bytes)
+    return fit_toxicity(letter_model(documents), [t.decode("utf-8") for t in texts], labels)
+
+
+def toxicity_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every document's probability of being toxic; 1 is predicted from 0.3."""
+    score = toxicity_score(trained_toxicity(spark, base_dir))
+    return _scored(_table(spark, base_dir, "documents"), score, 0.3)
+
+
+def _scored(documents: DataFrame, score: Column, threshold: float) -> DataFrame:
+    return (documents.select("doc_id", held_out().alias("held_out"), score.alias("score"))
+            .withColumn("predicted", (F.col("score") >= threshold).cast("int")))
+
+
 def bpe_round_trip(spark: SparkSession, base_dir: str) -> DataFrame:
     """Token count, and digests of the token ids and of the text decoded from them."""
     bpe = BpeColumns(spark, vocabulary_path())
@@ -64,3 +111,9 @@ def benchmark_contamination(spark: SparkSession, base_dir: str) -> DataFrame:
     return marked.select(
         "doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), "contaminated")
+
+
+def nearest_embeddings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The 20 nearest embeddings of every embedding whose id is divisible by 20."""
+    vectors = usable_vectors(_table(spark, base_dir, "embeddings"))
+    return nearest(vectors, vectors.filter("id % 20 = 0"), k=20)
