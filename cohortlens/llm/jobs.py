@@ -19,6 +19,7 @@ from cohortlens.llm.line_dedup import remove_boilerplate
 from cohortlens.llm.neighbours import nearest, usable_vectors
 from cohortlens.llm.quality import ByteCnn, labelled_sample, quality_model, quality_score
 from cohortlens.llm.sharding import interleave
+from cohortlens.llm.substring_dedup import remove_repeats
 from cohortlens.llm.toxicity import ToxicityModel, letter_model, toxicity_score
 from cohortlens.llm.toxicity import fit as fit_toxicity
 
@@ -117,3 +118,10 @@ def nearest_embeddings(spark: SparkSession, base_dir: str) -> DataFrame:
     """The 20 nearest embeddings of every embedding whose id is divisible by 20."""
     vectors = usable_vectors(_table(spark, base_dir, "embeddings"))
     return nearest(vectors, vectors.filter("id % 20 = 0"), k=20)
+
+
+def repeated_passages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every document's words that remain when passages of earlier documents are removed."""
+    documents = _table(spark, base_dir, "documents").select("doc_id", "text")
+    return remove_repeats(documents, length=13).select(
+        "doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
