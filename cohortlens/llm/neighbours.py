@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from cohortlens.llm.tables import stored
 
 #: Vectors that one group compares with its queries at most, on average.
-GROUP_ROWS = 4000
+GROUP_ROWS = 20_000
 
 
 @dataclass
@@ -137,8 +137,8 @@ def visits_for(forest: Forest, sample: np.ndarray, k: int, recall: float,
 
 
 def best(queries: np.ndarray, query_ids: np.ndarray, vectors: np.ndarray, ids: np.ndarray,
-         k: int) -> Iterator[tuple[int, int, float]]:
-    """The ``k`` largest inner products of each query, ties to the smaller id."""
+         k: int) -> Iterator[list[dict]]:
+    """For each query the ``k`` largest inner products, negated, ties to the smaller id."""
     for first in range(0, len(queries), 512):
         products = queries[first:first + 512] @ vectors.T
         cut = np.partition(products, -k - 1, axis=1)[:, -k - 1] if products.shape[1] > k + 1 \
@@ -148,8 +148,7 @@ def best(queries: np.ndarray, query_ids: np.ndarray, vectors: np.ndarray, ids: n
             near = np.flatnonzero(row >= least - 1e-9 * (1 + abs(least))) if np.isfinite(least) \
                 else np.arange(len(row))
             scored = [(-math.fsum(query * vectors[i]), int(ids[i])) for i in near if ids[i] != own]
-            for negative, i in heapq.nsmallest(k, scored):
-                yield int(own), i, -negative
+            yield [{"negated": n, "vec_id": i} for n, i in heapq.nsmallest(k, scored)]
 
 
 def _matrix(column: pa.ChunkedArray) -> np.ndarray:
@@ -176,7 +175,6 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, recall: float =
     leaves as ``recall`` takes there; all vectors are indexed.
     Rows must come from ``usable_vectors``. An empty table gives no rows.
     """
-    kind = "query_id long, vec_id long, score double"
     spark = vectors.sparkSession
     longest = vectors.select(F.aggregate("v", F.lit(0.0), lambda s, x: s + x.cast("double") ** 2)
                              .alias("n")).agg(F.max("n"), F.count("n")).first()
@@ -209,13 +207,13 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, recall: float =
                      batch.column("v").take(rows)], ["leaf", "id", "v"])
 
     def compare(asked: pa.Table, there: pa.Table) -> pa.Table:
-        rows = []
+        found = []
         if asked.num_rows and there.num_rows:
-            rows = list(best(_matrix(asked.column("v")), asked.column("id").to_numpy(),
-                             _matrix(there.column("v")), there.column("id").to_numpy(), k))
-        columns = list(zip(*rows, strict=True)) or [[], [], []]
-        return pa.table([pa.array(columns[0], pa.int64()), pa.array(columns[1], pa.int64()),
-                         pa.array(columns[2], pa.float64())], ["query_id", "vec_id", "score"])
+            found = list(best(_matrix(asked.column("v")), asked.column("id").to_numpy(),
+                              _matrix(there.column("v")), there.column("id").to_numpy(), k))
+        kind = pa.list_(pa.struct([("negated", pa.float64()), ("vec_id", pa.int64())]))
+        return pa.table([asked.column("id").cast(pa.int64()).slice(0, len(found)),
+                         pa.array(found, kind)], ["query_id", "near"])
 
     first = F.row_number().over(Window.partitionBy("v").orderBy("id"))
     distinct = vectors.withColumn("copy", first).filter(F.col("copy") <= k + 1).select("id", "v")
@@ -231,7 +229,9 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, recall: float =
     asked = visited.join(parts, visited.leaf == parts.of_leaf).select(
         "leaf", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"), "id", "v")
     found = (asked.groupBy("leaf", "part").cogroup(there.groupBy("leaf", "part"))
-             .applyInArrow(compare, kind).distinct())
-    order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    return (found.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= k)
-            .select("query_id", "rank", "vec_id", "score"))
+             .applyInArrow(compare, "query_id long, near array<struct<negated double, vec_id long>>"))
+    merged = F.array_sort(F.array_distinct(F.flatten(F.collect_list("near"))))
+    return (found.groupBy("query_id").agg(F.slice(merged, 1, k).alias("near"))
+            .select("query_id", F.posexplode("near").alias("place", "one"))
+            .select("query_id", (F.col("place") + 1).alias("rank"), "one.vec_id",
+                    (-F.col("one.negated") + 0.0).alias("score")))

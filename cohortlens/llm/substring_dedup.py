@@ -1,10 +1,10 @@
 """Removing passages that an earlier document already holds, by level-wise doubling.
 
-A run of ``length`` words can only repeat if its halves repeat. The first
-level therefore looks at half-length windows alone, and only at one per full
-window: the one with the smallest hash, which equal windows agree on. Windows
-around a half that stands in several documents are extended to the full
-length; those whose words also start in a document with a smaller id are
+A run of ``length`` words can only repeat if the runs half as long within it
+repeat. The first level therefore looks at half-length windows alone, and only
+at one per full window: the one with the smallest hash, which equal windows
+agree on. Windows around a half that stands in several documents are extended
+to the full length; those whose words also start in a document with a smaller id are
 removed. Both levels meet by 64-bit hashes of the words in order.
 
 A passage that very many documents share does not gather in one task: rows
@@ -45,7 +45,7 @@ def window_hashes(words: np.ndarray, length: int) -> np.ndarray:
 
 def _anchors(halves: np.ndarray, length: int) -> np.ndarray:
     """For each full window, the start of its half window with the smallest hash."""
-    choices = length - (length + 1) // 2 + 1
+    choices = length - length // 2 + 1
     if len(halves) < choices:
         return np.empty(0, np.int64)
     spread = _mixed(halves, halves)  # so that the choice says nothing about the words
@@ -60,7 +60,7 @@ def _word_hashes(text: bytes) -> np.ndarray:
 
 def _mark(text: bytes) -> int:
     """Tells apart documents that share an id: upper bits of a place."""
-    return (xxhash.xxh3_64_intdigest(text) & 0xFFFFFF) << 32
+    return (xxhash.xxh3_64_intdigest(text) & 0xFFFF) << 32
 
 
 def _settle(hashes: np.ndarray, docs: np.ndarray, places: np.ndarray,
@@ -94,7 +94,7 @@ def _by_batches(columns: Callable[..., tuple[np.ndarray, np.ndarray]],
         waiting, words_waiting = [], 0
         for batch in batches:
             for doc, text, *more in zip(*batch.columns, strict=True):
-                text = text.as_py()
+                text = text.as_py().encode("utf-8")
                 words = _word_hashes(text)
                 hashes, starts = columns(words, _mark(text), *(m.as_py() for m in more))
                 waiting.append((hashes, np.full(len(hashes), doc.as_py()), starts + _mark(text)))
@@ -109,10 +109,12 @@ def _by_batches(columns: Callable[..., tuple[np.ndarray, np.ndarray]],
 
 
 def repeated_starts(documents: DataFrame, length: int, key: str, text: str) -> DataFrame:
-    """``doc`` and ``places``: where windows start that a document with a smaller id also holds."""
-    half = (length + 1) // 2
-    usable = documents.filter(F.col(key).isNotNull() & F.col(text).isNotNull()).select(
-        F.col(key).cast("long").alias("doc"), F.encode(text, "UTF-8").alias("text"))
+    """``key`` and ``places``: where windows start that a document with a smaller key also holds.
+
+    ``documents`` has no NULL among keys and texts.
+    """
+    half = length // 2
+    read = documents.select(key, text)
 
     def halves(words: np.ndarray, mark: int) -> tuple[np.ndarray, np.ndarray]:
         hashes = window_hashes(words, half)
@@ -128,14 +130,14 @@ def repeated_starts(documents: DataFrame, length: int, key: str, text: str) -> D
         return window_hashes(words, length)[chosen], chosen
 
     together = Window.partitionBy("hash")
-    several = (usable.mapInArrow(_by_batches(halves, False), ROWS)
+    several = (read.mapInArrow(_by_batches(halves, False), ROWS)
                .withColumns({"least": F.min("doc").over(together), "most": F.max("doc").over(together),
                              "known": F.max("settled").over(together)})
                .filter("known or least < most")
-               .groupBy("doc").agg(F.collect_list("place").alias("places")))
-    return (usable.join(several, "doc").mapInArrow(_by_batches(extended, True), ROWS)
+               .groupBy(F.col("doc").alias(key)).agg(F.collect_list("place").alias("places")))
+    return (read.join(several, key).mapInArrow(_by_batches(extended, True), ROWS)
             .withColumn("least", F.min("doc").over(together)).filter("settled or doc > least")
-            .groupBy("doc").agg(F.collect_list("place").alias("places")))
+            .groupBy(F.col("doc").alias(key)).agg(F.collect_list("place").alias("places")))
 
 
 def remove_repeats(documents: DataFrame, length: int = 13, key: str = "doc_id",
@@ -149,7 +151,6 @@ def remove_repeats(documents: DataFrame, length: int = 13, key: str = "doc_id",
     and takes none from others. Rows that repeat a key are judged one by one.
     Existing columns of the three names are replaced.
     """
-    found = repeated_starts(documents, length, key, text)
     shape = "struct<kept string, n_words long, n_removed long>"
 
     @F.arrow_udf(shape)
@@ -173,8 +174,12 @@ def remove_repeats(documents: DataFrame, length: int = 13, key: str = "doc_id",
             [pa.array(columns[0], pa.string()), pa.array(columns[1], pa.int64()),
              pa.array(columns[2], pa.int64())], ["kept", "n_words", "n_removed"])
 
-    added = ("kept", "n_words", "n_removed")
-    columns = [c for c in documents.columns if c not in added]
-    return (documents.select(*columns, F.col(key).cast("long").alias("doc"))
-            .join(found, "doc", "left")
+    columns = [c for c in documents.columns if c not in ("kept", "n_words", "n_removed")]
+    comparable = F.col(key).isNotNull() & F.col(text).isNotNull()
+    # the same rows and columns meet both levels' findings, so Spark shuffles the texts once
+    whole = documents.select(*columns).filter(comparable)
+    judged = whole.join(repeated_starts(whole, length, key, text), key, "left")
+    others = documents.select(*columns).filter(~comparable).withColumn(
+        "places", F.lit(None).cast("array<bigint>"))
+    return (judged.select(*columns, "places").unionByName(others)
             .select(*columns, cut(text, "places").alias("cut")).select(*columns, "cut.*"))
