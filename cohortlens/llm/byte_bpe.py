@@ -78,10 +78,9 @@ class ByteBpe:
         self._of_byte = [0] * 256
         for symbol, byte in alphabet.items():
             self._of_byte[byte] = ids[symbol]
-        self._merges: dict[tuple[int, int], tuple[int, int]] = {}
-        for rank, merge in enumerate(model["merges"]):
-            left, right = merge if isinstance(merge, list) else merge.split(" ")
-            self._merges[ids[left], ids[right]] = (rank, ids[left + right])
+        pairs = [m if isinstance(m, list) else m.split(" ") for m in model["merges"]]
+        self._ranks = {ids[a] << 32 | ids[b]: rank for rank, (a, b) in enumerate(pairs)}
+        self._merged_into = [ids[a + b] for a, b in pairs]
         self._memory = _Memory(self.encode_bytes)
 
     def encode_bytes(self, piece: bytes) -> list[int]:
@@ -90,27 +89,31 @@ class ByteBpe:
         n = len(symbol)
         if n < 2:
             return symbol
-        merges = self._merges
-        queue = []
+        ranks, merged_into = self._ranks, self._merged_into
+        queue = []  # rank and place of a merge in one number
         for i in range(n - 1):
-            if found := merges.get((symbol[i], symbol[i + 1])):
-                queue.append((found[0], i, symbol[i], symbol[i + 1], found[1]))
+            rank = ranks.get(symbol[i] << 32 | symbol[i + 1])
+            if rank is not None:
+                queue.append(rank * n + i)
         heapq.heapify(queue)
         before, after = list(range(-1, n - 1)), list(range(1, n + 1))
         while queue:
-            _, i, left, right, merged = heapq.heappop(queue)
+            rank, i = divmod(heapq.heappop(queue), n)
             j = after[i]
-            if symbol[i] != left or j >= n or symbol[j] != right:
+            if symbol[i] < 0 or j >= n or ranks.get(symbol[i] << 32 | symbol[j]) != rank:
                 continue  # one of the two symbols has been merged since
-            symbol[i], symbol[j] = merged, -1
+            symbol[i], symbol[j] = merged_into[rank], -1
             k = after[i] = after[j]
             if k < n:
                 before[k] = i
-                if found := merges.get((merged, symbol[k])):
-                    heapq.heappush(queue, (found[0], i, merged, symbol[k], found[1]))
+                rank = ranks.get(symbol[i] << 32 | symbol[k])
+                if rank is not None:
+                    heapq.heappush(queue, rank * n + i)
             h = before[i]
-            if h >= 0 and (found := merges.get((symbol[h], merged))):
-                heapq.heappush(queue, (found[0], h, symbol[h], merged, found[1]))
+            if h >= 0:
+                rank = ranks.get(symbol[h] << 32 | symbol[i])
+                if rank is not None:
+                    heapq.heappush(queue, rank * n + h)
         return [s for s in symbol if s >= 0]
 
     def encode_packed(self, text: str) -> bytes:
@@ -126,12 +129,19 @@ class ByteBpe:
     def encode(self, text: str) -> list[int]:
         return np.frombuffer(self.encode_packed(text), np.int32).tolist()
 
+    def count_piece(self, piece: str) -> int:
+        return len(self._memory[piece]) // 4
+
+    def count(self, text: str) -> int:
+        """Tokens of a text without special tokens, whose strings are ordinary text here."""
+        return len(b"".join(map(self._memory.__getitem__, PRE_TOKEN.findall(text)))) // 4
+
     def decode(self, ids: list[int]) -> str:
         return b"".join(map(self.strings.__getitem__, ids)).decode("utf-8", "replace")
 
 
 @lru_cache(maxsize=2)
-def _loaded(vocabulary_json: str) -> ByteBpe:
+def loaded(vocabulary_json: str) -> ByteBpe:
     return ByteBpe(vocabulary_json)
 
 
@@ -143,7 +153,7 @@ class BpeColumns:
 
         @F.arrow_udf("array<int>")
         def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            bpe = _loaded(shared.value)
+            bpe = loaded(shared.value)
             for texts in batches:
                 packed = [bpe.encode_packed(t.as_py() or "") for t in texts]
                 ends = np.cumsum([0, *(len(p) // 4 for p in packed)], dtype=np.int32)
@@ -153,7 +163,7 @@ class BpeColumns:
 
         @F.arrow_udf("string")
         def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            bpe = _loaded(shared.value)
+            bpe = loaded(shared.value)
             for rows in batches:
                 yield pa.array([bpe.decode(ids.as_py() or []) for ids in rows], pa.string())
 

@@ -15,10 +15,12 @@ from pyspark.sql import functions as F
 
 from cohortlens.llm.byte_bpe import BpeColumns
 from cohortlens.llm.decontamination import mark_contamination
+from cohortlens.llm.edited_counts import edited_counts
 from cohortlens.llm.line_dedup import remove_boilerplate
 from cohortlens.llm.neighbours import nearest, usable_vectors
 from cohortlens.llm.quality import ByteCnn, labelled_sample, quality_model, quality_score
 from cohortlens.llm.sharding import interleave
+from cohortlens.llm.similarity_join import similar_documents
 from cohortlens.llm.substring_dedup import remove_repeats
 from cohortlens.llm.toxicity import ToxicityModel, letter_model, toxicity_score
 from cohortlens.llm.toxicity import fit as fit_toxicity
@@ -125,3 +127,14 @@ def repeated_passages(spark: SparkSession, base_dir: str) -> DataFrame:
     documents = _table(spark, base_dir, "documents").select("doc_id", "text")
     return remove_repeats(documents, length=13).select(
         "doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def similarity_classes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every document's class of near copies and its number of links to other texts."""
+    return similar_documents(_table(spark, base_dir, "documents"))
+
+
+def redacted_token_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every document's token count before and after private data is replaced."""
+    documents = _table(spark, base_dir, "documents").select("doc_id", "text")
+    return edited_counts(documents, vocabulary_path()).drop("text")

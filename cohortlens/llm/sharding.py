@@ -43,7 +43,7 @@ def _ranked(rows: DataFrame, group: list[str], place: Column, slices: int,
 
 
 def interleave(rows: DataFrame, shards: int, seed: int = 17, key: str = "doc_id",
-               source: str = "source", slice_rows: int = 50_000) -> DataFrame:
+               source: str = "source", slice_rows: int = 10_000) -> DataFrame:
     """Assign each row a ``shard`` (0 to ``shards - 1``) and a gapless ``slot`` from 0 in it.
 
     Pass the columns that the assignment should carry; a narrow table (keys
