@@ -132,6 +132,9 @@ def labelled_sample(labelled: DataFrame, rows: int, size: int, text: str = "text
              .select(F.encode(text, "UTF-8").alias("t"), F.col(label).cast("double").alias("y"),
                      F.xxhash64(text).alias("draw"))
              .filter(F.octet_length("t") <= size // 100))
+    # draw about as many as wanted before sorting, so that few texts meet in one task
+    share = min(1.0, 1.2 * rows / max(labelled.filter(F.col(label).isNotNull()).count(), 1))
+    known = known.filter(F.pmod("draw", F.lit(1_000_000)) < 1_000_000 * share)
     sample = known.orderBy("draw", "y").limit(rows)
     total = F.sum(F.octet_length("t")).over(
         Window.orderBy("draw", "y").rowsBetween(Window.unboundedPreceding, 0))
