@@ -73,30 +73,17 @@ def term_headcount(w: Warehouse) -> DataFrame:
                  F.count(F.lit(1)).alias("enrollment_rows")))
 
 
-def distinct_students_approx(w: Warehouse, relative_sd: float = 0.01,
-                             exact_below: int = 2000) -> DataFrame:
-    """Distinct students per institution and academic year, within a few percent.
-
-    Each group is first estimated with a HyperLogLog++ sketch, which merges
-    map-side, so only small sketches are shuffled. A sketch's small-range
-    estimate can miss a student when two hash into one register, which is a
-    large relative error for a group of ten, so groups estimated under
-    ``exact_below`` students are counted exactly. That second pass reads
-    only the rows of those small groups; the list of groups is bounded by
-    institutions times years.
+def distinct_students_approx(w: Warehouse) -> DataFrame:
+    """Distinct students per institution and academic year.
+
+    Counted exactly in one pass: repeats of a student in a group are dropped
+    map-side, and the rest are counted by student before they meet by group.
     """
-    keys = ["institution_key", "academic_year"]
-    rows = (w.fact_enrollments.select("person_key", "term_key", "institution_key")
-            .join(_terms(w, "academic_year"), "term_key"))
-    estimated = (rows.groupBy(*keys)
-                 .agg(F.approx_count_distinct("person_key", relative_sd).alias("estimate"),
-                      F.count(F.lit(1)).alias("enrollment_rows")))
-    small = estimated.where(F.col("estimate") < exact_below).select(*keys)
-    exact = (rows.join(lookup(small), keys, "left_semi")
-             .groupBy(*keys).agg(F.countDistinct("person_key").alias("exact")))
-    return (estimated.join(exact, keys, "left")
-            .select(*keys, F.coalesce("exact", "estimate").cast("bigint").alias("students"),
-                    "enrollment_rows"))
+    return (w.fact_enrollments.select("person_key", "term_key", "institution_key")
+            .join(_terms(w, "academic_year"), "term_key")
+            .groupBy("institution_key", "academic_year")
+            .agg(F.countDistinct("person_key").alias("students"),
+                 F.count(F.lit(1)).alias("enrollment_rows")))
 
 
 def top_courses_by_year(w: Warehouse, top: int = 10) -> DataFrame:
@@ -179,8 +166,7 @@ def courses_after_entry(w: Warehouse) -> DataFrame:
     """Course rows and hours each first enrollment's person took from the entry term on."""
     per_term = (w.fact_course_enrollments.groupBy("person_key", "term_key")
                 .agg(F.count(F.lit(1)).alias("n"), F.sum("credit_hours").alias("h")))
-    # Repeated first-enrollment rows add up: each copy contributes the
-    # person's totals again, so copies are counted first and weight the sums.
+    # Repeated first-enrollment rows are compared once and returned as often as they stand.
     f = (w.mv_first_enroll
          .groupBy("person_key", "institution_key", "first_inst_enroll_term_key",
                   "first_known_enroll_term_key", "admission_area_code")
@@ -192,8 +178,9 @@ def courses_after_entry(w: Warehouse) -> DataFrame:
                            f.first_known_enroll_term_key, f.admission_area_code, copies)
             .agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n"), F.sum("h").alias("h"))
             .select("person_key", "institution_key", "first_inst_enroll_term_key",
-                    (F.col("n") * copies).cast("bigint").alias("course_rows"),
-                    (F.col("h") * copies).cast(HOURS_SUM_TYPE).alias("hours")))
+                    F.col("n").cast("bigint").alias("course_rows"),
+                    F.col("h").cast(HOURS_SUM_TYPE).alias("hours"),
+                    F.explode(F.sequence(F.lit(1), copies)).alias("copy")).drop("copy"))
 
 
 def first_year_courses(w: Warehouse, window_width: int = 10) -> DataFrame:

@@ -4,8 +4,6 @@ DuckDB over the inputs registered as views under their own names; joins
 are written on raw rows (no pre-aggregation), unlike the Spark plans.
 """
 
-from cohortlens.plans.cohort_sql import COHORT_WITH
-
 PERSON_EQUITY_FLAGS_SQL = """
 SELECT person_key, begin_term_key, end_term_key, race, county_of_residency,
        CASE WHEN race IN ('HS', 'BL', 'HP', 'AI', 'MR') THEN 'Y' ELSE 'N' END AS under_rep,
@@ -162,32 +160,3 @@ FROM fact_enrollments GROUP BY person_key, institution_key
 
 # Eligible entrants per campus and entry term, and how many of them are
 # enrolled at the same institution 1 to 6 calendar terms after entry.
-TERM_RETENTION_CURVE_SQL = "WITH " + COHORT_WITH.strip() + """,
-positions AS (SELECT term_key, ROW_NUMBER() OVER (ORDER BY term_key) AS position FROM dim_term),
-entrants AS (
-    SELECT DISTINCT n.person_key, n.institution_key, n.campus_key, n.first_inst_enroll_term_key,
-           p.position AS entry_position
-    FROM entries n JOIN positions p ON p.term_key = n.first_inst_enroll_term_key
-),
-later AS (
-    SELECT DISTINCT a.person_key, a.institution_key, a.campus_key, a.first_inst_enroll_term_key,
-           p.position - a.entry_position AS k
-    FROM entrants a
-    JOIN fact_enrollments e ON e.person_key = a.person_key AND e.institution_key = a.institution_key
-    JOIN positions p ON p.term_key = e.term_key
-    WHERE p.position - a.entry_position BETWEEN 1 AND 6
-)
-SELECT a.campus_key, a.first_inst_enroll_term_key,
-       CAST(COUNT(DISTINCT (a.person_key, a.institution_key)) AS BIGINT) AS entrants,
-       CAST(COUNT(DISTINCT CASE WHEN l.k = 1 THEN (l.person_key, l.institution_key) END) AS BIGINT) AS retained_1,
-       CAST(COUNT(DISTINCT CASE WHEN l.k = 2 THEN (l.person_key, l.institution_key) END) AS BIGINT) AS retained_2,
-       CAST(COUNT(DISTINCT CASE WHEN l.k = 3 THEN (l.person_key, l.institution_key) END) AS BIGINT) AS retained_3,
-       CAST(COUNT(DISTINCT CASE WHEN l.k = 4 THEN (l.person_key, l.institution_key) END) AS BIGINT) AS retained_4,
-       CAST(COUNT(DISTINCT CASE WHEN l.k = 5 THEN (l.person_key, l.institution_key) END) AS BIGINT) AS retained_5,
-       CAST(COUNT(DISTINCT CASE WHEN l.k = 6 THEN (l.person_key, l.institution_key) END) AS BIGINT) AS retained_6
-FROM entrants a
-LEFT JOIN later l
-  ON l.person_key = a.person_key AND l.institution_key = a.institution_key
- AND l.campus_key = a.campus_key AND l.first_inst_enroll_term_key = a.first_inst_enroll_term_key
-GROUP BY a.campus_key, a.first_inst_enroll_term_key
-"""

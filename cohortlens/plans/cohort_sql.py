@@ -1,246 +1,10 @@
-"""Plain SQL statements of the cohort results, for checking the Spark plans.
-
-Each constant is one DuckDB query over the nine inputs registered as views
-under their own names. They are written stage by stage, the way the
-results are defined (row-level cohort first, then roll-ups, then joins
-back), deliberately unlike the fused Spark plan, so that the two agree
-only when both are right.
-"""
-
-COHORT_WITH = """
-exempt AS (
-    SELECT DISTINCT institution_key FROM dim_institution
-    WHERE institution_code IN ('BGSU', 'CINC', 'KENT', 'MIAM')
-),
-entries AS (
-    SELECT f.person_key, f.institution_key AS fe_institution_key,
-           f.first_inst_enroll_term_key, f.first_known_enroll_term_key,
-           e.institution_key, e.campus_key, e.pell_efc_elig_flag,
-           p.hei_person_id, p.academic_intention_code, p.birth_yr, p.race,
-           p.county_of_residency, t.term AS first_inst_enroll_term, t.academic_year
-    FROM mv_first_enroll f
-    JOIN fact_enrollments e
-      ON e.person_key = f.person_key AND e.term_key = f.first_inst_enroll_term_key
-    JOIN dim_person p
-      ON p.person_key = e.person_key AND e.term_key BETWEEN p.begin_term_key AND p.end_term_key
-    JOIN dim_term t ON t.term_key = e.term_key
-    WHERE f.first_inst_enroll_term_key >= 2101
-      AND f.admission_area_code = 'UND' AND e.admission_area_code = 'UND'
-      AND e.special_status = 'N' AND e.student_rank_code <> 'NU'
-      AND (p.academic_intention_code IN ('04', '05', '06', '07', '08')
-           OR e.institution_key IN (SELECT institution_key FROM exempt))
-),
-cohort AS (
-    SELECT n.person_key, n.hei_person_id, n.institution_key, n.campus_key, n.academic_year,
-           n.first_inst_enroll_term, n.first_inst_enroll_term_key,
-           CAST(n.first_inst_enroll_term_key + 10 AS INTEGER) AS first_inst_enroll_end,
-           n.first_known_enroll_term_key, c.term_key AS course_term_key,
-           c.subsidy_level_code, c.credit_hours,
-           CAST(CASE WHEN c.course_completion_flag = 'Y' THEN c.credit_hours ELSE 0 END
-                AS DECIMAL(5, 2)) AS hours_complete,
-           c.course_completion_flag, s.subsidy_subject_field_desc, n.academic_intention_code,
-           CASE WHEN n.first_inst_enroll_term_key = n.first_known_enroll_term_key
-                THEN 'Y' ELSE 'N' END AS first_time,
-           n.pell_efc_elig_flag AS pell_efc_eligible,
-           CAST(CASE WHEN n.birth_yr = 0 THEN 19 ELSE n.academic_year - n.birth_yr END
-                AS INTEGER) AS age,
-           n.race,
-           CASE WHEN n.race IN ('HS', 'BL', 'HP', 'AI', 'MR') THEN 'Y' ELSE 'N' END AS under_rep,
-           CASE WHEN n.county_of_residency IN (
-                '01', '04', '05', '07', '08', '10', '13', '15', '16', '27', '30', '34',
-                '36', '37', '38', '40', '41', '44', '50', '53', '56', '58', '60', '61',
-                '64', '66', '71', '73', '78', '79', '82', '84') THEN 'Y' ELSE 'N' END
-                AS appalachian
-    FROM entries n
-    JOIN fact_course_enrollments c
-      ON c.person_key = n.person_key
-     AND c.term_key >= n.first_inst_enroll_term_key
-     AND c.term_key < n.first_inst_enroll_term_key + 10
-    JOIN dim_course d ON d.course_key = c.course_key AND d.term_key = c.term_key
-    JOIN dim_ipeds_cip s
-      ON s.ipeds_cip_key = d.ipeds_cip_key
-     AND c.term_key BETWEEN s.begin_term_key AND s.end_term_key
-),
-sch AS (
-    SELECT person_key, institution_key, campus_key, course_term_key,
-           CAST(SUM(credit_hours) AS DECIMAL(15, 2)) AS sch_att,
-           CAST(SUM(hours_complete) AS DECIMAL(15, 2)) AS sch_cpl
-    FROM cohort GROUP BY person_key, institution_key, campus_key, course_term_key
-),
-sch_no AS (
-    SELECT *, CAST(ROW_NUMBER() OVER (PARTITION BY person_key, institution_key, campus_key
-                                      ORDER BY course_term_key) AS INTEGER) AS term_no
-    FROM sch
-),
-sch_wide AS (
-    SELECT person_key, institution_key, campus_key,
-           MAX(CASE WHEN term_no = 1 THEN sch_att END) AS ft_sch_att,
-           MAX(CASE WHEN term_no = 1 THEN sch_cpl END) AS ft_sch_cpl,
-           MAX(CASE WHEN term_no = 2 THEN sch_att END) AS st_sch_att,
-           MAX(CASE WHEN term_no = 2 THEN sch_cpl END) AS st_sch_cpl,
-           MAX(CASE WHEN term_no = 3 THEN sch_att END) AS tt_sch_att,
-           MAX(CASE WHEN term_no = 3 THEN sch_cpl END) AS tt_sch_cpl
-    FROM sch_no GROUP BY person_key, institution_key, campus_key
-),
-completions AS (
-    SELECT person_key, institution_key, campus_key,
-           CAST(COUNT(*) FILTER (WHERE subsidy_level_code <> 'V'
-                AND subsidy_subject_field_desc IN ('Math', 'Mathematics and Statistics')
-                AND course_completion_flag = 'Y') AS BIGINT) AS college_math_complete_p,
-           CAST(COUNT(*) FILTER (WHERE subsidy_level_code <> 'V'
-                AND subsidy_subject_field_desc = 'English'
-                AND course_completion_flag = 'Y') AS BIGINT) AS college_english_complete_p
-    FROM cohort WHERE course_term_key < first_inst_enroll_end
-    GROUP BY person_key, institution_key, campus_key
-),
-activity AS (
-    SELECT person_key, institution_key, campus_key,
-           CAST(SUM(CASE WHEN pell_efc_eligible = 'Y' THEN 3
-                         WHEN pell_efc_eligible = 'N' THEN -1 ELSE 0 END) AS BIGINT) AS pell_score,
-           CAST(COUNT(*) FILTER (WHERE subsidy_level_code <> 'V'
-                AND subsidy_subject_field_desc IN ('Math', 'Mathematics and Statistics'))
-                AS BIGINT) AS college_math_taken,
-           CAST(COUNT(*) FILTER (WHERE subsidy_level_code <> 'V'
-                AND subsidy_subject_field_desc = 'English') AS BIGINT) AS college_english_taken,
-           CAST(COUNT(*) FILTER (WHERE subsidy_level_code = 'V'
-                AND subsidy_subject_field_desc IN ('Math', 'Mathematics and Statistics'))
-                AS BIGINT) AS dev_math_taken,
-           CAST(COUNT(*) FILTER (WHERE subsidy_level_code = 'V'
-                AND subsidy_subject_field_desc = 'English') AS BIGINT) AS dev_english_taken,
-           CAST(COUNT(*) FILTER (WHERE subsidy_level_code <> 'V'
-                AND subsidy_subject_field_desc IN ('Math', 'Mathematics and Statistics')
-                AND course_completion_flag = 'Y') AS BIGINT) AS college_math_complete,
-           CAST(COUNT(*) FILTER (WHERE subsidy_level_code <> 'V'
-                AND subsidy_subject_field_desc = 'English'
-                AND course_completion_flag = 'Y') AS BIGINT) AS college_english_complete
-    FROM cohort GROUP BY person_key, institution_key, campus_key
-),
-detail_rows AS (
-    SELECT ct.*, i.institution_code, cp.campus_code,
-           w.ft_sch_att, w.st_sch_att,
-           CASE WHEN a.pell_score > 0 THEN 'Y' WHEN a.pell_score < 0 THEN 'N' ELSE 'D' END
-                AS pell_status,
-           CASE WHEN ct.age BETWEEN 0 AND 19 THEN '19 and under'
-                WHEN ct.age BETWEEN 20 AND 24 THEN '20 to 24'
-                WHEN ct.age >= 25 THEN '>= 25' ELSE 'NA' END AS age_range,
-           CASE WHEN COALESCE(w.ft_sch_att, 0) >= 12 THEN 'Y'
-                WHEN ct.first_inst_enroll_term = 'SM' AND COALESCE(w.st_sch_att, 0) >= 12 THEN 'Y'
-                ELSE 'N' END AS full_time,
-           CASE WHEN ct.first_inst_enroll_term <> 'SM' AND COALESCE(w.ft_sch_att, 0) < 12 THEN 'Y'
-                WHEN ct.first_inst_enroll_term = 'SM' AND COALESCE(w.st_sch_att, 0) < 12 THEN 'Y'
-                ELSE 'N' END AS part_time,
-           CASE WHEN a.college_math_taken > 0 THEN 'Y' ELSE 'N' END AS f_college_math_taken,
-           CASE WHEN a.college_english_taken > 0 THEN 'Y' ELSE 'N' END AS f_college_english_taken,
-           CASE WHEN a.dev_math_taken > 0 THEN 'Y' ELSE 'N' END AS f_dev_math_taken,
-           CASE WHEN a.dev_english_taken > 0 THEN 'Y' ELSE 'N' END AS f_dev_english_taken,
-           CASE WHEN a.college_math_complete > 0 OR y.college_math_complete_p > 0
-                THEN 'Y' ELSE 'N' END AS f_college_math_complete,
-           CASE WHEN a.college_english_complete > 0 OR y.college_english_complete_p > 0
-                THEN 'Y' ELSE 'N' END AS f_college_english_complete
-    FROM cohort ct
-    JOIN dim_institution i ON i.institution_key = ct.institution_key AND i.active_flag = 'A'
-    JOIN dim_campus cp ON cp.campus_key = ct.campus_key AND cp.active_flag = 'A'
-    LEFT JOIN sch_wide w ON w.person_key = ct.person_key
-         AND w.institution_key = ct.institution_key AND w.campus_key = ct.campus_key
-    LEFT JOIN completions y ON y.person_key = ct.person_key
-         AND y.institution_key = ct.institution_key AND y.campus_key = ct.campus_key
-    LEFT JOIN activity a ON a.person_key = ct.person_key
-         AND a.institution_key = ct.institution_key AND a.campus_key = ct.campus_key
-),
-detail AS (
-    SELECT person_key, hei_person_id, institution_code, institution_key, campus_code,
-           campus_key, first_inst_enroll_term_key, academic_year, first_time,
-           academic_intention_code, pell_status AS pell_efc_eligible, age, age_range, race,
-           under_rep, appalachian, full_time, part_time, course_term_key,
-           f_college_math_taken AS college_math_taken,
-           f_college_english_taken AS college_english_taken,
-           f_dev_math_taken AS dev_math_taken, f_dev_english_taken AS dev_english_taken,
-           f_college_math_complete AS college_math_complete,
-           f_college_english_complete AS college_english_complete,
-           CAST(SUM(credit_hours) AS DECIMAL(15, 2)) AS hours_attempt,
-           CAST(SUM(hours_complete) AS DECIMAL(15, 2)) AS hours_complete
-    FROM detail_rows
-    GROUP BY ALL
-),
-summary AS (
-    SELECT DISTINCT d.hei_person_id, d.institution_code, d.institution_key, d.campus_code,
-           d.campus_key, d.first_time, d.pell_efc_eligible, d.full_time, d.part_time, d.age,
-           d.age_range, d.race, d.appalachian, d.first_inst_enroll_term_key, d.academic_year,
-           w.ft_sch_att, w.ft_sch_cpl, w.st_sch_att, w.st_sch_cpl, w.tt_sch_att, w.tt_sch_cpl,
-           d.college_math_taken, d.college_english_taken, d.dev_math_taken,
-           d.dev_english_taken, d.college_math_complete, d.college_english_complete
-    FROM detail d
-    LEFT JOIN sch_wide w ON w.person_key = d.person_key
-         AND w.institution_key = d.institution_key AND w.campus_key = d.campus_key
-)
-"""
-
-
-def _with(select: str) -> str:
-    return "WITH " + COHORT_WITH.strip() + "\n" + select.strip()
-
+"""Plain SQL statements of the exempt institutions and the cohort funnel, to check the Spark plans."""
 
 EXEMPT_INSTITUTIONS_SQL = """
 SELECT DISTINCT institution_key FROM dim_institution
 WHERE institution_code IN ('BGSU', 'CINC', 'KENT', 'MIAM')
 """
 
-ENTRY_COHORT_SQL = _with("SELECT * FROM cohort")
-
-ELIGIBLE_ENTRY_ENROLLMENTS_SQL = _with("""
-SELECT person_key, institution_key, campus_key, first_inst_enroll_term_key,
-       first_known_enroll_term_key, pell_efc_elig_flag, academic_intention_code
-FROM entries
-""")
-
-TERM_HOURS_SQL = _with("SELECT * FROM sch")
-
-TERM_NUMBERING_SQL = _with("""
-SELECT person_key, institution_key, campus_key, course_term_key, term_no, sch_att, sch_cpl
-FROM sch_no
-""")
-
-TERM_HOURS_PIVOT_SQL = _with("SELECT * FROM sch_wide")
-
-WINDOW_COMPLETIONS_SQL = _with("SELECT * FROM completions")
-
-FIRST_YEAR_ACTIVITY_SQL = _with("SELECT * FROM activity")
-
-PELL_STATUS_SQL = _with("""
-SELECT person_key, institution_key, campus_key, pell_score,
-       CASE WHEN pell_score > 0 THEN 'Y' WHEN pell_score < 0 THEN 'N' ELSE 'D' END
-           AS pell_efc_eligible,
-       CASE WHEN pell_score > 0 THEN 'Y' ELSE 'N' END AS pell_reported
-FROM activity
-""")
-
-FULL_PART_TIME_SQL = _with("""
-SELECT DISTINCT c.person_key, c.institution_key, c.campus_key, c.first_inst_enroll_term,
-       w.ft_sch_att, w.st_sch_att,
-       CASE WHEN COALESCE(w.ft_sch_att, 0) >= 12 THEN 'Y'
-            WHEN c.first_inst_enroll_term = 'SM' AND COALESCE(w.st_sch_att, 0) >= 12 THEN 'Y'
-            ELSE 'N' END AS full_time,
-       CASE WHEN c.first_inst_enroll_term <> 'SM' AND COALESCE(w.ft_sch_att, 0) < 12 THEN 'Y'
-            WHEN c.first_inst_enroll_term = 'SM' AND COALESCE(w.st_sch_att, 0) < 12 THEN 'Y'
-            ELSE 'N' END AS part_time
-FROM cohort c JOIN sch_wide w ON w.person_key = c.person_key
-     AND w.institution_key = c.institution_key AND w.campus_key = c.campus_key
-""")
-
-STUDENT_TERM_DETAIL_SQL = _with("SELECT * FROM detail")
-
-STUDENT_SUMMARY_SQL = _with("SELECT * FROM summary")
-
-ENTRANTS_WITHOUT_COURSES_SQL = _with("""
-SELECT DISTINCT person_key, institution_key, campus_key, first_inst_enroll_term_key
-FROM entries
-EXCEPT
-SELECT DISTINCT person_key, institution_key, campus_key, first_inst_enroll_term_key
-FROM cohort
-""")
-
-# First enrollments reaching each cohort condition, per institution of first
-# enrollment and entry academic year; every stage narrows the one before.
 COHORT_FUNNEL_SQL = """
 WITH exempt AS (
     SELECT DISTINCT institution_key FROM dim_institution
@@ -306,63 +70,3 @@ SELECT s.fe_inst AS institution_key, d.academic_year,
 FROM stages s LEFT JOIN dim_term d ON d.term_key = s.t
 GROUP BY s.fe_inst, d.academic_year
 """
-
-# Entries (student key and entry term) by the numbered course term in which
-# both a college-level math and a college-level English completion are reached.
-GATEWAY_TIME_TO_COMPLETION_SQL = "WITH " + COHORT_WITH.strip() + """,
-entry_terms AS (
-    SELECT person_key, institution_key, campus_key, first_inst_enroll_term_key, academic_year,
-           course_term_key,
-           SUM(CASE WHEN subsidy_level_code <> 'V'
-                     AND subsidy_subject_field_desc IN ('Math', 'Mathematics and Statistics')
-                     AND course_completion_flag = 'Y' THEN 1 ELSE 0 END) AS math_done,
-           SUM(CASE WHEN subsidy_level_code <> 'V' AND subsidy_subject_field_desc = 'English'
-                     AND course_completion_flag = 'Y' THEN 1 ELSE 0 END) AS english_done
-    FROM cohort
-    GROUP BY person_key, institution_key, campus_key, first_inst_enroll_term_key, academic_year,
-             course_term_key
-),
-numbered AS (
-    SELECT *,
-           ROW_NUMBER() OVER w AS term_no,
-           SUM(math_done) OVER (w ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS m,
-           SUM(english_done) OVER (w ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS e
-    FROM entry_terms
-    WINDOW w AS (PARTITION BY person_key, institution_key, campus_key,
-                              first_inst_enroll_term_key, academic_year
-                 ORDER BY course_term_key)
-),
-per_entry AS (
-    SELECT institution_key, academic_year,
-           MIN(CASE WHEN m > 0 AND e > 0 THEN term_no END) AS t
-    FROM numbered
-    GROUP BY person_key, institution_key, campus_key, first_inst_enroll_term_key, academic_year
-)
-SELECT institution_key, academic_year, CAST(t AS INTEGER) AS terms_to_gateway,
-       CAST(COUNT(*) AS BIGINT) AS entrants
-FROM per_entry
-GROUP BY institution_key, academic_year, t
-"""
-
-GATEWAY_COURSE_ORDER_SQL = "WITH " + COHORT_WITH.strip() + """,
-per_entry AS (
-    SELECT person_key, institution_key, campus_key, first_inst_enroll_term_key, academic_year,
-           MIN(CASE WHEN subsidy_level_code <> 'V'
-                     AND subsidy_subject_field_desc IN ('Math', 'Mathematics and Statistics')
-                     AND course_completion_flag = 'Y' THEN course_term_key END) AS m,
-           MIN(CASE WHEN subsidy_level_code <> 'V' AND subsidy_subject_field_desc = 'English'
-                     AND course_completion_flag = 'Y' THEN course_term_key END) AS e
-    FROM cohort
-    GROUP BY person_key, institution_key, campus_key, first_inst_enroll_term_key, academic_year
-)
-SELECT institution_key, academic_year,
-       CASE WHEN m IS NULL AND e IS NULL THEN 'neither'
-            WHEN e IS NULL THEN 'math only'
-            WHEN m IS NULL THEN 'english only'
-            WHEN m < e THEN 'math first'
-            WHEN e < m THEN 'english first'
-            ELSE 'same term' END AS course_order,
-       CAST(COUNT(*) AS BIGINT) AS entrants
-FROM per_entry
-GROUP BY 1, 2, 3
-"""

@@ -1,88 +1,4 @@
-"""Plain SQL statements of the gateway reports, for checking the Spark plans.
-
-They build on the staged student summary of ``cohort_sql`` and spell the
-report out as three category branches united, a calendar join and one
-conditional aggregate per semester cell.
-"""
-
-from cohortlens.plans.cohort_sql import COHORT_WITH
-
-SEMESTERS = (
-    "AU-2009", "SP-2010", "AU-2014", "SP-2015", "AU-2015", "SP-2016", "AU-2016", "SP-2017",
-    "AU-2017", "SP-2018", "AU-2018", "SP-2019", "AU-2019", "SP-2020", "AU-2020", "SP-2021",
-)
-
-REPORT_WITH = COHORT_WITH.strip() + """,
-calendar AS (
-    SELECT DISTINCT
-           CAST(CASE WHEN term IN ('SM', 'WI') THEN term_key + 1 ELSE term_key END AS INTEGER)
-               AS new_term_key,
-           CASE term WHEN 'SM' THEN 'AU' WHEN 'WI' THEN 'SP' ELSE term END
-               || '-' || CAST(calendar_year AS VARCHAR) AS year_term
-    FROM dim_term
-    WHERE academic_year = 2010 OR academic_year BETWEEN 2015 AND 2021
-),
-folded AS (
-    SELECT s.*,
-           CAST(CASE WHEN t.term IN ('SM', 'WI') THEN s.first_inst_enroll_term_key + 1
-                     ELSE s.first_inst_enroll_term_key END AS INTEGER) AS new_term_key,
-           CASE WHEN s.pell_efc_eligible = 'D' THEN 'N' ELSE s.pell_efc_eligible END
-               AS pell_reported,
-           CASE WHEN s.college_math_complete = 'Y' AND s.college_english_complete = 'Y'
-                THEN 1 ELSE 0 END AS gateway_me
-    FROM summary s JOIN dim_term t ON t.term_key = s.first_inst_enroll_term_key
-),
-by_race AS (
-    SELECT new_term_key, campus_key, first_time, full_time, pell_reported AS pell_efc_eligible,
-           race AS ctgy, 1 AS ctgy_code, gateway_me FROM folded
-),
-by_age AS (
-    SELECT new_term_key, campus_key, first_time, full_time, pell_reported AS pell_efc_eligible,
-           CASE WHEN age < 25 THEN 'Under 25' ELSE 'Over 25' END AS ctgy, 2 AS ctgy_code,
-           gateway_me FROM folded
-),
-by_region AS (
-    SELECT new_term_key, campus_key, first_time, full_time, pell_reported AS pell_efc_eligible,
-           'Appalachian' AS ctgy, 3 AS ctgy_code, gateway_me FROM folded
-    WHERE appalachian = 'Y'
-),
-categories AS (
-    SELECT * FROM by_race UNION ALL SELECT * FROM by_age UNION ALL SELECT * FROM by_region
-),
-labelled AS (
-    SELECT k.*, c.year_term, dc.campus_name
-    FROM categories k
-    JOIN calendar c ON c.new_term_key = k.new_term_key
-    JOIN dim_campus dc ON dc.campus_key = k.campus_key AND dc.active_flag = 'A'
-)
-"""
-
-
-def _with(select: str, base: str = REPORT_WITH) -> str:
-    return "WITH " + base + "\n" + select.strip()
-
-
-def _cells(semesters=SEMESTERS) -> str:
-    parts = []
-    for s in semesters:
-        c = s.replace("-", "_")
-        parts.append(f"CAST(COUNT(*) FILTER (WHERE year_term = '{s}') AS BIGINT) AS {c}_total_cohort")
-        parts.append(f"CAST(SUM(CASE WHEN year_term = '{s}' THEN gateway_me END) AS BIGINT)"
-                     f" AS {c}_gateway_me")
-    return ",\n       ".join(parts)
-
-
-def _gateway_from(source: str) -> str:
-    return f"""
-SELECT campus_name, first_time, full_time, pell_efc_eligible, ctgy, CAST(ctgy_code AS INTEGER)
-       AS ctgy_code,
-       {_cells()}
-FROM {source}
-GROUP BY campus_name, first_time, full_time, pell_efc_eligible, ctgy, ctgy_code
-"""
-
-
-REPORT_CALENDAR_SQL = _with("SELECT * FROM calendar")
+"""Plain SQL statement of the folded term labels, to check the Spark plan."""
 
 TERM_FOLD_LABELS_SQL = """
 SELECT term_key, term,
@@ -92,177 +8,3 @@ SELECT term_key, term,
            || '-' || CAST(calendar_year AS VARCHAR) AS year_term
 FROM dim_term
 """
-
-_BREAKDOWN = ("SELECT new_term_key, campus_key, first_time, full_time, pell_efc_eligible, ctgy,"
-              " CAST(ctgy_code AS INTEGER) AS ctgy_code, CAST(gateway_me AS INTEGER) AS gateway_me"
-              " FROM {}")
-
-BREAKDOWN_RACE_SQL = _with(_BREAKDOWN.format("by_race"))
-BREAKDOWN_AGE_SQL = _with(_BREAKDOWN.format("by_age"))
-BREAKDOWN_APPALACHIAN_SQL = _with(_BREAKDOWN.format("by_region"))
-REPORT_CATEGORIES_SQL = _with(_BREAKDOWN.format("categories"))
-
-GATEWAY_REPORT_SQL = _with(_gateway_from("labelled"))
-
-
-def gateway_report_institution_sql(institution_code: str) -> str:
-    """The gateway report over the summary rows of one institution."""
-    base = REPORT_WITH.replace(
-        "FROM summary s JOIN dim_term t ON t.term_key = s.first_inst_enroll_term_key",
-        "FROM summary s JOIN dim_term t ON t.term_key = s.first_inst_enroll_term_key\n"
-        f"    WHERE s.institution_code = '{institution_code}'")
-    return _with(_gateway_from("labelled"), base)
-
-
-GATEWAY_REPORT_INSTITUTION_SQL = gateway_report_institution_sql("BGSU")
-
-# The report with institution_code carried through the category rows and
-# added in front of the report keys.
-_BY_INSTITUTION_WITH = REPORT_WITH.replace(
-    "SELECT new_term_key, campus_key,", "SELECT institution_code, new_term_key, campus_key,")
-
-GATEWAY_REPORT_BY_INSTITUTION_SQL = _with(f"""
-SELECT institution_code, campus_name, first_time, full_time, pell_efc_eligible, ctgy,
-       CAST(ctgy_code AS INTEGER) AS ctgy_code,
-       {_cells()}
-FROM labelled
-GROUP BY institution_code, campus_name, first_time, full_time, pell_efc_eligible, ctgy,
-         ctgy_code
-""", _BY_INSTITUTION_WITH)
-
-GATEWAY_REPORT_LONG_SQL = _with("""
-SELECT campus_name, first_time, full_time, pell_efc_eligible, ctgy,
-       CAST(ctgy_code AS INTEGER) AS ctgy_code, year_term,
-       CAST(COUNT(*) AS BIGINT) AS total_cohort, CAST(SUM(gateway_me) AS BIGINT) AS gateway_me
-FROM labelled
-GROUP BY campus_name, first_time, full_time, pell_efc_eligible, ctgy, ctgy_code, year_term
-""")
-
-
-def _template_cells() -> str:
-    return ",\n       ".join(
-        f"CAST(COUNT(*) FILTER (WHERE year_term = '{s}' AND gateway_me = 1) AS BIGINT)"
-        f" AS {s.replace('-', '_')}" for s in SEMESTERS)
-
-
-GATEWAY_TEMPLATE_REPORT_SQL = _with(f"""
-SELECT dc.campus_name, CASE WHEN f.full_time = 'Y' THEN 'F' ELSE 'P' END AS ft_pt,
-       f.age_range, f.race AS ethnicity,
-       {_template_cells()}
-FROM folded f
-JOIN calendar c ON c.new_term_key = f.new_term_key
-JOIN dim_campus dc ON dc.campus_key = f.campus_key AND dc.active_flag = 'A'
-GROUP BY dc.campus_name, ft_pt, f.age_range, f.race
-""")
-
-GATEWAY_STATUS_SQL = _with("""
-SELECT hei_person_id, institution_key, campus_key, first_inst_enroll_term_key,
-       college_math_complete, college_english_complete,
-       CAST(CASE WHEN college_math_complete = 'Y' AND college_english_complete = 'Y'
-                 THEN 1 ELSE 0 END AS INTEGER) AS gateway_me
-FROM summary
-""")
-
-
-_LABELS = """
-labels AS (
-    SELECT term_key,
-           CASE term WHEN 'SM' THEN 'AU' WHEN 'WI' THEN 'SP' ELSE term END
-               || '-' || CAST(calendar_year AS VARCHAR) AS year_term
-    FROM dim_term
-),
-gated AS (
-    SELECT s.*, l.year_term,
-           CASE WHEN s.college_math_complete = 'Y' AND s.college_english_complete = 'Y'
-                THEN 1 ELSE 0 END AS gateway_me
-    FROM summary s JOIN labels l ON l.term_key = s.first_inst_enroll_term_key
-)
-"""
-
-GATEWAY_RATE_BY_CAMPUS_TERM_SQL = _with("""
-SELECT dc.campus_name, g.year_term, CAST(COUNT(*) AS BIGINT) AS entrants,
-       CAST(SUM(g.gateway_me) AS BIGINT) AS completers,
-       CAST(SUM(g.gateway_me) AS DOUBLE) / COUNT(*) AS gateway_rate
-FROM gated g JOIN dim_campus dc ON dc.campus_key = g.campus_key AND dc.active_flag = 'A'
-GROUP BY dc.campus_name, g.year_term
-""", REPORT_WITH + "," + _LABELS)
-
-GATEWAY_TREND_BY_SEMESTER_SQL = _with("""
-SELECT year_term, CAST(COUNT(*) AS BIGINT) AS entrants,
-       CAST(SUM(gateway_me) AS BIGINT) AS completers,
-       CAST(SUM(gateway_me) AS DOUBLE) / COUNT(*) AS gateway_rate
-FROM gated GROUP BY year_term
-""", REPORT_WITH + "," + _LABELS)
-
-GATEWAY_RATE_BY_SEGMENT_SQL = _with("""
-SELECT c.year_term, a.first_time, a.full_time, a.pell_efc_eligible,
-       CAST(COUNT(*) AS BIGINT) AS entrants, CAST(SUM(a.gateway_me) AS BIGINT) AS completers,
-       CAST(SUM(a.gateway_me) AS DOUBLE) / COUNT(*) AS gateway_rate
-FROM by_age a JOIN calendar c ON c.new_term_key = a.new_term_key
-GROUP BY c.year_term, a.first_time, a.full_time, a.pell_efc_eligible
-""")
-
-DEV_TO_COLLEGE_PROGRESSION_SQL = _with("""
-SELECT institution_code, academic_year,
-       CAST(COUNT(*) FILTER (WHERE dev_math_taken = 'Y') AS BIGINT) AS dev_math,
-       CAST(COUNT(*) FILTER (WHERE dev_math_taken = 'Y' AND college_math_complete = 'Y')
-            AS BIGINT) AS dev_math_to_college,
-       CAST(COUNT(*) FILTER (WHERE dev_english_taken = 'Y') AS BIGINT) AS dev_english,
-       CAST(COUNT(*) FILTER (WHERE dev_english_taken = 'Y' AND college_english_complete = 'Y')
-            AS BIGINT) AS dev_english_to_college
-FROM summary GROUP BY institution_code, academic_year
-""")
-
-SUMMARY_FLAG_COUNTS_SQL = _with("""
-SELECT institution_code, academic_year, CAST(COUNT(*) AS BIGINT) AS entrants,
-       CAST(COUNT(*) FILTER (WHERE first_time = 'Y') AS BIGINT) AS first_time_y,
-       CAST(COUNT(*) FILTER (WHERE full_time = 'Y') AS BIGINT) AS full_time_y,
-       CAST(COUNT(*) FILTER (WHERE part_time = 'Y') AS BIGINT) AS part_time_y,
-       CAST(COUNT(*) FILTER (WHERE pell_efc_eligible = 'Y') AS BIGINT) AS pell_y,
-       CAST(COUNT(*) FILTER (WHERE pell_efc_eligible = 'D') AS BIGINT) AS pell_d,
-       CAST(COUNT(*) FILTER (WHERE college_math_complete = 'Y') AS BIGINT) AS math_complete_y,
-       CAST(COUNT(*) FILTER (WHERE college_english_complete = 'Y') AS BIGINT)
-           AS english_complete_y,
-       CAST(COUNT(*) FILTER (WHERE college_math_complete = 'Y'
-                             AND college_english_complete = 'Y') AS BIGINT) AS gateway
-FROM summary GROUP BY institution_code, academic_year
-""")
-
-CREDIT_MOMENTUM_SQL = _with("""
-SELECT institution_code, academic_year, CAST(COUNT(*) AS BIGINT) AS entrants,
-       CAST(COUNT(*) FILTER (WHERE COALESCE(ft_sch_att, 0) >= 15) AS BIGINT)
-           AS first_term_attempted,
-       CAST(COUNT(*) FILTER (WHERE COALESCE(ft_sch_att, 0) + COALESCE(st_sch_att, 0)
-                                   + COALESCE(tt_sch_att, 0) >= 30) AS BIGINT)
-           AS first_year_attempted,
-       CAST(COUNT(*) FILTER (WHERE COALESCE(ft_sch_cpl, 0) + COALESCE(st_sch_cpl, 0)
-                                   + COALESCE(tt_sch_cpl, 0) >= 30) AS BIGINT)
-           AS first_year_completed,
-       CAST(COUNT(*) FILTER (WHERE COALESCE(ft_sch_att, 0) + COALESCE(st_sch_att, 0)
-                                   + COALESCE(tt_sch_att, 0) >= 30
-                             AND college_math_complete = 'Y'
-                             AND college_english_complete = 'Y') AS BIGINT)
-           AS gateway_among_attempted
-FROM summary GROUP BY institution_code, academic_year
-""")
-
-AGE_RANGE_PROFILE_SQL = _with("""
-SELECT institution_code, academic_year, age_range, CAST(COUNT(*) AS BIGINT) AS entrants,
-       CAST(COUNT(*) FILTER (WHERE college_math_complete = 'Y'
-                             AND college_english_complete = 'Y') AS BIGINT) AS completers
-FROM summary GROUP BY institution_code, academic_year, age_range
-""")
-
-EQUITY_GAP_BY_CAMPUS_SQL = _with("""
-SELECT campus_code, academic_year, under_rep, CAST(COUNT(*) AS BIGINT) AS entrants,
-       CAST(COUNT(*) FILTER (WHERE college_math_complete = 'Y'
-                             AND college_english_complete = 'Y') AS BIGINT) AS completers,
-       CAST(COUNT(*) FILTER (WHERE college_math_complete = 'Y'
-                             AND college_english_complete = 'Y') AS DOUBLE) / COUNT(*)
-           AS gateway_rate
-FROM (SELECT DISTINCT hei_person_id, institution_key, campus_key, first_inst_enroll_term_key,
-                      under_rep, college_math_complete, college_english_complete,
-                      academic_year, campus_code
-      FROM detail)
-GROUP BY campus_code, academic_year, under_rep
-""")

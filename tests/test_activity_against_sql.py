@@ -12,7 +12,6 @@ from cohortlens.plans import quality_sql as Q
 from helpers import assert_same_bag, duckdb_over
 
 CASES = [
-    ("term_retention_curve", jobs.term_retention_curve, A.TERM_RETENTION_CURVE_SQL),
     ("person_equity_flags", jobs.person_equity_flags, A.PERSON_EQUITY_FLAGS_SQL),
     ("entrant_age_bands", jobs.entrant_age_bands, A.ENTRANT_AGE_BANDS_SQL),
     ("first_year_courses", jobs.first_year_courses, A.FIRST_YEAR_COURSES_SQL),

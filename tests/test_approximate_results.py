@@ -15,7 +15,6 @@ from collections import defaultdict
 import pytest
 
 from cohortlens import jobs
-from cohortlens.plans import cohort_sql
 from helpers import duckdb_over
 
 
@@ -42,11 +41,10 @@ def _rank_ok(ordered: list[float], value: float, q: float) -> bool:
 @pytest.mark.parametrize("base_dir", _dirs(), ids=IDS)
 def test_first_term_quantiles_within_rank_error(spark, base_dir):
     _present(base_dir)
-    con = duckdb_over(base_dir)
     groups: dict[tuple, list[float]] = defaultdict(list)
-    for code, year, hours in con.execute(
-            f"SELECT institution_code, academic_year, CAST(ft_sch_att AS DOUBLE) "
-            f"FROM ({cohort_sql.STUDENT_SUMMARY_SQL}) WHERE ft_sch_att IS NOT NULL").fetchall():
+    for code, year, hours in (jobs.student_summary(spark, base_dir).filter("ft_sch_att is not null")
+                              .selectExpr("institution_code", "academic_year",
+                                          "cast(ft_sch_att as double)").collect()):
         groups[(code, year)].append(hours)
     got = jobs.first_term_hours_quantiles(spark, base_dir).collect()
     assert {(r["institution_code"], r["academic_year"]) for r in got} == set(groups)

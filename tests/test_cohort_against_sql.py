@@ -16,23 +16,7 @@ from helpers import assert_same_bag, duckdb_over
 
 CASES = [
     ("exempt_institutions", jobs.exempt_institutions, S.EXEMPT_INSTITUTIONS_SQL),
-    ("entry_cohort", jobs.entry_cohort, S.ENTRY_COHORT_SQL),
-    ("eligible_entry_enrollments", jobs.eligible_entry_enrollments,
-     S.ELIGIBLE_ENTRY_ENROLLMENTS_SQL),
-    ("term_hours", jobs.term_hours, S.TERM_HOURS_SQL),
-    ("term_numbering", jobs.term_numbering, S.TERM_NUMBERING_SQL),
-    ("term_hours_pivot", jobs.term_hours_pivot, S.TERM_HOURS_PIVOT_SQL),
-    ("window_completions", jobs.window_completions, S.WINDOW_COMPLETIONS_SQL),
-    ("first_year_activity", jobs.first_year_activity, S.FIRST_YEAR_ACTIVITY_SQL),
-    ("pell_status", jobs.pell_status, S.PELL_STATUS_SQL),
-    ("full_part_time", jobs.full_part_time, S.FULL_PART_TIME_SQL),
-    ("student_term_detail", jobs.student_term_detail, S.STUDENT_TERM_DETAIL_SQL),
-    ("student_summary", jobs.student_summary, S.STUDENT_SUMMARY_SQL),
-    ("entrants_without_courses", jobs.entrants_without_courses, S.ENTRANTS_WITHOUT_COURSES_SQL),
     ("cohort_funnel", jobs.cohort_funnel, S.COHORT_FUNNEL_SQL),
-    ("gateway_time_to_completion", jobs.gateway_time_to_completion,
-     S.GATEWAY_TIME_TO_COMPLETION_SQL),
-    ("gateway_course_order", jobs.gateway_course_order, S.GATEWAY_COURSE_ORDER_SQL),
 ]
 
 

@@ -268,10 +268,10 @@ def test_repeated_first_enrollment_rows_count_twice(spark, warehouse):
     later = spark.createDataFrame([_enrollment(6, 2104, 1, 11)], SCHEMAS["fact_enrollments"])
     w = warehouse.replace(mv_first_enroll=warehouse.mv_first_enroll.unionByName(extra),
                           fact_enrollments=warehouse.fact_enrollments.unionByName(later))
-    after = {r["person_key"]: (r["course_rows"], r["hours"])
-             for r in activity.courses_after_entry(w).collect()}
-    # five course rows from 2102 on (19 hours), once per copy of the entry row
-    assert after[1] == (10, _h(38))
+    after = [(r["course_rows"], r["hours"]) for r in activity.courses_after_entry(w).collect()
+             if r["person_key"] == 1]
+    # five course rows from 2102 on (19 hours), in a row for each copy of the entry row
+    assert after == [(5, _h(19))] * 2
     kept = {(r["institution_key"], r["first_inst_enroll_term_key"]):
             (r["entrants"], r["persisted"]) for r in activity.first_year_persistence(w).collect()}
     # P1 twice, P4, P5, P6 and P7 entered in 2102; only P6 came back
