@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 #: Words that are compared at once; a longer text is compared alone.
-BATCH_WORDS = 400_000
+BATCH_WORDS = 800_000
 ROWS = "hash long, doc long, place long, settled boolean"
 
 
@@ -78,9 +78,14 @@ def _settle(hashes: np.ndarray, docs: np.ndarray, places: np.ndarray,
     sizes = np.diff(np.append(new, len(hashes)))
     least = np.repeat(np.minimum.reduceat(docs, new), sizes)
     settled = docs > least
-    keys = np.where(settled, _mixed(places.astype(np.uint64), docs.astype(np.uint64)), hashes)
+    own = docs.astype(np.uint64)
+    keys = np.where(settled, _mixed(own, own), hashes)
     if not earlier_only:
         settled |= np.repeat(np.maximum.reduceat(docs, new), sizes) > least
+    # back in the order of the texts: neighbouring rows are alike there and compress well
+    back = np.empty_like(order)
+    back[order] = np.arange(len(order))
+    keys, docs, places, settled = keys[back], docs[back], places[back], settled[back]
     return pa.RecordBatch.from_arrays(
         [pa.array(keys.view(np.int64)), pa.array(docs), pa.array(places), pa.array(settled)],
         ["hash", "doc", "place", "settled"])
