@@ -137,18 +137,20 @@ def visits_for(forest: Forest, sample: np.ndarray, k: int, recall: float,
 
 
 def best(queries: np.ndarray, query_ids: np.ndarray, vectors: np.ndarray, ids: np.ndarray,
-         k: int) -> Iterator[list[dict]]:
-    """For each query the ``k`` largest inner products, negated, ties to the smaller id."""
+         k: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each query the ``k`` largest inner products, negated, and their ids; ties to the smaller id."""
     for first in range(0, len(queries), 512):
         products = queries[first:first + 512] @ vectors.T
-        cut = np.partition(products, -k - 1, axis=1)[:, -k - 1] if products.shape[1] > k + 1 \
-            else np.full(len(products), -np.inf)
+        cut = np.full(len(products), -np.inf)
+        if products.shape[1] > k + 1:
+            cut = np.partition(products, -k - 1, axis=1)[:, -k - 1]
+            cut -= 1e-9 * (1 + np.abs(cut))
         for query, own, row, least in zip(queries[first:], query_ids[first:], products, cut, strict=False):
-            # exactly rounded sums, so that equal vectors tie wherever they stand
-            near = np.flatnonzero(row >= least - 1e-9 * (1 + abs(least))) if np.isfinite(least) \
-                else np.arange(len(row))
-            scored = [(-math.fsum(query * vectors[i]), int(ids[i])) for i in near if ids[i] != own]
-            yield [{"negated": n, "vec_id": i} for n, i in heapq.nsmallest(k, scored)]
+            near = np.flatnonzero((row >= least) & (ids != own))
+            # summed in one order for every vector, so that equal vectors tie wherever they stand
+            negated = -(vectors[near] * query).sum(axis=1)
+            order = np.lexsort((ids[near], negated))[:k]
+            yield negated[order], ids[near][order]
 
 
 def _matrix(column: pa.ChunkedArray) -> np.ndarray:
@@ -211,9 +213,12 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, recall: float =
         if asked.num_rows and there.num_rows:
             found = list(best(_matrix(asked.column("v")), asked.column("id").to_numpy(),
                               _matrix(there.column("v")), there.column("id").to_numpy(), k))
-        kind = pa.list_(pa.struct([("negated", pa.float64()), ("vec_id", pa.int64())]))
-        return pa.table([asked.column("id").cast(pa.int64()).slice(0, len(found)),
-                         pa.array(found, kind)], ["query_id", "near"])
+        ends = np.cumsum([0, *(len(n) for n, _ in found)]).astype(np.int32)
+        negated, ids = (np.concatenate(x) for x in zip(*found, strict=True)) if found else ([], [])
+        near = pa.ListArray.from_arrays(pa.array(ends), pa.StructArray.from_arrays(
+            [pa.array(negated, pa.float64()), pa.array(ids, pa.int64())], ["negated", "vec_id"]))
+        return pa.table([asked.column("id").cast(pa.int64()).slice(0, len(found)), near],
+                        ["query_id", "near"])
 
     first = F.row_number().over(Window.partitionBy("v").orderBy("id"))
     distinct = vectors.withColumn("copy", first).filter(F.col("copy") <= k + 1).select("id", "v")
@@ -230,7 +235,8 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, recall: float =
         "leaf", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"), "id", "v")
     found = (asked.groupBy("leaf", "part").cogroup(there.groupBy("leaf", "part"))
              .applyInArrow(compare, "query_id long, near array<struct<negated double, vec_id long>>"))
-    merged = F.array_sort(F.array_distinct(F.flatten(F.collect_list("near"))))
+    # a vector is found once per tree at most
+    merged = F.array_distinct(F.slice(F.array_sort(F.flatten(F.collect_list("near"))), 1, k * trees))
     return (found.groupBy("query_id").agg(F.slice(merged, 1, k).alias("near"))
             .select("query_id", F.posexplode("near").alias("place", "one"))
             .select("query_id", (F.col("place") + 1).alias("rank"), "one.vec_id",

@@ -24,12 +24,12 @@ def test_recall_order_and_odd_vectors(spark):
     assert set(found) == {i for i in plain if i % 20 == 0}
     hits = 0
     for q, got in found.items():
-        true = sorted((-math.fsum(a * b for a, b in zip(plain[q], v, strict=True)), i)
+        true = sorted((round(-math.fsum(a * b for a, b in zip(plain[q], v, strict=True)), 9), i)
                       for i, v in plain.items() if i != q)
         got.sort()
         assert [r for r, _, _ in got] == list(range(1, 11))
         assert [(-s, i) for _, i, s in got] == sorted((-s, i) for _, i, s in got)
-        assert all((-s, i) in true for _, i, s in got)
+        assert all((round(-s, 9), i) in true for _, i, s in got)
         hits += len({i for _, i in true[:10]} & {i for _, i, _ in got})
     assert hits >= 0.9 * 10 * len(found)
     few = usable_vectors(frame.filter("vec_id in (0, 20, 3001)"))
