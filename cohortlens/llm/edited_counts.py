@@ -24,6 +24,8 @@ Edit = tuple[int, int, str]  # characters from start to end become the string
 PRIVATE = re.compile(
     r"[\w.+-]+@[\w-]+(?:\.[\w-]+)+|(?<![\w.])\d{1,3}(?:\.\d{1,3}){3}(?![\w.])"
     r"|(?<=password=)\S+|(?<!\w)\+?\d[\d -]{7,}\d(?!\w)")
+#: Every match of ``PRIVATE`` holds one of these or follows it; most texts have none.
+HINT = re.compile(r"[@=\d]")
 
 
 class CountTree:
@@ -122,6 +124,8 @@ class CountTree:
 
 def redactions(text: str) -> Iterable[Edit]:
     """Edits that replace private data, last first so that earlier places stay valid."""
+    if not HINT.search(text):
+        return []
     return [(m.start(), m.end(), "[private]") for m in PRIVATE.finditer(text)][::-1]
 
 
