@@ -76,8 +76,8 @@ class CountTree:
         """Apply one edit. Ends beyond the text are taken as its end."""
         end = min(max(end, start), self._chars[1])
         start = min(max(start, 0), end)
-        # a pre-token can look one character past its end, so one that ends at the edit may change
-        first, begins = self._first_reaching(start)
+        # "'ll" splits off only as a whole, so a pre-token that ends just before the edit may change
+        first, begins = self._first_reaching(start - 1)
         last, ends = first, begins
         changed = ""
         while last < self._leaves and ends < end:
@@ -98,12 +98,12 @@ class CountTree:
             done = last + step >= self._leaves
             found, at = [], 0
             for match in PRE_TOKEN.finditer(changed + ahead):
-                if match.end() >= len(changed) + len(ahead) and not done:
+                if match.end() + 1 >= len(changed) + len(ahead) and not done:
                     break  # its end is not certain yet
                 found.append(match.group())
                 at = match.end()
                 if at >= len(changed) and at - len(changed) in boundaries and (
-                        at + 1 < len(changed) + len(ahead)):
+                        at + 2 < len(changed) + len(ahead)):
                     break
             else:
                 if done:
