@@ -6,7 +6,9 @@ folder):
 * ``versions/version=<n>/academic_year=<y>/...``: the full summary as of run
   ``n``, partitioned by academic year;
 * ``marks/version=<n>/``: one row per committed run: the load mark reached
-  (largest ``loaded_at`` taken in) and the number of rows written.
+  (largest ``loaded_at`` taken in) and the number of rows written;
+* ``fingerprints/version=<n>/`` and ``changed_ids/version=<n>/``: hashes of the
+  inputs without a load time, and the entrants that the run recomputed.
 
 A run writes its version first and its mark last, so a version without a
 mark is ignored; a rerun after a stop rewrites the same version number and
@@ -16,7 +18,7 @@ then commits it. Old versions are kept: they are the history that
 Refresh replaces whole entrants. The summary is distinct over its columns,
 so two person keys sharing one ``hei_person_id`` can merge into one row;
 therefore rows are replaced by ``hei_person_id``: every id carried by a
-person with new rows is recomputed from all persons carrying that id.
+person with changed inputs is recomputed from all persons carrying that id.
 """
 
 from __future__ import annotations
@@ -29,6 +31,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cohortlens.config import DEFAULT_RULES, CohortRules
+from cohortlens.incremental import changes
 from cohortlens.plans import cohort
 from cohortlens.sources.store import SUMMARY_SCHEMA, write_summary
 from cohortlens.sources.tables import Warehouse
@@ -95,6 +98,20 @@ class SummaryStore:
             return self.spark.createDataFrame([], VERSIONED_SCHEMA)
         return rows.join(committed, "version", "left_semi").select(*SUMMARY_COLUMNS, "version")
 
+    def keep(self, rows: DataFrame, kind: str, version: int) -> DataFrame:
+        """Write what a run found out under ``<kind>/version=<n>``; returns the written rows."""
+        path = f"{self.root}/{kind}/version={version}"
+        rows.write.mode("overwrite").parquet(path)
+        return self.spark.read.schema(rows.schema).parquet(path)
+
+    def fingerprints(self, version: int) -> DataFrame | None:
+        """Input fingerprints of a run, or None when it kept none."""
+        path = f"{self.root}/fingerprints/version={version}"
+        try:
+            return self.spark.read.schema(changes.FINGERPRINT_SCHEMA).parquet(path)
+        except AnalysisException:
+            return None
+
     def commit(self, version: int, summary: DataFrame, load_mark) -> DataFrame:
         """Write ``summary`` as ``version``, then record its mark; returns the stored rows."""
         path = f"{self.versions_path}/version={version}"
@@ -113,18 +130,6 @@ def load_mark(w: Warehouse) -> object:
     return marks.agg(F.max("loaded_at")).first()[0]
 
 
-def _rows_after(w: Warehouse, mark) -> DataFrame:
-    after = F.col("loaded_at") > F.lit(mark).cast("timestamp")
-    return (w.fact_course_enrollments.where(after).select("person_key")
-            .unionByName(w.fact_enrollments.where(after).select("person_key")))
-
-
-def entrant_ids(w: Warehouse, persons: DataFrame) -> DataFrame:
-    """Distinct ``hei_person_id`` of the given persons (any version)."""
-    return (w.dim_person.join(persons.select("person_key").distinct(), "person_key", "left_semi")
-            .select("hei_person_id").distinct())
-
-
 def summary_for_ids(w: Warehouse, ids: DataFrame,
                     rules: CohortRules = DEFAULT_RULES) -> DataFrame:
     """Summary rows of the given entrant ids, computed from the persons carrying them."""
@@ -147,20 +152,23 @@ def refresh(w: Warehouse, store: SummaryStore, rules: CohortRules = DEFAULT_RULE
     """Bring the stored summary up to date with ``w``; returns the stored rows.
 
     The first run builds the whole summary. Later runs recompute only the
-    entrants with fact rows loaded after the last mark; a run that finds no
-    newer rows commits nothing.
+    entrants whose inputs changed (see ``changes``); a run that finds none
+    commits nothing. A version committed without fingerprints is followed by
+    a whole build. Use one store per set of rules.
     """
     last = store.latest()
     mark = load_mark(w)
-    if last is None:
-        return store.commit(1, cohort.student_summary(w, rules), mark)
-    if mark is None or (last.load_mark is not None and mark <= last.load_mark):
+    version = last.version + 1 if last else 1
+    before = store.fingerprints(last.version) if last else None
+    after = store.keep(changes.fingerprints(w), "fingerprints", version)
+    if before is None or last.load_mark is None:
+        return store.commit(version, cohort.student_summary(w, rules), mark)
+    persons = changes.changed_persons(w, before, after, last.load_mark)
+    ids = store.keep(changes.entrant_ids(before, after, persons), "changed_ids", version)
+    if ids.isEmpty() and mark == last.load_mark:
         return store.read_version(last.version)
-    if last.load_mark is None:
-        return store.commit(last.version + 1, cohort.student_summary(w, rules), mark)
-    ids = entrant_ids(w, _rows_after(w, last.load_mark))
     merged = merge_entrants(store.read_version(last.version), summary_for_ids(w, ids, rules), ids)
-    return store.commit(last.version + 1, merged, mark)
+    return store.commit(version, merged, mark)
 
 
 ENTRANT_KEY = ["hei_person_id", "campus_key", "first_inst_enroll_term_key"]

@@ -5,8 +5,13 @@ from __future__ import annotations
 import datetime as dt
 from decimal import Decimal
 
-from cohortlens.incremental.summary_store import SummaryStore, change_log, version_diff
+from helpers import spark_bag
+from pyspark.sql import functions as F
+
+from cohortlens.incremental.summary_store import SummaryStore, change_log, refresh, version_diff
+from cohortlens.plans import cohort
 from cohortlens.sources.store import SUMMARY_SCHEMA
+from cohortlens.sources.tables import Warehouse
 
 COLUMNS = [f.name for f in SUMMARY_SCHEMA.fields]
 
@@ -69,3 +74,24 @@ def test_change_log_spans_follow_the_diffs(spark, tmp_path):
                    for r in change_log(store).collect())
     # B disappears in run 2 and comes back in run 3 as a new span
     assert spans == [("A", 1, None), ("B", 1, 2), ("B", 3, None)]
+
+
+def test_refresh_sees_corrections_without_new_fact_rows(spark, tmp_path, small_dir):
+    now = Warehouse.load(spark, small_dir)
+    store = SummaryStore(spark, str(tmp_path / "summary"))
+    third = F.col("person_key") % 3 == 0
+    earlier = now.replace(
+        dim_person=now.dim_person.withColumn("race", F.when(third, "WH").otherwise(F.col("race"))),
+        mv_first_enroll=now.mv_first_enroll.where("person_key % 5 <> 0"))
+    closed = now.replace(dim_campus=now.dim_campus.withColumn(
+        "active_flag", F.when(F.col("campus_key") % 2 == 0, "N").otherwise(F.col("active_flag"))))
+    renamed = closed.replace(dim_ipeds_cip=now.dim_ipeds_cip.withColumn(
+        "subsidy_subject_field_desc", F.lit("English")))
+    results = []
+    for state in (earlier, now, closed, renamed):
+        results.append(spark_bag(refresh(state, store)))
+        assert results[-1] == spark_bag(cohort.student_summary(state))
+    assert results[0] != results[1] != results[2] != results[3]
+    assert store.latest().version == 4
+    refresh(renamed, store)
+    assert store.latest().version == 4
