@@ -15,8 +15,8 @@ from dataclasses import dataclass
 class CohortRules:
     # Institutions whose entrants skip the academic-intention test.
     exempt_institution_codes: tuple[str, ...] = ("BGSU", "CINC", "KENT", "MIAM")
-    # Intention codes that admit an entrant at any other institution.
-    eligible_intentions: tuple[str, ...] = ("04", "05", "06", "07", "08")
+    # Intention codes that admit an entrant at any other institution; None admits all.
+    eligible_intentions: tuple[str, ...] | None = ("04", "05", "06", "07", "08")
     # Earliest entry term key taken into a cohort.
     min_entry_term_key: int = 2101
     # Follow-up window: course terms in [entry, entry + window_width).

@@ -9,10 +9,15 @@ maintain stored tables write them under the session's workspace (see
 
 from __future__ import annotations
 
+from dataclasses import replace
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from cohortlens import catalog
 from cohortlens.config import DEFAULT_RULES, CohortRules
-from cohortlens.plans import activity, cohort, quality, reports
+from cohortlens.plans import activity, cohort, person_history, quality, reports
 from cohortlens.sources import store
 from cohortlens.sources.schemas import TABLE_NAMES
 from cohortlens.sources.tables import Warehouse, table_path
@@ -227,6 +232,37 @@ def credit_momentum(spark: SparkSession, base_dir: str) -> DataFrame:
     return reports.credit_momentum(stored_student_summary(spark, base_dir))
 
 
+def adjusted_gateway_rates(spark: SparkSession, base_dir: str) -> DataFrame:
+    return reports.adjusted_gateway_rates(stored_student_summary(spark, base_dir))
+
+
+def gateway_public_release(spark: SparkSession, base_dir: str) -> DataFrame:
+    summary, w = _report_inputs(spark, base_dir)
+    return reports.gateway_public_release(summary, w.dim_term, w.dim_campus)
+
+
+RULE_SCENARIOS = {
+    "reference": DEFAULT_RULES,
+    "two_year_window": replace(DEFAULT_RULES, window_width=20),
+    "any_intention": replace(DEFAULT_RULES, eligible_intentions=None),
+}
+
+
+def cohort_rule_scenarios(spark: SparkSession, base_dir: str,
+                          scenarios: dict[str, CohortRules] = RULE_SCENARIOS) -> DataFrame:
+    """Cohort size and gateway completion under each set of rules, each with its own summary."""
+    counts = [reports.gateway_counts(stored_student_summary(spark, base_dir, rules))
+              .select(F.lit(name).alias("scenario"), "*") for name, rules in scenarios.items()]
+    return reduce(DataFrame.unionByName, counts)
+
+
+def catalog_report_run(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Register the input files as tables, then publish the summary and the report by name."""
+    tag = store.dataset_tag(base_dir)
+    catalog.register_inputs(spark, base_dir, f"records_{tag}")
+    return catalog.publish_reports(spark, f"records_{tag}", f"reports_{tag}")
+
+
 def age_range_profile(spark: SparkSession, base_dir: str) -> DataFrame:
     return reports.age_range_profile(stored_student_summary(spark, base_dir))
 
@@ -291,6 +327,10 @@ def first_year_persistence(spark: SparkSession, base_dir: str) -> DataFrame:
     return activity.first_year_persistence(_warehouse(spark, base_dir))
 
 
+def student_transcripts(spark: SparkSession, base_dir: str) -> DataFrame:
+    return activity.student_transcripts(_warehouse(spark, base_dir))
+
+
 def subject_term_load(spark: SparkSession, base_dir: str) -> DataFrame:
     return activity.subject_term_load(_warehouse(spark, base_dir))
 
@@ -349,6 +389,15 @@ def person_version_anomalies(spark: SparkSession, base_dir: str) -> DataFrame:
     return quality.person_version_anomalies(_warehouse(spark, base_dir))
 
 
+def person_history_repair(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Store the repaired person history, and beside it the versions set aside."""
+    persons = _warehouse(spark, base_dir).dim_person
+    path = store.output_path(spark, "person_history", base_dir)
+    store.write_table(person_history.repaired_history(persons), f"{path}/repaired")
+    store.write_table(person_history.versions_set_aside(persons), f"{path}/set_aside")
+    return store.read_table_back(spark, f"{path}/repaired", persons.schema)
+
+
 def subject_version_anomalies(spark: SparkSession, base_dir: str) -> DataFrame:
     return quality.subject_version_anomalies(_warehouse(spark, base_dir))
 

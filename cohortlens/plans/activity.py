@@ -265,3 +265,35 @@ def term_retention_curve(w: Warehouse, horizon: int = 6) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("entrants"),
                  *[F.count_if(F.col(f"after_{k}")).alias(f"retained_{k}")
                    for k in range(1, horizon + 1)]))
+
+
+GRADE_POINTS = {"A": 4, "B": 3, "C": 2, "D": 1, "F": 0}
+
+
+def student_transcripts(w: Warehouse) -> DataFrame:
+    """Hours and grade average per person and term, with running totals.
+
+    Exact repeats count once. Averages weigh grade points by credit hours and
+    leave out other grades; they are NULL while no weight has been gathered.
+    """
+    hours = F.col("credit_hours")
+    points = F.coalesce(*[F.when(F.col("grade_code") == grade, F.lit(value))
+                          for grade, value in GRADE_POINTS.items()])
+    earned = F.when(F.col("course_completion_flag") == "Y", hours)
+    sums = {"hours_attempted": hours, "hours_earned": earned,
+            "points": points * hours, "weight": F.when(points.isNotNull(), hours)}
+    terms = (w.fact_course_enrollments.distinct().groupBy("person_key", "term_key")
+             .agg(*[F.coalesce(F.sum(value), F.lit(0)).cast(HOURS_SUM_TYPE).alias(name)
+                    for name, value in sums.items()]))
+    so_far = (Window.partitionBy("person_key").orderBy("term_key")
+              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+
+    def average(of):
+        weight = of("weight").cast("double")
+        return F.when(weight != 0, of("points").cast("double") / weight)
+
+    return terms.select(
+        "person_key", "term_key", "hours_attempted", "hours_earned",
+        average(F.col).alias("term_gpa"),
+        F.sum("hours_earned").over(so_far).cast(HOURS_SUM_TYPE).alias("cum_hours_earned"),
+        average(lambda name: F.sum(name).over(so_far)).alias("cum_gpa"))

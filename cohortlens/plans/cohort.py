@@ -101,6 +101,13 @@ def entry_enrollment_condition(rules: CohortRules = DEFAULT_RULES):
             & (F.col("term_key") >= rules.min_entry_term_key))
 
 
+def eligible_intention(rules: CohortRules = DEFAULT_RULES):
+    """Whether the academic intention admits an entrant; a NULL one only without a list."""
+    if rules.eligible_intentions is None:
+        return F.lit(True)
+    return F.col("academic_intention_code").isin(*rules.eligible_intentions)
+
+
 def entry_term_enrollments(w: Warehouse, rules: CohortRules = DEFAULT_RULES) -> DataFrame:
     """Enrollment rows that can open a cohort entry, keyed by person and entry term."""
     return (w.fact_enrollments
@@ -138,7 +145,7 @@ def entry_rows(w: Warehouse, rules: CohortRules = DEFAULT_RULES,
     entries = flag_membership(entries, exempt_institutions(w.dim_institution, rules),
                               "institution_key", "exempt_institution")
     return (entries
-            .where(F.col("academic_intention_code").isin(*rules.eligible_intentions)
+            .where(eligible_intention(rules)
                    | F.col("exempt_institution"))
             .drop("exempt_institution", "begin_term_key", "end_term_key"))
 
@@ -517,7 +524,7 @@ def cohort_funnel(w: Warehouse, rules: CohortRules = DEFAULT_RULES) -> DataFrame
     chain = (chain.join(versions, valid, "left")
              .groupBy(*key, *carried)
              .agg(F.max(F.col("version_person").isNotNull()).alias("on_record"),
-                  F.max(F.col("academic_intention_code").isin(*rules.eligible_intentions))
+                  F.max(eligible_intention(rules))
                   .alias("intention_ok")))
     carried += ["on_record", "intention_ok"]
 

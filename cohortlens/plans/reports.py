@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortlens.config import DEFAULT_RULES, CohortRules
@@ -362,3 +362,65 @@ def equity_gap_by_campus(detail: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("entrants"),
                  F.count_if(_gateway_me() == 1).alias("completers"))
             .withColumn("gateway_rate", _rate("completers", "entrants")))
+
+
+def gateway_counts(summary: DataFrame) -> DataFrame:
+    """Entrants, gateway completers and their rate per institution and entry year."""
+    return (summary.groupBy("institution_code", "academic_year")
+            .agg(F.count(F.lit(1)).alias("entrants"),
+                 F.count_if(_gateway_me() == 1).alias("completers"))
+            .withColumn("gateway_rate", _rate("completers", "entrants")))
+
+
+def adjusted_gateway_rates(summary: DataFrame) -> DataFrame:
+    """Gateway completers per institution and year beside the number expected.
+
+    An entrant is expected to complete as often as similar entrants of all
+    institutions: same entry year, first-time, full-time, age range and
+    reported Pell status. Rows are counted per institution and such group
+    before the groups are compared, so the window sees only those counts.
+    """
+    similar = ["academic_year", "first_time", "full_time", "age_range", "pell"]
+    counts = (summary.withColumn("pell", R.pell_reported(F.col("pell_efc_eligible")))
+              .groupBy("institution_code", *similar)
+              .agg(F.count(F.lit(1)).alias("n"), F.count_if(_gateway_me() == 1).alias("done")))
+    everywhere = Window.partitionBy(*similar)
+    share = F.sum("done").over(everywhere) / F.sum("n").over(everywhere)
+    return (counts.withColumn("expected", F.col("n") * share)
+            .groupBy("institution_code", "academic_year")
+            .agg(F.sum("n").alias("entrants"), F.sum("done").alias("completers"),
+                 F.sum("expected").alias("expected_completers"))
+            .withColumn("completion_ratio", F.when(
+                F.col("expected_completers") != 0,
+                F.col("completers") / F.col("expected_completers"))))
+
+
+def gateway_public_release(summary: DataFrame, dim_term: DataFrame, dim_campus: DataFrame,
+                           rules: CohortRules = DEFAULT_RULES, smallest: int = 10) -> DataFrame:
+    """Gateway results per campus, semester and category, with small groups masked.
+
+    Where a breakdown has a group of fewer than ``smallest`` entrants, groups
+    are masked from the smallest up until no small one shows, at least two are
+    masked and together they hold ``smallest`` entrants, so that none can be
+    worked out from the breakdown's total.
+    """
+    rows = stack_categories(
+        report_rows(summary, dim_term), ["new_term_key", "campus_key", "gateway_me"],
+        [(F.col("race"), 1), (R.age_group(F.col("age")), 2),
+         (F.when(F.col("appalachian") == "Y", "Appalachian").otherwise("Other"), 3)])
+    breakdown = ["campus_name", "year_term", "ctgy_code"]
+    groups = (rows.join(lookup(report_calendar(dim_term, rules)), "new_term_key")
+              .join(_active_campus_names(dim_campus).distinct(), "campus_key")
+              .groupBy(*breakdown, "ctgy")
+              .agg(F.count(F.lit(1)).alias("total_cohort"),
+                   F.sum("gateway_me").cast("bigint").alias("gateway_me")))
+    whole = Window.partitionBy(*breakdown)
+    upwards = whole.orderBy("total_cohort", F.col("ctgy").asc_nulls_last())
+    smaller = upwards.rowsBetween(Window.unboundedPreceding, -1)
+    masked = ((F.min("total_cohort").over(whole) < smallest)
+              & ((F.col("total_cohort") < smallest) | (F.row_number().over(upwards) <= 2)
+                 | (F.sum("total_cohort").over(smaller) < smallest)))
+    return groups.withColumn("masked", masked).select(
+        *breakdown, "ctgy",
+        *[F.when(~F.col("masked"), F.col(c)).alias(c) for c in ("total_cohort", "gateway_me")],
+        "masked")

@@ -83,6 +83,11 @@ class Warehouse:
     def load(cls, spark: SparkSession, base_dir: str) -> "Warehouse":
         return cls(spark=spark, base_dir=base_dir)
 
+    @classmethod
+    def from_schema(cls, spark: SparkSession, schema: str) -> "Warehouse":
+        """The inputs as tables of the catalog schema ``schema``."""
+        return cls({name: conform(spark.table(f"{schema}.{name}"), name) for name in SCHEMAS})
+
     def table(self, name: str) -> DataFrame:
         if name not in SCHEMAS:
             raise KeyError(name)
