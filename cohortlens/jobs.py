@@ -143,24 +143,28 @@ def term_fold_labels(spark: SparkSession, base_dir: str) -> DataFrame:
     return reports.term_fold_labels(_warehouse(spark, base_dir).dim_term)
 
 
-def breakdown_race(spark: SparkSession, base_dir: str) -> DataFrame:
+def breakdown_race(spark: SparkSession, base_dir: str,
+                   institution_code: str | None = None) -> DataFrame:
     summary, w = _report_inputs(spark, base_dir)
-    return reports.breakdown_race(summary, w.dim_term)
+    return reports.breakdown_race(summary, w.dim_term, institution_code)
 
 
-def breakdown_age(spark: SparkSession, base_dir: str) -> DataFrame:
+def breakdown_age(spark: SparkSession, base_dir: str,
+                  institution_code: str | None = None) -> DataFrame:
     summary, w = _report_inputs(spark, base_dir)
-    return reports.breakdown_age(summary, w.dim_term)
+    return reports.breakdown_age(summary, w.dim_term, institution_code)
 
 
-def breakdown_appalachian(spark: SparkSession, base_dir: str) -> DataFrame:
+def breakdown_appalachian(spark: SparkSession, base_dir: str,
+                          institution_code: str | None = None) -> DataFrame:
     summary, w = _report_inputs(spark, base_dir)
-    return reports.breakdown_appalachian(summary, w.dim_term)
+    return reports.breakdown_appalachian(summary, w.dim_term, institution_code)
 
 
-def report_categories(spark: SparkSession, base_dir: str) -> DataFrame:
+def report_categories(spark: SparkSession, base_dir: str,
+                      institution_code: str | None = None) -> DataFrame:
     summary, w = _report_inputs(spark, base_dir)
-    return reports.report_categories(summary, w.dim_term)
+    return reports.report_categories(summary, w.dim_term, institution_code)
 
 
 def gateway_report(spark: SparkSession, base_dir: str) -> DataFrame:

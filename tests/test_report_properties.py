@@ -89,3 +89,13 @@ def test_independent_of_input_order(spark, data_root):
     shuffled = w.replace(**{n: w.table(n).repartition(7).orderBy(F.rand(seed=11)) for n in facts})
     for plan in (cohort.student_summary, cohort.cohort_funnel, cohort.gateway_time_to_completion):
         assert spark_bag(plan(w)) == spark_bag(plan(shuffled)), plan.__name__
+
+
+def test_breakdowns_of_one_institution(spark, small_dir):
+    summary = jobs.stored_student_summary(spark, small_dir)
+    entrants = summary.where("institution_code = 'BGSU'").count()
+    assert 0 < entrants < summary.count()
+    assert jobs.breakdown_race(spark, small_dir, "BGSU").count() == entrants
+    assert jobs.breakdown_age(spark, small_dir, "BGSU").count() == entrants
+    appalachian = jobs.breakdown_appalachian(spark, small_dir, "BGSU").count()
+    assert jobs.report_categories(spark, small_dir, "BGSU").count() == 2 * entrants + appalachian
