@@ -4,9 +4,11 @@ Texts are compared as sets of five-word shingles. A run splits all sets by a
 shingle sampled from each with shared randomness (a MinHash), so that a pair
 with Jaccard similarity ``s`` stays together with probability ``s``; buckets
 that are still large are split again, and small ones are compared by brute
-force. Runs repeat with other samples until pairs at the threshold are found
-with the wanted recall. A bucket that no split makes small is compared in
-blocks which all hold the same leaders.
+force. Each split is made twice, by two shingles, so that a similar pair
+survives any number of splits. Runs repeat with other samples until pairs at
+the threshold are found with the wanted recall. A bucket whose texts are so
+much alike that splits hardly part them is compared whole, each block of it
+with each other.
 
 What brute force finds on the sketches are candidates. Each group they connect
 is then compared exactly on whole shingle sets, again in blocks, which counts
@@ -18,6 +20,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -29,10 +32,13 @@ from cohortlens.llm.components import components
 from cohortlens.llm.tables import stored
 
 SHINGLE, COORDINATES = 5, 64
-#: Buckets up to this size are compared at once; splits in a row; texts in a block.
-SMALL, DEPTH, BLOCK, LEADERS = 64, 3, 500, 100
-#: Share of second coordinates that a bucket is also split by.
-TWICE = 0.25
+#: Buckets up to this size are compared at once, and up to a block's size after ``EARLY`` splits.
+SMALL, EARLY, BLOCK = 64, 3, 500
+#: Texts that show how alike a bucket is. From this share of equal coordinates on, splitting by
+#: two of them leaves as many pairs to compare as there were.
+SAMPLE, ALIKE = 100, 0.5
+#: Splits for which the runs are counted; the chance to survive hardly falls after the first few.
+DEEPEST = 20
 #: Letters and digits of ASCII in lower case, all else of ASCII a space.
 PLAIN = bytes(ord(chr(b).lower()) if b > 127 or chr(b).isalnum() else 32 for b in range(128)) \
     + bytes(range(128, 256))
@@ -71,22 +77,30 @@ def _node(words: list[bytes]) -> int:
 
 
 def runs_for(recall: float, threshold: float) -> int:
-    """Runs after which a pair at ``threshold`` met in a bucket ``DEPTH`` splits deep."""
-    stays = 1.0
-    for _ in range(DEPTH):
-        one = threshold * stays
-        stays = (1 - TWICE) * one + TWICE * (1 - (1 - one) ** 2)
-    return math.ceil(math.log(1 - recall) / math.log(1 - stays))
+    """Runs after which a pair at ``threshold`` met in a bucket, however deep the splits go.
+
+    All runs draw from one sketch, so the chance is taken over the number of
+    coordinates that the pair may agree in.
+    """
+    agree = np.arange(COORDINATES + 1)
+    chance = np.array([math.comb(COORDINATES, k) * threshold ** k * (1 - threshold) ** (COORDINATES - k)
+                       for k in agree.tolist()])
+    stays = np.ones(len(agree))
+    for _ in range(DEEPEST):
+        stays = 1 - (1 - agree / COORDINATES * stays) ** 2
+    runs = 1
+    while chance @ (1 - stays) ** runs > 1 - recall:
+        runs += 1
+    return runs
 
 
 def _split(paths: np.ndarray, sketches: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Rows and new paths: each bucket's path chooses one or two coordinates to split by."""
+    """Rows and new paths: each bucket's path chooses two coordinates to split by."""
     draw = mixed(paths, np.uint64(1))
     first = (draw % np.uint64(COORDINATES)).astype(int)
-    again = np.flatnonzero((draw >> np.uint64(40)) % np.uint64(1000) < 1000 * TWICE)
     second = (first + 1 + ((draw >> np.uint64(20)) % np.uint64(COORDINATES - 1)).astype(int)) % COORDINATES
-    rows = np.append(np.arange(len(paths)), again)
-    at = np.append(first, second[again])
+    rows = np.tile(np.arange(len(paths)), 2)
+    at = np.append(first, second)
     tokens = sketches[rows, at].astype(np.uint64) | (at.astype(np.uint64) << np.uint64(32))
     return rows, mixed(mixed(paths[rows], np.uint64(2)), tokens)
 
@@ -153,38 +167,59 @@ def _candidates(nodes: DataFrame, threshold: float, recall: float) -> DataFrame:
                     [pa.array(found.view(np.int64)), batch.column("node").take(pa.array(rows))],
                     ["path", "node"])
 
+    def alike(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for group in whole_groups(batches, 1):
+            sketches = _sketches(group.column("sketch").combine_chunks())
+            n = len(sketches)
+            equal = sum(int((sketches == s).sum()) for s in sketches) / COORDINATES - n
+            if equal >= ALIKE * n * (n - 1):
+                yield pa.RecordBatch.from_arrays([group.column("path").combine_chunks()[:1]], ["path"])
+
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for group in whole_groups(batches, 2):
+        for group in whole_groups(batches, 3):
             if group.num_rows < 2:
                 continue
-            sketches = _sketches(group.column("sketch").combine_chunks())
-            links = np.stack([(sketches == s).mean(axis=1) >= near for s in sketches])
-            labels, ids = linked(links), _longs(group.column("node"))
+            sketches, side = _sketches(group.column("sketch").combine_chunks()), _longs(group.column("side"))
+            left, right = (np.flatnonzero(side == group.column(c)[0].as_py()) for c in ("left", "right"))
+            if not len(left) or not len(right):
+                continue
+            links = np.zeros((len(side), len(side)), bool)
+            links[np.ix_(left, right)] = [(sketches[right] == s).mean(axis=1) >= near for s in sketches[left]]
+            labels, ids = linked(links | links.T), _longs(group.column("node"))
             if (hooked := labels != np.arange(len(labels))).any():
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(ids[hooked]), pa.array(ids[labels[hooked]])], ["a", "b"])
 
-    paths, leaves = nodes.mapInArrow(split, "path long, node long"), []
-    for level in range(1, DEPTH + 1):
+    def dealt(buckets: DataFrame, blocks) -> DataFrame:
+        """Each text once for every pair of blocks that its own is in."""
+        return (buckets.withColumn("blocks", blocks)
+                .withColumn("side", F.pmod(F.xxhash64("node", "path"), "blocks").cast("int"))
+                .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+                .select("path", F.least("side", "other").alias("left"),
+                        F.greatest("side", "other").alias("right"), "side", "node"))
+
+    paths, leaves, level = nodes.mapInArrow(split, "path long, node long"), [], 0
+    while True:
+        level += 1
         paths = stored(paths)
         sizes = paths.groupBy("path").agg(F.count("node").alias("size")).filter("size > 1")
         sized = stored(paths.join(sizes, "path"))
-        large = sized.filter(F.col("size") > SMALL)
-        leaves.append(sized.filter(F.col("size") <= SMALL).withColumn("block", F.lit(0)))
-        if level < DEPTH:
-            paths = large.join(nodes, "node").select("path", "node", "sketch").mapInArrow(
-                split, "path long, node long")
-    blocks = F.ceil(F.col("size") / BLOCK).cast("int")
-    draw = F.xxhash64("path", "node")
-    leader = F.pmod(draw, F.ceil(F.col("size") / LEADERS)) == 0
-    own = F.pmod(F.xxhash64("node", "path"), blocks).cast("int")
-    leaves.append(large.withColumn("block", F.explode(
-        F.when(leader, F.sequence(F.lit(0), blocks - 1)).otherwise(F.array(own)))))
-    dealt = leaves[0].select("path", "block", "node")
-    for more in leaves[1:]:
-        dealt = dealt.unionByName(more.select("path", "block", "node"))
-    return (dealt.join(nodes, "node").select("path", "block", "sketch", "node")
-            .repartition("path", "block").sortWithinPartitions("path", "block")
+        at_once = F.col("size") <= (SMALL if level < EARLY else BLOCK)
+        leaves.append(sized.filter(at_once).select(
+            "path", *[F.lit(0).alias(c) for c in ("left", "right", "side")], "node"))
+        large = sized.filter(~at_once)
+        if large.isEmpty():
+            break
+        sample = large.filter(F.pmod(F.xxhash64("path", "node"), F.ceil(F.col("size") / SAMPLE)) == 0)
+        whole = stored(sample.join(nodes, "node").select("path", "sketch")
+                       .repartition("path").sortWithinPartitions("path").mapInArrow(alike, "path long"))
+        leaves.append(dealt(large.join(whole, "path", "left_semi"),
+                            F.ceil(F.col("size") / BLOCK).cast("int")))
+        paths = large.join(whole, "path", "left_anti").join(nodes, "node").select(
+            "path", "node", "sketch").mapInArrow(split, "path long, node long")
+    pairs = reduce(DataFrame.unionByName, leaves)
+    return (pairs.join(nodes, "node").select("path", "left", "right", "side", "sketch", "node")
+            .repartition("path", "left", "right").sortWithinPartitions("path", "left", "right")
             .mapInArrow(compare, "a long, b long").distinct())
 
 

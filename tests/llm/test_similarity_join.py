@@ -5,7 +5,11 @@ from __future__ import annotations
 import random
 import re
 
-from cohortlens.llm.similarity_join import similar_documents
+import numpy as np
+import pyarrow as pa
+
+from cohortlens.llm.similarity_join import COORDINATES, _candidates, similar_documents
+from cohortlens.llm.tables import stored
 
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
 
@@ -56,3 +60,27 @@ def test_matches_all_pairs(spark):
     assert out.columns == ["doc_id", "class_id", "n_links"]
     assert sorted(map(tuple, out.collect()), key=str) == sorted(direct(rows), key=str)
     assert similar_documents(frame.filter("false")).count() == 0
+
+
+def test_finds_pairs_among_thousands_that_share_much(spark):
+    # invented sketches: every text holds most of the same stock passages, and 300 have a near copy
+    rng = np.random.default_rng(5)
+    n, copies = 16_000, 300
+    own = rng.integers(1000, 1 << 32, (n, COORDINATES), np.uint32)
+    sketches = np.where(rng.random(own.shape) < 0.6, np.arange(COORDINATES, dtype=np.uint32), own)
+    for i in range(copies):
+        sketches[n - 1 - i] = sketches[i]
+        sketches[n - 1 - i, rng.choice(COORDINATES, 12, replace=False)] = rng.integers(1000, 1 << 32, 12)
+    nodes = spark.createDataFrame(pa.table({"node": np.arange(n), "sketch": [s.tobytes() for s in sketches]}))
+    links = _candidates(stored(nodes), 0.8, 0.999).collect()
+    group = list(range(n))
+
+    def top(i):
+        while group[i] != i:
+            i = group[i]
+        return i
+
+    for a, b in links:
+        group[top(a)] = top(b)
+    assert len(links) < n / 2  # the others are no candidates
+    assert sum(top(i) == top(n - 1 - i) for i in range(copies)) >= copies - 3
