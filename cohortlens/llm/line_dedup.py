@@ -3,9 +3,12 @@
 Each distinct line carries a HyperLogLog sketch of the sites it stands on;
 sketches merge as Spark aggregates. Lines whose estimate lies near the
 threshold get an exact distinct count. A line on at least ``min_sites`` sites
-is boilerplate and goes from every document, with one exception: a document
-of which such lines are more than half is a copy of another document rather
-than a page with boilerplate, and stays whole for near-duplicate removal.
+is boilerplate and goes from every document, with one exception: the lines of
+a document that was copied to many sites are widespread as well, and such
+copies stay whole for near-duplicate removal. A document is a copy if more
+than half of it would go and its whole text, or a long run of its lines in
+order, also stands in another document. A long licence is such a run too, but
+it also stands under pages that hold more than it.
 
 Only built-in Spark functions are used.
 """
@@ -20,6 +23,8 @@ from cohortlens.llm.tables import stored, text_key
 #: Sketch size as a power of two, and the relative error beyond which an estimate is trusted:
 #: six standard errors of 1.04 / sqrt(2 ** 12).
 SKETCH_LG_K, TRUSTED_ERROR = 12, 0.1
+#: Lines in a row, blank ones left out, that show a copy.
+RUN = 8
 
 
 def _lines(text: str):
@@ -56,6 +61,35 @@ def widespread_lines(documents: DataFrame, min_sites: int, site: str = "source",
     return sure.unionByName(counted)
 
 
+def _kept(text: str):
+    """The lines of a text that are not among its ``shared_lines``."""
+    return F.filter(_lines(text), lambda x: ~F.coalesce(
+        F.array_contains("shared_lines", _key(x)), F.lit(False)))
+
+
+def _copies(documents: DataFrame, found: DataFrame, text: str) -> DataFrame:
+    """``text_key`` of the texts that are copies, among those with ``shared_lines``."""
+    keys = F.filter(F.transform(_lines(text), _key), F.isnotnull)
+    runs = F.when(F.size("keys") >= RUN, F.transform(
+        F.filter(F.transform(F.sequence(F.lit(1), F.size("keys") - RUN + 1),
+                             lambda i: F.slice("keys", i, RUN)),
+                 lambda run: F.forall(run, lambda x: F.array_contains("shared_lines", x))),
+        lambda run: F.xxhash64(run)))
+    passages = stored(
+        documents.select(F.col(text), text_key(text).alias("text_key")).join(found, "text_key")
+        .select("text_key", "shared_lines", keys.alias("keys"),
+                (2 * F.length(F.array_join(_kept(text), "\n")) < F.length(text)).alias("mostly"))
+        .filter(F.col("mostly") | (F.size("shared_lines") > 1))
+        .withColumn("runs", F.coalesce(runs, F.array().cast("array<bigint>")))
+        .select("text_key", "mostly", F.explode(F.array_distinct(F.when(
+            F.col("mostly"), F.array_append("runs", F.xxhash64("keys"))).otherwise(F.col("runs"))))
+            .alias("passage")))
+    copied = stored(passages.groupBy("passage")
+                    .agg(F.count(F.lit(1)).alias("texts"), F.avg(F.col("mostly").cast("int")).alias("share"))
+                    .filter("texts > 1 and share > 0.5").select("passage"))
+    return passages.filter("mostly").join(copied, "passage", "left_semi").select("text_key").distinct()
+
+
 def remove_boilerplate(documents: DataFrame, min_sites: int = 10, site: str = "source",
                        text: str = "text") -> DataFrame:
     """``documents`` without boilerplate lines, with ``n_lines`` and ``n_removed``.
@@ -66,20 +100,16 @@ def remove_boilerplate(documents: DataFrame, min_sites: int = 10, site: str = "s
     """
     columns = [c for c in documents.columns if c not in ("n_lines", "n_removed")]
     boilerplate = stored(widespread_lines(documents, min_sites, site, text))
-    found = (documents.select(text_key(text).alias("text_key"), F.explode(_lines(text)).alias("l"))
+    found = stored(documents.select(text_key(text).alias("text_key"), F.explode(_lines(text)).alias("l"))
              .select("text_key", _key(F.col("l")).alias("line"))
              .join(boilerplate, "line")
              .groupBy("text_key").agg(F.collect_set("line").alias("shared_lines")))
+    cleaned = found.join(_copies(documents, found, text), "text_key", "left_anti")
     marked = (documents.select(*columns, text_key(text).alias("text_key"))
-              .join(found, "text_key", "left"))
+              .join(cleaned, "text_key", "left")
+              .withColumn("kept", F.when(F.col("shared_lines").isNotNull(), _kept(text))))
     lines = _lines(text)
-    kept = F.filter(lines, lambda x: ~F.coalesce(
-        F.array_contains("shared_lines", _key(x)), F.lit(False)))
-    cleaned = marked.withColumn(
-        "kept", F.when(F.col("shared_lines").isNotNull(), kept))
-    mostly_shared = 2 * F.length(F.array_join("kept", "\n")) < F.length(text)
-    cleaned = cleaned.withColumn("kept", F.when(~mostly_shared, F.col("kept")))
-    return cleaned.select(
+    return marked.select(
         *[F.coalesce(F.array_join("kept", "\n"), F.col(text)).alias(text) if c == text else c
           for c in columns],
         F.when(F.col(text).isNull(), 0).otherwise(F.size(lines)).cast("long").alias("n_lines"),

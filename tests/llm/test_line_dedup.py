@@ -28,8 +28,6 @@ def test_lines_on_many_sites_go(spark):
     for i, site, text, _ in rows:
         kept = None if text is None else "\n".join(
             x for x in text.split("\n") if len(sites[x.strip()]) < 5)
-        if text and 2 * len(kept) < len(text):
-            kept = text
         expected.append((i, site, kept))
 
     out = remove_boilerplate(docs, min_sites=5)
@@ -37,3 +35,19 @@ def test_lines_on_many_sites_go(spark):
     got = [(r.doc_id, r.source, r.text) for r in out.collect()]
     assert sorted(got, key=str) == sorted(expected, key=str)
     assert remove_boilerplate(docs.filter("false")).count() == 0
+
+
+def test_only_copies_stay_whole(spark):
+    # invented pages: short ones under a long licence, longer ones under it, and an article on many sites
+    licence = [f"licence paragraph {i} with its terms" for i in range(12)]
+    article = [f"sentence {i} of the article that others copied" for i in range(20)]
+    short = [[f"page {i}", *licence] for i in range(6)]
+    long = [[f"long page {i} {'x' * 900}", *licence] for i in range(8)]
+    whole = [["one line that was copied whole"]] * 6
+    copied = [[*article[:i], f"edited {i}", *article[i + 1:]] for i in range(9)]
+    pages = short + long + whole + copied
+    docs = spark.createDataFrame([(i, f"s{i}", "\n".join(p)) for i, p in enumerate(pages)],
+                                 "doc_id long, source string, text string")
+    got = {r.doc_id: r.text for r in remove_boilerplate(docs, min_sites=5).collect()}
+    expected = [p[0] for p in short + long] + ["\n".join(p) for p in whole + copied]
+    assert [got[i] for i in range(len(pages))] == expected
