@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortlens.llm.components import components
-from cohortlens.llm.tables import stored
+from cohortlens.llm.tables import stored, text_key
 
 SHINGLE, COORDINATES = 5, 64
 #: Buckets up to this size are compared at once, and up to a block's size after ``EARLY`` splits.
@@ -280,46 +280,73 @@ def _exact(texts: DataFrame, groups: DataFrame, threshold: float) -> DataFrame:
             .mapInArrow(compare, "a long, b long, links long"))
 
 
-def similar_documents(documents: DataFrame, threshold: float = 0.8, recall: float = 0.999,
-                      key: str = "doc_id", text: str = "text") -> DataFrame:
-    """``key``, ``class_id`` and ``n_links`` for every row of ``documents``.
+def _classified(documents: DataFrame, threshold: float, recall: float, key: str,
+                text: str) -> tuple[DataFrame, DataFrame]:
+    """Rows as ``id``, ``text_key`` and ``node``, and what was found for each node.
 
-    A class holds the documents that links of at least ``threshold`` connect,
-    and its id is the smallest key in it. ``n_links`` counts the other texts
-    that a document is linked to; copies (texts with equal words) share a
-    class and are no links. Texts without words, and rows without a key, are
-    in a class of their own without links.
+    Rows may repeat an id with other texts, so a class is named by the ``id``
+    and the ``text_key`` of its first row.
     """
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             nodes, sketches = [], []
-            for value in batch.column(1):
+            for value in batch.column(2):
                 words = (value.as_py() or "").encode("utf-8").translate(PLAIN).split()
                 nodes.append(_node(words) if words else None)
                 sketches.append(sketch(shingles(words)).tobytes() if words else None)
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(nodes, pa.int64()), pa.array(sketches, pa.binary())],
-                ["id", "node", "sketch"])
+                [*batch.columns[:2], pa.array(nodes, pa.int64()), pa.array(sketches, pa.binary())],
+                ["id", "text_key", "node", "sketch"])
 
-    rows = stored(documents.select(F.col(key).cast("long").alias("id"), text)
-                  .mapInArrow(read, "id long, node long, sketch binary"))
+    keyed = documents.select(F.col(key).cast("long").alias("id"), text_key(text).alias("text_key"),
+                             F.col(text).alias("text"))
+    rows = stored(keyed.mapInArrow(
+        read, "id long, text_key struct<a: long, b: long>, node long, sketch binary"))
     nodes = stored(rows.filter("id is not null and node is not null").groupBy("node").agg(
-        F.min("id").alias("first"), F.first("sketch").alias("sketch")))
+        F.min(F.struct("id", "text_key")).alias("first"), F.first("sketch").alias("sketch")))
     groups = stored(components(_candidates(nodes.select("node", "sketch"), threshold, recall)))
-    wanted = groups.join(nodes.select("node", "first"), "node").select("node", "first")
-    texts = (documents.select(F.col(key).cast("long").alias("first"), F.col(text).alias("text"))
-             .filter("first is not null and text is not null")
-             .join(wanted, "first").select("node", "text"))
+    wanted = groups.join(nodes.select("node", "first.*"), "node").select("node", "id", "text_key")
+    texts = (keyed.filter("id is not null and text is not null")
+             .join(wanted, ["id", "text_key"]).select("node", "text"))
     links = stored(_exact(texts, groups, threshold))
     counts = links.groupBy(F.col("a").alias("node")).agg(F.sum("links").alias("n_links"))
     joined = components(links.select("a", "b"))
     classed = (nodes.select("node", "first").join(joined, "node", "left")
                .withColumn("component", F.coalesce("component", "node")))
-    least = classed.groupBy("component").agg(F.min("first").alias("class_id"))
-    found = stored(classed.join(least, "component").join(counts, "node", "left")
-                   .select("node", "class_id", "n_links"))
+    least = classed.groupBy("component").agg(F.min("first").alias("class"))
+    return rows.select("id", "text_key", "node"), stored(
+        classed.join(least, "component").join(counts, "node", "left").select("node", "class", "n_links"))
+
+
+def similar_documents(documents: DataFrame, threshold: float = 0.8, recall: float = 0.999,
+                      key: str = "doc_id", text: str = "text") -> DataFrame:
+    """``key``, ``class_id`` and ``n_links`` for every row of ``documents``.
+
+    A class holds the documents that links of at least ``threshold`` connect,
+    and its id is the smallest key in it. ``n_links`` counts the other texts
+    that a document is linked to; copies (texts with equal words) share a
+    class and are no links. Texts without words, and rows without a key, are
+    in a class of their own without links.
+    """
+    rows, found = _classified(documents, threshold, recall, key, text)
     return (rows.select("id", F.when(F.col("id").isNotNull(), F.col("node")).alias("node"))
             .join(found, "node", "left")
-            .select(F.col("id").alias(key), F.coalesce("class_id", "id").alias("class_id"),
+            .select(F.col("id").alias(key), F.coalesce("class.id", "id").alias("class_id"),
                     F.coalesce("n_links", F.lit(0)).alias("n_links")))
+
+
+def without_near_copies(documents: DataFrame, threshold: float = 0.8, recall: float = 0.999,
+                        key: str = "doc_id", text: str = "text") -> DataFrame:
+    """One row of ``documents`` for each class of near copies, the one with the smallest key.
+
+    Rows that share a key but not a text are judged one by one. Texts without
+    words are only dropped where key and text repeat; rows without a key all stay.
+    """
+    rows, found = _classified(documents, threshold, recall, key, text)
+    kept = found.select("class.*").unionByName(
+        rows.filter("id is not null and node is null").select("id", "text_key")).distinct()
+    return (documents.select(F.struct(*documents.columns).alias("row"),
+                             F.col(key).cast("long").alias("id"), text_key(text).alias("text_key"))
+            .join(kept, ["id", "text_key"]).dropDuplicates(["id", "text_key"]).select("row.*")
+            .unionByName(documents.filter(F.col(key).cast("long").isNull())))

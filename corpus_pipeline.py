@@ -6,7 +6,7 @@ written between stages, so a stage never recomputes an earlier one.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlens.llm import jobs
@@ -14,7 +14,7 @@ from cohortlens.llm.byte_bpe import BpeColumns
 from cohortlens.llm.decontamination import mark_contamination
 from cohortlens.llm.line_dedup import remove_boilerplate
 from cohortlens.llm.quality import quality_score
-from cohortlens.llm.similarity_join import similar_documents
+from cohortlens.llm.similarity_join import without_near_copies
 from cohortlens.llm.tables import stored
 
 
@@ -33,12 +33,9 @@ def drop_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each class of near copies, the one with the smallest id.
 
-    Documents without an id cannot be told apart and all stay.
+    Different texts under one id are different documents. Those without an id all stay.
     """
-    first = similar_documents(docs).filter("doc_id = class_id").select("doc_id").distinct()
-    of_id = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.xxhash64("text")))
-    kept = docs.join(first, "doc_id").withColumn("row_of_id", of_id).filter("row_of_id = 1")
-    return kept.select(*docs.columns).unionByName(docs.filter("doc_id is null"))
+    return without_near_copies(docs)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

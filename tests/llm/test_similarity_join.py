@@ -8,7 +8,7 @@ import re
 import numpy as np
 import pyarrow as pa
 
-from cohortlens.llm.similarity_join import COORDINATES, _candidates, similar_documents
+from cohortlens.llm.similarity_join import COORDINATES, _candidates, similar_documents, without_near_copies
 from cohortlens.llm.tables import stored
 
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
@@ -84,3 +84,13 @@ def test_finds_pairs_among_thousands_that_share_much(spark):
         group[top(a)] = top(b)
     assert len(links) < n / 2  # the others are no candidates
     assert sum(top(i) == top(n - 1 - i) for i in range(copies)) >= copies - 3
+
+
+def test_keeps_one_row_of_each_class_under_repeated_ids(spark):
+    base = [f"w{i}" for i in range(100)]
+    near, alone = " ".join([*base[:-1], "other"]), " ".join(f"v{i}" for i in range(50))
+    rows = [(1, " ".join(base)), (7, near), (7, alone), (7, "yet another text"), (7, alone), (7, ""),
+            (None, alone)]
+    kept = without_near_copies(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert sorted(map(tuple, kept.collect()), key=str) == sorted(
+        [rows[0], rows[2], rows[3], rows[5], rows[6]], key=str)
