@@ -34,11 +34,11 @@ from cohortlens.llm.tables import stored, text_key
 SHINGLE, COORDINATES = 5, 64
 #: Buckets up to this size are compared at once, and up to a block's size after ``EARLY`` splits.
 SMALL, EARLY, BLOCK = 64, 3, 500
+#: Splits after which every large bucket is compared whole, as later ones mostly repeat coordinates.
+LAST = 6
 #: Texts that show how alike a bucket is. From this share of equal coordinates on, splitting by
 #: two of them leaves as many pairs to compare as there were.
 SAMPLE, ALIKE = 100, 0.5
-#: Splits for which the runs are counted; the chance to survive hardly falls after the first few.
-DEEPEST = 20
 #: Letters and digits of ASCII in lower case, all else of ASCII a space.
 PLAIN = bytes(ord(chr(b).lower()) if b > 127 or chr(b).isalnum() else 32 for b in range(128)) \
     + bytes(range(128, 256))
@@ -86,7 +86,7 @@ def runs_for(recall: float, threshold: float) -> int:
     chance = np.array([math.comb(COORDINATES, k) * threshold ** k * (1 - threshold) ** (COORDINATES - k)
                        for k in agree.tolist()])
     stays = np.ones(len(agree))
-    for _ in range(DEEPEST):
+    for _ in range(LAST):
         stays = 1 - (1 - agree / COORDINATES * stays) ** 2
     runs = 1
     while chance @ (1 - stays) ** runs > 1 - recall:
@@ -208,13 +208,14 @@ def _candidates(nodes: DataFrame, threshold: float, recall: float) -> DataFrame:
         leaves.append(sized.filter(at_once).select(
             "path", *[F.lit(0).alias(c) for c in ("left", "right", "side")], "node"))
         large = sized.filter(~at_once)
-        if large.isEmpty():
+        blocks = F.ceil(F.col("size") / BLOCK).cast("int")
+        if level == LAST or large.isEmpty():
+            leaves.append(dealt(large, blocks))
             break
         sample = large.filter(F.pmod(F.xxhash64("path", "node"), F.ceil(F.col("size") / SAMPLE)) == 0)
         whole = stored(sample.join(nodes, "node").select("path", "sketch")
                        .repartition("path").sortWithinPartitions("path").mapInArrow(alike, "path long"))
-        leaves.append(dealt(large.join(whole, "path", "left_semi"),
-                            F.ceil(F.col("size") / BLOCK).cast("int")))
+        leaves.append(dealt(large.join(whole, "path", "left_semi"), blocks))
         paths = large.join(whole, "path", "left_anti").join(nodes, "node").select(
             "path", "node", "sketch").mapInArrow(split, "path long, node long")
     pairs = reduce(DataFrame.unionByName, leaves)
