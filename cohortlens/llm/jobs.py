@@ -24,6 +24,7 @@ from cohortlens.llm.similarity_join import similar_documents
 from cohortlens.llm.substring_dedup import remove_repeats
 from cohortlens.llm.toxicity import ToxicityModel, letter_model, toxicity_score
 from cohortlens.llm.toxicity import fit as fit_toxicity
+from cohortlens.llm.whitening import fit_whitening, whiten, whole_vectors
 
 
 def _table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
@@ -138,3 +139,18 @@ def redacted_token_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every document's token count before and after private data is replaced."""
     documents = _table(spark, base_dir, "documents").select("doc_id", "text")
     return edited_counts(documents, vocabulary_path()).drop("text")
+
+
+def whitened_embeddings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every usable embedding on the 16 strongest components, whitened, one row for each.
+
+    A deviation that a long cannot hold (from some 10^8 distinct vectors on) is NULL.
+    """
+    vectors = whole_vectors(_table(spark, base_dir, "embeddings"))
+    model = fit_whitening(vectors)
+    explained = F.array(*map(F.lit, model.explained)) if model.explained else F.array().cast("array<double>")
+    return (whiten(vectors, model).select("id", "deviation", F.posexplode("whitened").alias("place", "whitened"))
+            .select(F.col("id").alias("vec_id"), (F.col("place") + 1).alias("component"),
+                    F.lit(model.n).cast("long").alias("n"), F.col("deviation").try_cast("long").alias("deviation"),
+                    "whitened", F.get(explained, "place").alias("explained"),
+                    F.lit(model.identity_error).alias("identity_error")))
