@@ -19,6 +19,7 @@ from cohortlens.llm.edited_counts import edited_counts
 from cohortlens.llm.line_dedup import remove_boilerplate
 from cohortlens.llm.neighbours import nearest, usable_vectors
 from cohortlens.llm.quality import ByteCnn, labelled_sample, quality_model, quality_score
+from cohortlens.llm.ranked_search import best_documents
 from cohortlens.llm.sharding import interleave
 from cohortlens.llm.similarity_join import similar_documents
 from cohortlens.llm.substring_dedup import remove_repeats
@@ -154,3 +155,8 @@ def whitened_embeddings(spark: SparkSession, base_dir: str) -> DataFrame:
                     F.lit(model.n).cast("long").alias("n"), F.col("deviation").try_cast("long").alias("deviation"),
                     "whitened", F.get(explained, "place").alias("explained"),
                     F.lit(model.identity_error).alias("identity_error")))
+
+
+def benchmark_matches(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The 20 documents that match each benchmark item best."""
+    return best_documents(_table(spark, base_dir, "documents"), _table(spark, base_dir, "benchmark"), k=20)
