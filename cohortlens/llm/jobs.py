@@ -17,6 +17,7 @@ from cohortlens.llm.byte_bpe import BpeColumns
 from cohortlens.llm.decontamination import mark_contamination
 from cohortlens.llm.edited_counts import edited_counts
 from cohortlens.llm.line_dedup import remove_boilerplate
+from cohortlens.llm.near_duplicates import near_duplicates
 from cohortlens.llm.neighbours import nearest, usable_vectors
 from cohortlens.llm.quality import ByteCnn, labelled_sample, quality_model, quality_score
 from cohortlens.llm.ranked_search import best_documents
@@ -160,3 +161,8 @@ def whitened_embeddings(spark: SparkSession, base_dir: str) -> DataFrame:
 def benchmark_matches(spark: SparkSession, base_dir: str) -> DataFrame:
     """The 20 documents that match each benchmark item best."""
     return best_documents(_table(spark, base_dir, "documents"), _table(spark, base_dir, "benchmark"), k=20)
+
+
+def near_copies(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every document's group of near copies by two-word shingles, of which one is kept."""
+    return near_duplicates(_table(spark, base_dir, "documents"), percent=80, width=2)

@@ -28,6 +28,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cohortlens.llm.blocks import linked, longs, mixed, overlaps, whole_groups
 from cohortlens.llm.components import components
 from cohortlens.llm.tables import stored, text_key
 
@@ -45,14 +46,6 @@ PLAIN = bytes(ord(chr(b).lower()) if b > 127 or chr(b).isalnum() else 32 for b i
 _FACTORS = np.random.default_rng(11).integers(1, 1 << 63, COORDINATES, np.uint64) | np.uint64(1)
 
 
-def mixed(left, right):
-    """A 64-bit hash of two, for numbers or arrays of them."""
-    with np.errstate(over="ignore"):
-        h = np.uint64(0x9E3779B97F4A7C15) * left + right
-        h = (h ^ (h >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
-        return h ^ (h >> np.uint64(29))
-
-
 def shingles(words: list[bytes]) -> np.ndarray:
     """Distinct hashes of five-word runs; of all words where there are fewer."""
     hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
@@ -109,45 +102,6 @@ def _sketches(column: pa.Array) -> np.ndarray:
     return np.frombuffer(b"".join(column.to_pylist()), np.uint32).reshape(-1, COORDINATES)
 
 
-def _longs(column: pa.Array) -> np.ndarray:
-    return column.to_numpy(zero_copy_only=False).astype(np.int64)
-
-
-def linked(links: np.ndarray) -> np.ndarray:
-    """Smallest index connected to each, from a symmetric matrix of links."""
-    labels = np.arange(len(links))
-    reach = links | np.eye(len(links), dtype=bool)
-    while True:
-        lower = np.where(reach, labels, len(links)).min(axis=1)
-        lower = lower[lower]
-        if (lower == labels).all():
-            return labels
-        labels = lower
-
-
-def whole_groups(batches: Iterator[pa.RecordBatch], keys: int) -> Iterator[pa.Table]:
-    """Rows that agree in the first ``keys`` columns, from batches sorted by these."""
-    held: list[pa.RecordBatch] = []
-    last = None
-    for batch in batches:
-        if not batch.num_rows:
-            continue
-        columns = [_longs(c) for c in batch.columns[:keys]]
-        new = np.zeros(batch.num_rows, bool)
-        for c in columns:
-            new[1:] |= c[1:] != c[:-1]
-        edges = [0, *np.flatnonzero(new).tolist(), batch.num_rows]
-        for start, end in zip(edges, edges[1:], strict=False):
-            key = tuple(c[start] for c in columns)
-            if held and key != last:
-                yield pa.Table.from_batches(held)
-                held = []
-            held.append(batch.slice(start, end - start))
-            last = key
-    if held:
-        yield pa.Table.from_batches(held)
-
-
 def _candidates(nodes: DataFrame, threshold: float, recall: float) -> DataFrame:
     """Links between ``nodes`` (``node``, ``sketch``) whose sketches come near the threshold."""
     roots = mixed(np.arange(runs_for(recall, threshold), dtype=np.uint64), np.uint64(3))
@@ -159,7 +113,7 @@ def _candidates(nodes: DataFrame, threshold: float, recall: float) -> DataFrame:
             if not batch.num_rows:
                 continue
             sketches = _sketches(batch.column("sketch"))
-            starts = [_longs(batch.column("path")).view(np.uint64)] if "path" in batch.schema.names \
+            starts = [longs(batch.column("path")).view(np.uint64)] if "path" in batch.schema.names \
                 else [np.full(batch.num_rows, r) for r in roots]
             for paths in starts:
                 rows, found = _split(paths, sketches)
@@ -179,13 +133,13 @@ def _candidates(nodes: DataFrame, threshold: float, recall: float) -> DataFrame:
         for group in whole_groups(batches, 3):
             if group.num_rows < 2:
                 continue
-            sketches, side = _sketches(group.column("sketch").combine_chunks()), _longs(group.column("side"))
+            sketches, side = _sketches(group.column("sketch").combine_chunks()), longs(group.column("side"))
             left, right = (np.flatnonzero(side == group.column(c)[0].as_py()) for c in ("left", "right"))
             if not len(left) or not len(right):
                 continue
             links = np.zeros((len(side), len(side)), bool)
             links[np.ix_(left, right)] = [(sketches[right] == s).mean(axis=1) >= near for s in sketches[left]]
-            labels, ids = linked(links | links.T), _longs(group.column("node"))
+            labels, ids = linked(links | links.T), longs(group.column("node"))
             if (hooked := labels != np.arange(len(labels))).any():
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(ids[hooked]), pa.array(ids[labels[hooked]])], ["a", "b"])
@@ -224,25 +178,6 @@ def _candidates(nodes: DataFrame, threshold: float, recall: float) -> DataFrame:
             .mapInArrow(compare, "a long, b long").distinct())
 
 
-def _overlaps(sets: list[np.ndarray]) -> np.ndarray:
-    """How many shingles each two sets share."""
-    shared, at = np.unique(np.concatenate(sets), return_inverse=True)
-    owner = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
-    often = np.bincount(at, minlength=len(shared)) > 1
-    places = np.cumsum(often) - 1
-    keep = often[at]
-    owner, at = owner[keep], places[at[keep]]
-    order = np.argsort(at, kind="stable")
-    owner, at = owner[order], at[order]
-    out = np.zeros((len(sets), len(sets)), np.float32)
-    for first in range(0, int(often.sum()), 4096):
-        part = slice(*np.searchsorted(at, [first, first + 4096]))
-        held = np.zeros((len(sets), min(4096, int(often.sum()) - first)), np.float32)
-        held[owner[part], at[part] - first] = 1
-        out += held @ held.T
-    return out
-
-
 def _exact(texts: DataFrame, groups: DataFrame, threshold: float) -> DataFrame:
     """``node``, one text it is linked to (or itself) and its ``links``, block by block."""
 
@@ -258,7 +193,7 @@ def _exact(texts: DataFrame, groups: DataFrame, threshold: float) -> DataFrame:
                     sides.append(side)
             if len(sets) < 2:
                 continue
-            both = _overlaps(sets)
+            both = overlaps(sets)
             size = np.array([len(s) for s in sets], np.float32)
             links = both >= threshold * (size[:, None] + size - both) - 1e-4
             np.fill_diagonal(links, False)
