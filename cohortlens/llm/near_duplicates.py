@@ -34,7 +34,7 @@ BANDS = 25
 #: Nodes of a block; a task compares two blocks at a time.
 BLOCK = 500
 LOWER = bytes(range(65)) + bytes(range(97, 123)) + bytes(range(91, 256))
-_FACTORS = np.random.default_rng(23).integers(1, 1 << 63, VALUES, np.uint64) | np.uint64(1)
+_FACTORS = np.random.default_rng(23).integers(1, 1 << 32, (VALUES, 1), np.uint32) | np.uint32(1)
 
 
 def shingle_set(text: bytes, width: int) -> np.ndarray:
@@ -50,10 +50,10 @@ def shingle_set(text: bytes, width: int) -> np.ndarray:
 
 def signature(shingles: np.ndarray) -> np.ndarray:
     """16 bits of the least of all shingles in each of ``VALUES`` random orders."""
-    least = np.full(VALUES, np.iinfo(np.uint64).max)
-    for i in range(0, len(shingles), 256):
-        np.minimum(least, (shingles[i:i + 256, None] * _FACTORS).min(axis=0), out=least)
-    return (mixed(least, np.uint64(5)) >> np.uint64(40)).astype(np.uint16)
+    least, short = np.full(VALUES, 0xFFFFFFFF, np.uint32), (shingles >> np.uint64(32)).astype(np.uint32)
+    for i in range(0, len(short), 1024):
+        np.minimum(least, (_FACTORS * short[i:i + 1024]).min(axis=1), out=least)
+    return (mixed(least.astype(np.uint64), np.uint64(5)) >> np.uint64(40)).astype(np.uint16)
 
 
 def least_agreement(threshold: float, miss: float) -> list[tuple[int, int]]:
