@@ -9,6 +9,7 @@ maintain stored tables write them under the session's workspace (see
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import replace
 from functools import reduce
 
@@ -44,19 +45,39 @@ def summary_location(spark: SparkSession, base_dir: str,
 
 def build_student_summary(spark: SparkSession, base_dir: str,
                           rules: CohortRules = DEFAULT_RULES) -> DataFrame:
-    """Compute the student summary, store it partitioned by academic year, read it back."""
-    path = summary_location(spark, base_dir, rules)
-    store.write_summary(cohort.student_summary(_warehouse(spark, base_dir), rules), path)
-    return store.read_summary(spark, path)
+    """Compute the student summary, publish it partitioned by academic year, read it back."""
+    summary = cohort.student_summary(_warehouse(spark, base_dir), rules,
+                                     stored_student_terms(spark, base_dir, rules))
+    return store.read_summary(spark, store.publish(
+        spark, summary_location(spark, base_dir, rules),
+        lambda folder: store.write_summary(summary, folder)))
 
 
 def stored_student_summary(spark: SparkSession, base_dir: str,
                            rules: CohortRules = DEFAULT_RULES) -> DataFrame:
     """The stored summary for these inputs, built first if it was never stored."""
-    path = summary_location(spark, base_dir, rules)
-    if not store.is_committed(spark, path):
-        return build_student_summary(spark, base_dir, rules)
-    return store.read_summary(spark, path)
+    folder = store.published(spark, summary_location(spark, base_dir, rules))
+    return store.read_summary(spark, folder) if folder else build_student_summary(spark, base_dir, rules)
+
+
+def stored_student_terms(spark: SparkSession, base_dir: str,
+                         rules: CohortRules = DEFAULT_RULES) -> DataFrame:
+    """The cohort's measures per student and term, which all student roll-ups start from.
+
+    They are computed once for these inputs and stored in buckets by
+    ``person_key``, so that the roll-ups group them without a shuffle.
+    """
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    inputs = store.input_signature(spark, [table_path(base_dir, n) for n in TABLE_NAMES])
+    path = store.output_path(spark, "student_terms", base_dir, rules, inputs, buckets)
+    folder = store.published(spark, path) or store.publish(
+        spark, path, lambda new: store.write_bucketed(
+            cohort.student_terms(_warehouse(spark, base_dir), rules), new, "person_key", buckets))
+    return store.read_bucketed(spark, folder, "person_key", buckets)
+
+
+def _rolled_up(plan: Callable[..., DataFrame], spark: SparkSession, base_dir: str) -> DataFrame:
+    return plan(_warehouse(spark, base_dir), terms=stored_student_terms(spark, base_dir))
 
 
 # --------------------------------------------------------------------------
@@ -76,35 +97,35 @@ def eligible_entry_enrollments(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def term_hours(spark: SparkSession, base_dir: str) -> DataFrame:
-    return cohort.term_hours(_warehouse(spark, base_dir))
+    return _rolled_up(cohort.term_hours, spark, base_dir)
 
 
 def term_numbering(spark: SparkSession, base_dir: str) -> DataFrame:
-    return cohort.term_numbering(_warehouse(spark, base_dir))
+    return _rolled_up(cohort.term_numbering, spark, base_dir)
 
 
 def term_hours_pivot(spark: SparkSession, base_dir: str) -> DataFrame:
-    return cohort.term_hours_pivot(_warehouse(spark, base_dir))
+    return _rolled_up(cohort.term_hours_pivot, spark, base_dir)
 
 
 def window_completions(spark: SparkSession, base_dir: str) -> DataFrame:
-    return cohort.window_completions(_warehouse(spark, base_dir))
+    return _rolled_up(cohort.window_completions, spark, base_dir)
 
 
 def first_year_activity(spark: SparkSession, base_dir: str) -> DataFrame:
-    return cohort.first_year_activity(_warehouse(spark, base_dir))
+    return _rolled_up(cohort.first_year_activity, spark, base_dir)
 
 
 def pell_status(spark: SparkSession, base_dir: str) -> DataFrame:
-    return cohort.pell_status(_warehouse(spark, base_dir))
+    return _rolled_up(cohort.pell_status, spark, base_dir)
 
 
 def full_part_time(spark: SparkSession, base_dir: str) -> DataFrame:
-    return cohort.full_part_time(_warehouse(spark, base_dir))
+    return _rolled_up(cohort.full_part_time, spark, base_dir)
 
 
 def student_term_detail(spark: SparkSession, base_dir: str) -> DataFrame:
-    return cohort.student_term_detail(_warehouse(spark, base_dir))
+    return _rolled_up(cohort.student_term_detail, spark, base_dir)
 
 
 def student_summary(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -276,7 +297,7 @@ def first_term_hours_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def equity_gap_by_campus(spark: SparkSession, base_dir: str) -> DataFrame:
-    return reports.equity_gap_by_campus(cohort.student_term_detail(_warehouse(spark, base_dir)))
+    return reports.equity_gap_by_campus(student_term_detail(spark, base_dir))
 
 
 # --------------------------------------------------------------------------

@@ -351,12 +351,18 @@ def _attach_active_codes(df: DataFrame, w: Warehouse) -> DataFrame:
     return df.join(institutions, "institution_key").join(campuses, "campus_key")
 
 
-def student_term_detail(w: Warehouse, rules: CohortRules = DEFAULT_RULES) -> DataFrame:
+def _terms(w: Warehouse, rules: CohortRules, terms: DataFrame | None) -> DataFrame:
+    """``terms`` where a caller has stored ``student_terms`` before, else those of ``w``."""
+    return student_terms(w, rules) if terms is None else terms
+
+
+def student_term_detail(w: Warehouse, rules: CohortRules = DEFAULT_RULES,
+                        terms: DataFrame | None = None) -> DataFrame:
     """Per student key and course term: profile, classification and hours.
 
     Repeated active institution or campus rows multiply the hour sums.
     """
-    flagged = with_student_flags(with_student_totals(student_terms(w, rules), rules), rules)
+    flagged = with_student_flags(with_student_totals(_terms(w, rules, terms), rules), rules)
     flagged = flagged.withColumns({c: F.col(f"flag_{c}") for c in COUNTS})
     detail = _attach_active_codes(flagged, w)
     return (detail.groupBy(*DETAIL_COLUMNS)
@@ -371,9 +377,7 @@ def student_summary(w: Warehouse, rules: CohortRules = DEFAULT_RULES,
     Distinct over the 27 summary columns: rows differing only in person_key,
     intention, under-representation or course term collapse.
     """
-    if terms is None:
-        terms = student_terms(w, rules)
-    flagged = with_student_flags(with_student_totals(terms, rules), rules)
+    flagged = with_student_flags(with_student_totals(_terms(w, rules, terms), rules), rules)
     flagged = flagged.withColumns({c: F.col(f"flag_{c}") for c in COUNTS})
     return _attach_active_codes(flagged, w).select(*SUMMARY_COLUMNS).distinct()
 
@@ -382,23 +386,26 @@ def student_summary(w: Warehouse, rules: CohortRules = DEFAULT_RULES,
 # Intermediate student roll-ups, one relation each
 # --------------------------------------------------------------------------
 
-def term_hours(w: Warehouse, rules: CohortRules = DEFAULT_RULES) -> DataFrame:
+def term_hours(w: Warehouse, rules: CohortRules = DEFAULT_RULES,
+               terms: DataFrame | None = None) -> DataFrame:
     """Hours attempted and completed per student key and course term."""
-    return (student_terms(w, rules)
+    return (_terms(w, rules, terms)
             .groupBy(*STUDENT_KEY, "course_term_key")
             .agg(F.sum("sch_att").cast(HOURS_SUM_TYPE).alias("sch_att"),
                  F.sum("sch_cpl").cast(HOURS_SUM_TYPE).alias("sch_cpl")))
 
 
-def term_numbering(w: Warehouse, rules: CohortRules = DEFAULT_RULES) -> DataFrame:
+def term_numbering(w: Warehouse, rules: CohortRules = DEFAULT_RULES,
+                   terms: DataFrame | None = None) -> DataFrame:
     """``term_hours`` with each student's attended terms numbered from 1."""
-    numbered = number_periods(term_hours(w, rules), STUDENT_KEY, "course_term_key", "term_no")
+    numbered = number_periods(term_hours(w, rules, terms), STUDENT_KEY, "course_term_key", "term_no")
     return numbered.select(*STUDENT_KEY, "course_term_key", "term_no", "sch_att", "sch_cpl")
 
 
-def term_hours_pivot(w: Warehouse, rules: CohortRules = DEFAULT_RULES) -> DataFrame:
+def term_hours_pivot(w: Warehouse, rules: CohortRules = DEFAULT_RULES,
+                     terms: DataFrame | None = None) -> DataFrame:
     """Hours of each student's first three attended terms side by side."""
-    numbered = number_periods(student_terms(w, rules), STUDENT_KEY, "course_term_key", "term_no")
+    numbered = number_periods(_terms(w, rules, terms), STUDENT_KEY, "course_term_key", "term_no")
     aggs = []
     for prefix, no in (("ft", 1), ("st", 2), ("tt", 3)):
         for m in ("att", "cpl"):
@@ -407,32 +414,36 @@ def term_hours_pivot(w: Warehouse, rules: CohortRules = DEFAULT_RULES) -> DataFr
     return numbered.groupBy(*STUDENT_KEY).agg(*aggs)
 
 
-def window_completions(w: Warehouse, rules: CohortRules = DEFAULT_RULES) -> DataFrame:
+def window_completions(w: Warehouse, rules: CohortRules = DEFAULT_RULES,
+                       terms: DataFrame | None = None) -> DataFrame:
     """College math and English completions per student key in the window."""
-    return (student_terms(w, rules).groupBy(*STUDENT_KEY)
+    return (_terms(w, rules, terms).groupBy(*STUDENT_KEY)
             .agg(F.sum("college_math_complete").cast("bigint").alias("college_math_complete_p"),
                  F.sum("college_english_complete").cast("bigint")
                  .alias("college_english_complete_p")))
 
 
-def first_year_activity(w: Warehouse, rules: CohortRules = DEFAULT_RULES) -> DataFrame:
+def first_year_activity(w: Warehouse, rules: CohortRules = DEFAULT_RULES,
+                        terms: DataFrame | None = None) -> DataFrame:
     """Pell vote and gateway course counts per student key."""
-    return (student_terms(w, rules).groupBy(*STUDENT_KEY)
+    return (_terms(w, rules, terms).groupBy(*STUDENT_KEY)
             .agg(F.sum("pell_score").cast("bigint").alias("pell_score"),
                  *[F.sum(c).cast("bigint").alias(c) for c in COUNTS]))
 
 
-def pell_status(w: Warehouse, rules: CohortRules = DEFAULT_RULES) -> DataFrame:
+def pell_status(w: Warehouse, rules: CohortRules = DEFAULT_RULES,
+                terms: DataFrame | None = None) -> DataFrame:
     """Pell status per student key, as stored and as reported."""
     status = R.pell_status(F.col("pell_score"))
-    return first_year_activity(w, rules).select(
+    return first_year_activity(w, rules, terms).select(
         *STUDENT_KEY, "pell_score", status.alias("pell_efc_eligible"),
         R.pell_reported(status).alias("pell_reported"))
 
 
-def full_part_time(w: Warehouse, rules: CohortRules = DEFAULT_RULES) -> DataFrame:
+def full_part_time(w: Warehouse, rules: CohortRules = DEFAULT_RULES,
+                   terms: DataFrame | None = None) -> DataFrame:
     """Full- and part-time status per student key and entry term code."""
-    rolled = with_student_totals(student_terms(w, rules), rules)
+    rolled = with_student_totals(_terms(w, rules, terms), rules)
     per_entry = rolled.select(*STUDENT_KEY, "first_inst_enroll_term",
                               "ft_sch_att", "st_sch_att").distinct()
     entry_term = F.col("first_inst_enroll_term")

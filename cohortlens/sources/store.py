@@ -13,9 +13,13 @@ from __future__ import annotations
 
 import hashlib
 import tempfile
+import time
+import uuid
+from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 SUMMARY_SCHEMA = T.StructType([
@@ -87,13 +91,49 @@ def input_signature(spark: SparkSession, paths: list[str]) -> str:
     return dataset_tag(*parts)
 
 
-def is_committed(spark: SparkSession, path: str) -> bool:
-    """Whether a Spark write to ``path`` finished (its ``_SUCCESS`` marker exists)."""
+def publish(spark: SparkSession, path: str, write: Callable[[str], None]) -> str:
+    """Write a new version of the output at ``path`` and make it the current one.
+
+    ``write`` fills a new folder. Only when it is complete does a row in
+    ``published`` point to it, so readers keep the version before until then,
+    also when a run stops half-way. Older versions stay for open readers and
+    are left to the workspace's retention.
+    """
+    folder = f"{path}/{uuid.uuid4().hex}"
+    write(folder)
+    (spark.range(0, 1, 1, 1).select(F.lit(time.time_ns()).alias("at"), F.lit(folder).alias("folder"))
+     .write.mode("append").parquet(f"{path}/published"))
+    return folder
+
+
+def published(spark: SparkSession, path: str) -> str | None:
+    """Folder of the current version at ``path``, or None before the first."""
     try:
-        spark.read.text(f"{path}/_SUCCESS").schema
-        return True
+        versions = spark.read.schema("at long, folder string").parquet(f"{path}/published")
+        return versions.agg(F.max_by("folder", "at")).first()[0]
     except AnalysisException:
-        return False
+        return None
+
+
+def _bucket_table(folder: str) -> str:
+    return f"stage_{folder.rsplit('/', 1)[-1]}"
+
+
+def write_bucketed(df: DataFrame, folder: str, key: str, buckets: int) -> None:
+    """Store ``df`` in ``buckets`` files by a hash of ``key``."""
+    (df.repartition(buckets, key).write.bucketBy(buckets, key).option("path", folder)
+     .saveAsTable(_bucket_table(folder)))
+
+
+def read_bucketed(spark: SparkSession, folder: str, key: str, buckets: int) -> DataFrame:
+    """Rows stored by ``write_bucketed``; grouping them by ``key`` and more needs no shuffle."""
+    table = _bucket_table(folder)
+    if not spark.catalog.tableExists(table):  # stored by another application
+        columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}"
+                            for f in spark.read.parquet(folder).schema.fields)
+        spark.sql(f"CREATE TABLE {table} ({columns}) USING parquet "
+                  f"CLUSTERED BY ({key}) INTO {buckets} BUCKETS LOCATION '{folder}'")
+    return spark.table(table)
 
 
 def clustered_for_write(df: DataFrame, partition_col: str, *spread_cols: str) -> DataFrame:
