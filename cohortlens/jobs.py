@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from cohortlens import catalog
 from cohortlens.config import DEFAULT_RULES, CohortRules
-from cohortlens.plans import activity, cohort, person_history, quality, reports
+from cohortlens.plans import activity, cohort, early_alert, person_history, quality, reports
 from cohortlens.sources import store
 from cohortlens.sources.schemas import TABLE_NAMES
 from cohortlens.sources.tables import Warehouse, table_path
@@ -148,6 +148,11 @@ def gateway_course_order(spark: SparkSession, base_dir: str) -> DataFrame:
     return cohort.gateway_course_order(_warehouse(spark, base_dir))
 
 
+def gateway_early_alert(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Chance to complete the gateway courses, for entrants from academic year 2020 on."""
+    return early_alert.gateway_early_alert(stored_student_terms(spark, base_dir), first_year=2020)
+
+
 # --------------------------------------------------------------------------
 # Reports (all read the stored summary)
 # --------------------------------------------------------------------------
