@@ -13,20 +13,31 @@ from __future__ import annotations
 
 import heapq
 import json
+import re
 from collections.abc import Iterator
 from functools import lru_cache
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 PRE_TOKEN = regex.compile(
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
-#: Pre-tokens whose ids a worker remembers; the memory is emptied when full.
-REMEMBERED = 300_000
+#: The same for texts of ASCII alone, which most are; finds them in a quarter of the time.
+ASCII_PRE_TOKEN = re.compile(
+    r"'s|'t|'re|'ve|'m|'ll|'d| ?[A-Za-z]+| ?[0-9]+| ?[^\sA-Za-z0-9]+|\s+(?!\S)|\s+", re.ASCII)
+#: Bytes of pre-tokens and their ids that a worker remembers in each of two parts.
+REMEMBERED = 48 << 20
+#: Longer pre-tokens are not remembered: they hardly ever come again.
+LONGEST = 64
+
+
+def pre_tokens(text: str) -> list[str]:
+    return (ASCII_PRE_TOKEN if text.isascii() else PRE_TOKEN).findall(text)
 
 
 def byte_alphabet() -> dict[str, int]:
@@ -37,17 +48,26 @@ def byte_alphabet() -> dict[str, int]:
 
 
 class _Memory(dict):
-    """Ids of the pre-tokens seen so far, packed as 32-bit integers."""
+    """Ids of the latest pre-tokens, packed as 32-bit integers.
+
+    When it is full, its content moves to ``older``, replacing what was there;
+    what is asked for again comes back, so frequent pre-tokens stay.
+    """
 
     def __init__(self, encode_bytes):
         super().__init__()
-        self._encode_bytes = encode_bytes
+        self._encode_bytes, self._older, self._room = encode_bytes, {}, REMEMBERED
 
     def __missing__(self, piece: str) -> bytes:
-        if len(self) >= REMEMBERED:
-            self.clear()
-        ids = np.array(self._encode_bytes(piece.encode("utf-8")), np.int32).tobytes()
-        self[piece] = ids
+        ids = self._older.get(piece)
+        if ids is None:
+            ids = np.array(self._encode_bytes(piece.encode("utf-8")), np.int32).tobytes()
+        if len(piece) <= LONGEST:
+            if self._room <= 0:
+                self._older, self._room = dict(self), REMEMBERED
+                self.clear()
+            self[piece] = ids
+            self._room -= 200 + 4 * len(piece) + len(ids)  # with the objects' own size
         return ids
 
 
@@ -72,6 +92,7 @@ class ByteBpe:
         self.added = {t["content"]: t["id"] for t in spec["added_tokens"]}
         for content, i in self.added.items():
             self.strings[i] = content.encode("utf-8")
+        self._pieces = pa.array(self.strings, pa.large_binary())
         self._added_split = regex.compile(
             "(" + "|".join(regex.escape(t) for t in sorted(self.added, key=len, reverse=True)) + ")"
         ) if self.added else None
@@ -120,10 +141,10 @@ class ByteBpe:
         """Ids of a whole text as 32-bit integers."""
         remembered = self._memory.__getitem__
         if self._added_split is None or not any(t in text for t in self.added):
-            return b"".join(map(remembered, PRE_TOKEN.findall(text)))
+            return b"".join(map(remembered, pre_tokens(text)))
         return b"".join(
             np.int32(self.added[part]).tobytes() if part in self.added
-            else b"".join(map(remembered, PRE_TOKEN.findall(part)))
+            else b"".join(map(remembered, pre_tokens(part)))
             for part in self._added_split.split(text))
 
     def encode(self, text: str) -> list[int]:
@@ -134,10 +155,22 @@ class ByteBpe:
 
     def count(self, text: str) -> int:
         """Tokens of a text without special tokens, whose strings are ordinary text here."""
-        return len(b"".join(map(self._memory.__getitem__, PRE_TOKEN.findall(text)))) // 4
+        return len(b"".join(map(self._memory.__getitem__, pre_tokens(text)))) // 4
 
     def decode(self, ids: list[int]) -> str:
-        return b"".join(map(self.strings.__getitem__, ids)).decode("utf-8", "replace")
+        return self.decode_all(pa.array([ids], pa.list_(pa.int32())))[0].as_py()
+
+    def decode_all(self, rows: pa.ListArray) -> pa.Array:
+        """Texts of many rows of ids at once: their strings, looked up and laid end to end."""
+        pieces = self._pieces.take(rows.flatten())
+        sizes = pc.fill_null(pc.list_value_length(rows), 0).to_numpy()
+        ends = np.frombuffer(pieces.buffers()[1], np.int64, len(pieces) + 1)[np.cumsum(np.append(0, sizes))]
+        texts = pa.LargeBinaryArray.from_buffers(
+            pa.large_binary(), len(rows), [None, pa.py_buffer(ends.tobytes()), pieces.buffers()[2]])
+        try:
+            return texts.cast(pa.large_string())
+        except pa.ArrowInvalid:  # some row is not valid UTF-8
+            return pa.array([t.as_py().decode("utf-8", "replace") for t in texts], pa.large_string())
 
 
 @lru_cache(maxsize=2)
@@ -165,7 +198,7 @@ class BpeColumns:
         def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             bpe = loaded(shared.value)
             for rows in batches:
-                yield pa.array([bpe.decode(ids.as_py() or []) for ids in rows], pa.string())
+                yield bpe.decode_all(rows).cast(pa.string())
 
         self._encode, self._decode = encode, decode
 

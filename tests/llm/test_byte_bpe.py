@@ -10,7 +10,8 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from cohortlens.llm.byte_bpe import BpeColumns, ByteBpe
+from cohortlens.llm import byte_bpe
+from cohortlens.llm.byte_bpe import ASCII_PRE_TOKEN, PRE_TOKEN, BpeColumns, ByteBpe
 
 VOCABULARY = Path(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 ODD = ["", " ", "a", "  two  spaces \n\n end ", "it's we'll I'D", "naïve café 日本語 🙂\U0001F469‍\U0001F680",
@@ -42,6 +43,21 @@ def test_cut_characters_decode_as_the_library_does(bpe, library):
         assert bpe.decode(ids[i:]) == library.decode(ids[i:], skip_special_tokens=False)
 
 
+@settings(max_examples=300, deadline=None)
+@given(st.text(st.characters(max_codepoint=127), max_size=40))
+def test_plain_texts_are_cut_like_all_others(text):
+    assert ASCII_PRE_TOKEN.findall(text) == PRE_TOKEN.findall(text)
+
+
+def test_memory_is_bounded_and_changes_no_ids(library, monkeypatch):
+    monkeypatch.setattr(byte_bpe, "REMEMBERED", 3000)
+    bpe = ByteBpe(VOCABULARY.read_text())
+    words = [f" word{i % 37} and{i % 11}" for i in range(500)] + [" " + "long" * 1000]
+    for word in words:
+        assert bpe.encode(word) == library.encode(word, add_special_tokens=False).ids
+    assert len(bpe._memory) < 20 and len(bpe._memory._older) < 20
+
+
 def test_columns(spark, bpe, library):
     columns = BpeColumns(spark, VOCABULARY)
     rows = [(i, t) for i, t in enumerate([*ODD, None, ODD[3], "word " * 100_000])]
@@ -51,4 +67,7 @@ def test_columns(spark, bpe, library):
         text = row.text or ""
         assert row.ids == library.encode(text, add_special_tokens=False).ids
         assert row.back == text
+    cut = spark.createDataFrame([([9, 158],), ([],), (None,), (bpe.encode("é")[:1] + bpe.encode("日")[:1],)], "ids array<int>")
+    assert [r.back for r in cut.select(columns.decode("ids").alias("back")).collect()] == [
+        library.decode(r.ids or [], skip_special_tokens=False) for r in cut.collect()]
     assert out.filter("false").select(columns.decode("ids")).count() == 0
