@@ -32,7 +32,7 @@ from cohortlens.llm.blocks import linked, longs, mixed, overlaps, whole_groups
 from cohortlens.llm.components import components
 from cohortlens.llm.tables import stored, text_key
 
-SHINGLE, COORDINATES = 5, 64
+SHINGLE, COORDINATES = 5, 128
 #: Buckets up to this size are compared at once, and up to a block's size after ``EARLY`` splits.
 SMALL, EARLY, BLOCK = 64, 3, 500
 #: Splits after which every large bucket is compared whole, as later ones mostly repeat coordinates.
