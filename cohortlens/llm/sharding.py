@@ -63,8 +63,9 @@ def interleave(rows: DataFrame, shards: int, seed: int = 17, key: str = "doc_id"
         F.xxhash64(F.lit(seed + 1), *[F.col(c) for c in (key, *others)]).alias("tie"))
     by_source = _ranked(shuffled, ["stratum"], F.col("draw") / F.lit(2.0 ** 64) + 0.5, slices,
                         ["draw", "tie"], "source_rank")
-    placed = by_source.withColumn(
-        "fraction", (F.col("source_rank") - 0.5) / F.col("source_rank_of"))
+    # an offset of its own for each source, or all sources of one row would meet in the middle
+    offset = F.pmod(F.xxhash64(F.lit(seed + 2), "stratum"), F.lit(1 << 20)) / (1 << 20)
+    placed = by_source.withColumn("fraction", (F.col("source_rank") - offset) / F.col("source_rank_of"))
     spread = _ranked(placed.withColumn("everything", F.lit(0)), ["everything"], F.col("fraction"),
                      slices, ["fraction", "stratum", "source_rank"], "position")
     n = max(total, 1)

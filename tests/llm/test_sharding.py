@@ -23,3 +23,10 @@ def test_every_shard_matches_the_mixture(spark):
     assert sorted(out, key=str) == sorted(again, key=str)
     assert interleave(docs.filter("false"), 7).count() == 0
     assert sorted(r.shard for r in interleave(docs.limit(3), 24).collect()) == [0, 8, 16]
+
+
+def test_small_sources_spread_over_all_shards(spark):
+    docs = spark.range(2400).selectExpr("id as doc_id", "if(id % 2 = 0, 'hot', concat('s', id)) as source")
+    out = interleave(docs, 24, slice_rows=200)
+    alone = [r["count"] for r in out.filter("source != 'hot'").groupBy("shard").count().collect()]
+    assert len(alone) == 24 and min(alone) >= 25 and max(alone) <= 75
