@@ -33,7 +33,7 @@ def _lines(text: str):
 
 def _key(line):
     """Lines are compared without the white space around them; blank lines have no key."""
-    bare = F.trim(line)
+    bare = F.btrim(line, F.lit(" \t\r\v\f"))
     return F.when(bare != "", F.xxhash64(bare))
 
 

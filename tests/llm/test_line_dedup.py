@@ -51,3 +51,12 @@ def test_only_copies_stay_whole(spark):
     got = {r.doc_id: r.text for r in remove_boilerplate(docs, min_sites=5).collect()}
     expected = [p[0] for p in short + long] + ["\n".join(p) for p in whole + copied]
     assert [got[i] for i in range(len(pages))] == expected
+
+
+def test_line_ends_of_either_kind(spark):
+    # invented pages: the same footer, on half of the sites with CRLF
+    ends = ["\n", "\r\n"]
+    docs = spark.createDataFrame(
+        [(i, f"s{i}", f"page {i} has words of its own{ends[i % 2]}\tThe footer{ends[i % 2]}") for i in range(16)],
+        "doc_id long, source string, text string")
+    assert {r.n_removed for r in remove_boilerplate(docs, min_sites=10).collect()} == {1}
