@@ -22,7 +22,7 @@ Edit = tuple[int, int, str]  # characters from start to end become the string
 
 #: Mail and network addresses, credentials and long numbers.
 PRIVATE = re.compile(
-    r"[\w.+-]+@[\w-]+(?:\.[\w-]+)+|(?<![\w.])\d{1,3}(?:\.\d{1,3}){3}(?![\w.])"
+    r"(?<![\w.+-])[\w.+-]++@[\w-]+(?:\.[\w-]+)+(?:\+[\w.+-]*+@[\w-]+(?:\.[\w-]+)+)*|(?<![\w.])\d{1,3}(?:\.\d{1,3}){3}(?![\w.])"
     r"|(?<=password=)\S+|(?<!\w)\+?\d[\d -]{7,}\d(?!\w)")
 #: Every match of ``PRIVATE`` holds one of these or follows it; most texts have none.
 HINT = re.compile(r"[@=\d]")
@@ -116,10 +116,12 @@ class CountTree:
             taken -= len(self._pieces[last])
             last += 1
         self.encoded += sum(map(len, found))
-        self._put(first, "".join(found), sum(map(self._count, found)))
-        for leaf in range(first + 1, last):
-            if self._pieces[leaf]:
-                self._put(leaf, "", 0)
+        # one pre-token a leaf where they fit, so that the next edit nearby finds short leaves again
+        each = -(-len(found) // (last - first)) or 1
+        for i, leaf in enumerate(range(first, last)):
+            part = found[i * each:(i + 1) * each]
+            if part or self._pieces[leaf]:
+                self._put(leaf, "".join(part), sum(map(self._count, part)))
 
 
 def redactions(text: str) -> Iterable[Edit]:

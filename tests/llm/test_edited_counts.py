@@ -10,7 +10,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from cohortlens.llm.byte_bpe import ByteBpe
-from cohortlens.llm.edited_counts import CountTree, edited_counts
+from cohortlens.llm.edited_counts import CountTree, edited_counts, redactions
 
 VOCABULARY = Path(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 SOME_TEXT = st.text(st.sampled_from("ab'sl 1\n.é"), max_size=40)
@@ -38,6 +38,19 @@ def test_only_the_neighbourhood_is_encoded(bpe):
     assert tree.encoded < 60
 
 
+def test_close_edits_and_long_words_stay_cheap(bpe):
+    # addresses made up for this test
+    text = ",".join(f"a{i}@mail.example" for i in range(100_000))
+    planned = list(redactions(text))
+    tree = CountTree(text, bpe.count_piece)
+    for edit in planned:
+        tree.replace(*edit)
+    assert len(planned) == 100_000 and tree.text() == ",".join(["[private]"] * 100_000)
+    assert tree.encoded < 3 * len(text)
+    assert list(redactions("Ab1+" * 250_000)) == []
+    assert [e[:2] for e in redactions("x a@b.example+c@d.example y")] == [(2, 25)]
+
+
 def test_documents(spark, bpe):
     # addresses and a password made up for this test
     rows = [(1, "write to ann@mail.example now"), (2, None), (3, ""), (4, "from 10.1.2.3, password=abc1 x"),
