@@ -1,9 +1,8 @@
 """Finding the entrants whose inputs changed since an earlier run.
 
-New fact rows are recognised by ``loaded_at``. The other seven inputs are
-corrected in place and carry no load time, so a run keeps a fingerprint of
-their rows per key, and the next run compares: a corrected person, a moved
-first enrollment, a closed campus or a reclassified course leads to the
+A run keeps a fingerprint of each input's rows per key, and the next run
+compares: a fact row that came, went or was corrected, a corrected person, a
+moved first enrollment, a closed campus or a reclassified course leads to the
 persons that it touches, and only those are recomputed.
 """
 
@@ -18,6 +17,7 @@ from cohortlens.sources.tables import Warehouse
 
 #: Key column of each fingerprinted input.
 KEYS = {
+    "fact_enrollments": "person_key", "fact_course_enrollments": "person_key",
     "dim_person": "person_key", "mv_first_enroll": "person_key", "dim_campus": "campus_key",
     "dim_institution": "institution_key", "dim_ipeds_cip": "ipeds_cip_key",
     "dim_course": "course_key", "dim_term": "term_key",
@@ -63,16 +63,14 @@ def _changed_keys(before: DataFrame, after: DataFrame, source: str) -> DataFrame
             .select(F.col("key").alias(KEYS[source]), "offered_term").distinct())
 
 
-def changed_persons(w: Warehouse, before: DataFrame, after: DataFrame, mark) -> DataFrame:
+def changed_persons(w: Warehouse, before: DataFrame, after: DataFrame) -> DataFrame:
     """``person_key`` (repeats possible) of everyone whose summary inputs changed.
 
-    ``before`` and ``after`` are ``fingerprints`` of the last run and of
-    ``w``; fact rows count as new when loaded after ``mark``.
+    ``before`` and ``after`` are ``fingerprints`` of the last run and of ``w``.
     """
     def keys(source: str) -> DataFrame:
         return _changed_keys(before, after, source)
 
-    new = F.col("loaded_at") > F.lit(mark).cast("timestamp")
     enrollments, courses = w.fact_enrollments, w.fact_course_enrollments
     subjects = w.dim_course.join(keys("dim_ipeds_cip"), "ipeds_cip_key", "left_semi")
     offerings = _union([
@@ -82,7 +80,7 @@ def changed_persons(w: Warehouse, before: DataFrame, after: DataFrame, mark) ->
         F.col("term_key").alias("first_inst_enroll_term_key"))
     touched = [
         keys("dim_person"), keys("mv_first_enroll"),
-        enrollments.where(new), courses.where(new),
+        keys("fact_enrollments"), keys("fact_course_enrollments"),
         enrollments.join(keys("dim_campus"), "campus_key", "left_semi"),
         enrollments.join(keys("dim_institution"), "institution_key", "left_semi"),
         courses.join(offerings, ["course_key", "term_key"], "left_semi"),

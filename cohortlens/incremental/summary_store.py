@@ -3,12 +3,15 @@
 Layout under one root folder (on a cluster, inside the shared checkpoint
 folder):
 
-* ``versions/version=<n>/academic_year=<y>/...``: the full summary as of run
-  ``n``, partitioned by academic year;
+* ``versions/version=<n>/academic_year=<y>/...``: the summary rows of each
+  academic year that run ``n`` changed;
+* ``years/version=<n>/``: for every academic year of the summary as of run
+  ``n``, the version whose folder holds its rows;
 * ``marks/version=<n>/``: one row per committed run: the load mark reached
   (largest ``loaded_at`` taken in) and the number of rows written;
-* ``fingerprints/version=<n>/`` and ``changed_ids/version=<n>/``: hashes of the
-  inputs without a load time, and the entrants that the run recomputed.
+* ``fingerprints/version=<n>/``, ``changed_ids/version=<n>/`` and
+  ``fresh/version=<n>/``: hashes of the inputs, the entrants that the run
+  recomputed, and their new rows.
 
 A run writes its version first and its mark last, so a version without a
 mark is ignored; a rerun after a stop rewrites the same version number and
@@ -33,7 +36,7 @@ from pyspark.sql import types as T
 from cohortlens.config import DEFAULT_RULES, CohortRules
 from cohortlens.incremental import changes
 from cohortlens.plans import cohort
-from cohortlens.sources.store import SUMMARY_SCHEMA, write_summary
+from cohortlens.sources.store import SUMMARY_PARTITION, SUMMARY_SCHEMA, write_summary
 from cohortlens.sources.tables import Warehouse
 
 SUMMARY_COLUMNS = [f.name for f in SUMMARY_SCHEMA.fields]
@@ -44,6 +47,9 @@ MARK_SCHEMA = T.StructType([
 ])
 VERSIONED_SCHEMA = T.StructType(SUMMARY_SCHEMA.fields + [
     T.StructField("version", T.LongType(), True)])
+YEARS_SCHEMA = "academic_year int, held_in bigint"
+#: Folder of the rows without an academic year.
+NO_YEAR = "__HIVE_DEFAULT_PARTITION__"
 
 
 @dataclass(frozen=True)
@@ -79,9 +85,18 @@ class SummaryStore:
         row = marks.orderBy(F.col("version").desc()).select("version", "load_mark").first()
         return None if row is None else Commit(int(row["version"]), row["load_mark"])
 
+    def years(self, version: int) -> DataFrame:
+        """``academic_year`` and the version that its rows are ``held_in``, as of one run."""
+        return self.spark.read.schema(YEARS_SCHEMA).parquet(f"{self.root}/years/version={version}")
+
     def read_version(self, version: int) -> DataFrame:
-        path = f"{self.versions_path}/version={version}"
-        return self.spark.read.schema(SUMMARY_SCHEMA).parquet(path).select(*SUMMARY_COLUMNS)
+        folders = [f"{self.versions_path}/version={r.held_in}/{SUMMARY_PARTITION}="
+                   f"{NO_YEAR if r.academic_year is None else r.academic_year}"
+                   for r in self.years(version).collect()]  # no more than the calendar has years
+        if not folders:
+            return self.spark.createDataFrame([], SUMMARY_SCHEMA)
+        return (self.spark.read.schema(VERSIONED_SCHEMA).option("basePath", self.versions_path)
+                .parquet(*folders).select(*SUMMARY_COLUMNS))
 
     def current(self) -> DataFrame:
         commit = self.latest()
@@ -91,12 +106,15 @@ class SummaryStore:
 
     def history(self) -> DataFrame:
         """Every committed version's rows, with a ``version`` column."""
-        committed = self.commits().select("version")
         try:
             rows = self.spark.read.schema(VERSIONED_SCHEMA).parquet(self.versions_path)
+            years = self.spark.read.schema(YEARS_SCHEMA + ", version bigint").parquet(f"{self.root}/years")
         except AnalysisException:
             return self.spark.createDataFrame([], VERSIONED_SCHEMA)
-        return rows.join(committed, "version", "left_semi").select(*SUMMARY_COLUMNS, "version")
+        years = years.join(self.commits().select("version"), "version", "left_semi").select(
+            F.col("academic_year").alias("year"), "held_in", F.col("version").alias("as_of"))
+        held = rows.join(years, (rows.version == years.held_in) & rows.academic_year.eqNullSafe(years.year))
+        return held.select(*SUMMARY_COLUMNS, F.col("as_of").alias("version"))
 
     def keep(self, rows: DataFrame, kind: str, version: int) -> DataFrame:
         """Write what a run found out under ``<kind>/version=<n>``; returns the written rows."""
@@ -112,16 +130,39 @@ class SummaryStore:
         except AnalysisException:
             return None
 
-    def commit(self, version: int, summary: DataFrame, load_mark) -> DataFrame:
-        """Write ``summary`` as ``version``, then record its mark; returns the stored rows."""
+    def commit(self, version: int, summary: DataFrame, load_mark,
+               untouched: DataFrame | None = None) -> DataFrame:
+        """Write ``summary`` as ``version``, then record its mark; returns the stored rows.
+
+        ``untouched`` lists academic years (as ``years`` does) that the version
+        takes over from earlier ones, and that ``summary`` has no rows of.
+        """
         path = f"{self.versions_path}/version={version}"
         write_summary(summary, path)
+        years = (self.spark.read.schema(SUMMARY_SCHEMA).parquet(path).select(SUMMARY_PARTITION).distinct()
+                 .withColumn("held_in", F.lit(version).cast("bigint")))
+        self.keep(years if untouched is None else years.unionByName(untouched), "years", version)
         stored = self.read_version(version)
         mark = stored.agg(F.count(F.lit(1)).alias("summary_rows")).select(
             F.lit(load_mark).cast("timestamp").alias("load_mark"), "summary_rows")
         mark.write.mode("overwrite").parquet(f"{self.marks_path}/version={version}")
         return stored
 
+    def replace_entrants(self, version: int, previous: int, ids: DataFrame, fresh: DataFrame,
+                         load_mark) -> DataFrame:
+        """Commit version ``previous`` with ``fresh`` in place of all rows of ``ids``.
+
+        Only academic years in which these entrants had or have rows are written.
+        """
+        fresh = self.keep(fresh.select(*SUMMARY_COLUMNS), "fresh", version)
+        before = self.read_version(previous)
+        gone = before.join(ids, "hei_person_id", "left_semi")
+        touched = gone.select(SUMMARY_PARTITION).unionByName(fresh.select(SUMMARY_PARTITION)).distinct()
+        year = F.coalesce(SUMMARY_PARTITION, F.lit(-1))
+        within = year.isin([-1 if r[0] is None else r[0] for r in touched.collect()])
+        kept = before.where(within).join(ids, "hei_person_id", "left_anti").select(*SUMMARY_COLUMNS)
+        return self.commit(version, kept.unionByName(fresh), load_mark, self.years(previous).where(~within))
+
 
 def load_mark(w: Warehouse) -> object:
     """Largest ``loaded_at`` over the two fact tables (one scalar)."""
@@ -142,12 +183,6 @@ def summary_for_ids(w: Warehouse, ids: DataFrame,
     return cohort.student_summary(scoped, rules).join(ids, "hei_person_id", "left_semi")
 
 
-def merge_entrants(stored: DataFrame, fresh: DataFrame, ids: DataFrame) -> DataFrame:
-    """Stored rows of other entrants plus the recomputed rows of ``ids``."""
-    kept = stored.join(ids, "hei_person_id", "left_anti").select(*SUMMARY_COLUMNS)
-    return kept.unionByName(fresh.select(*SUMMARY_COLUMNS))
-
-
 def refresh(w: Warehouse, store: SummaryStore, rules: CohortRules = DEFAULT_RULES) -> DataFrame:
     """Bring the stored summary up to date with ``w``; returns the stored rows.
 
@@ -163,12 +198,11 @@ def refresh(w: Warehouse, store: SummaryStore, rules: CohortRules = DEFAULT_RULE
     after = store.keep(changes.fingerprints(w), "fingerprints", version)
     if before is None or last.load_mark is None:
         return store.commit(version, cohort.student_summary(w, rules), mark)
-    persons = changes.changed_persons(w, before, after, last.load_mark)
+    persons = changes.changed_persons(w, before, after)
     ids = store.keep(changes.entrant_ids(before, after, persons), "changed_ids", version)
     if ids.isEmpty() and mark == last.load_mark:
         return store.read_version(last.version)
-    merged = merge_entrants(store.read_version(last.version), summary_for_ids(w, ids, rules), ids)
-    return store.commit(version, merged, mark)
+    return store.replace_entrants(version, last.version, ids, summary_for_ids(w, ids, rules), mark)
 
 
 ENTRANT_KEY = ["hei_person_id", "campus_key", "first_inst_enroll_term_key"]

@@ -310,8 +310,8 @@ def start_summary_stream(spark: SparkSession, static: Warehouse, course_landing:
     enter a cohort) and summed into keyed state (``EntrantParts``). Each
     micro-batch thus yields the summed inputs of the entrants it touched;
     their summary rows are recomputed from those and the static tables,
-    merged into the previous summary version and committed as version
-    ``batch_id + 1``. A replayed batch restores the state of the batch
+    put in place of the earlier ones and committed as version
+    ``batch_id + 1``, which writes only the academic years they are in. A replayed batch restores the state of the batch
     before and rewrites the same version, so nothing is lost or counted
     twice.
     """
@@ -355,13 +355,8 @@ def _start_summary_query(spark: SparkSession, static: Warehouse, course_landing:
             version = batch_id + 1
             previous = store.latest(before=version)
             fresh = summary_of_parts(static, batch, touched, rules)
-            if previous is None:
-                merged = fresh
-            else:
-                kept = store.read_version(previous.version).join(
-                    touched, "hei_person_id", "left_anti")
-                merged = kept.unionByName(fresh.select(*kept.columns))
-            stored = store.commit(version, merged, mark)
+            stored = (store.commit(version, fresh, mark) if previous is None else
+                      store.replace_entrants(version, previous.version, touched, fresh, mark))
             if with_report:
                 report = reports.gateway_report(stored, static.dim_term, static.dim_campus, rules)
                 report.write.mode("overwrite").parquet(f"{folders.reports}/version={version}")

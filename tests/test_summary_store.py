@@ -95,3 +95,22 @@ def test_refresh_sees_corrections_without_new_fact_rows(spark, tmp_path, small_d
     assert store.latest().version == 4
     refresh(renamed, store)
     assert store.latest().version == 4
+
+
+def test_refresh_follows_removed_rows_and_writes_only_their_years(spark, tmp_path, small_dir):
+    now = Warehouse.load(spark, small_dir)
+    store = SummaryStore(spark, str(tmp_path / "summary"))
+    first = refresh(now, store)
+    someone = first.where("ft_sch_att > 0").orderBy("hei_person_id").first()
+    person = now.dim_person.where(F.col("hei_person_id") == someone.hei_person_id).first().person_key
+    taken = now.fact_course_enrollments
+    removed = taken.where(F.col("person_key") == person).orderBy(F.desc("credit_hours")).first()
+    fewer = now.replace(fact_course_enrollments=taken.where(
+        ~((F.col("person_key") == person) & (F.col("course_key") == removed.course_key))))
+    second = refresh(fewer, store)
+    assert spark_bag(second) == spark_bag(cohort.student_summary(fewer)) != spark_bag(first)
+    years = {r.academic_year for r in first.where(F.col("hei_person_id") == someone.hei_person_id).collect()}
+    written = {f.parent.name for f in (tmp_path / "summary/versions/version=2").rglob("*.parquet")}
+    assert written == {f"academic_year={y}" for y in years}
+    assert first.select("academic_year").distinct().count() > len(years)
+    assert spark_bag(store.history().where("version = 2").drop("version")) == spark_bag(second)
