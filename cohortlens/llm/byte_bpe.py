@@ -31,7 +31,7 @@ PRE_TOKEN = regex.compile(
 ASCII_PRE_TOKEN = re.compile(
     r"'s|'t|'re|'ve|'m|'ll|'d| ?[A-Za-z]+| ?[0-9]+| ?[^\sA-Za-z0-9]+|\s+(?!\S)|\s+", re.ASCII)
 #: Bytes of pre-tokens and their ids that a worker remembers in each of two parts.
-REMEMBERED = 48 << 20
+REMEMBERED = 96 << 20
 #: Longer pre-tokens are not remembered: they hardly ever come again.
 LONGEST = 64
 
