@@ -9,9 +9,9 @@ folder):
   ``n``, the version whose folder holds its rows;
 * ``marks/version=<n>/``: one row per committed run: the load mark reached
   (largest ``loaded_at`` taken in) and the number of rows written;
-* ``fingerprints/version=<n>/``, ``changed_ids/version=<n>/`` and
-  ``fresh/version=<n>/``: hashes of the inputs, the entrants that the run
-  recomputed, and their new rows.
+* ``fingerprints/version=<n>/``, ``changed_ids/version=<n>/``,
+  ``fresh/version=<n>/`` and ``gone/version=<n>/``: hashes of the inputs, the
+  entrants that the run recomputed, their new rows and their old ones.
 
 A run writes its version first and its mark last, so a version without a
 mark is ignored; a rerun after a stop rewrites the same version number and
@@ -156,13 +156,19 @@ class SummaryStore:
         """
         fresh = self.keep(fresh.select(*SUMMARY_COLUMNS), "fresh", version)
         before = self.read_version(previous)
-        gone = before.join(ids, "hei_person_id", "left_semi")
+        gone = self.keep(before.join(ids, "hei_person_id", "left_semi"), "gone", version)
         touched = gone.select(SUMMARY_PARTITION).unionByName(fresh.select(SUMMARY_PARTITION)).distinct()
         year = F.coalesce(SUMMARY_PARTITION, F.lit(-1))
         within = year.isin([-1 if r[0] is None else r[0] for r in touched.collect()])
         kept = before.where(within).join(ids, "hei_person_id", "left_anti").select(*SUMMARY_COLUMNS)
         return self.commit(version, kept.unionByName(fresh), load_mark, self.years(previous).where(~within))
 
+    def replaced(self, version: int) -> tuple[DataFrame, DataFrame]:
+        """The rows that ``replace_entrants`` put into a version, and those it took out."""
+        inserted, removed = (self.spark.read.schema(SUMMARY_SCHEMA).parquet(
+            f"{self.root}/{kind}/version={version}") for kind in ("fresh", "gone"))
+        return inserted, removed
+
 
 def load_mark(w: Warehouse) -> object:
     """Largest ``loaded_at`` over the two fact tables (one scalar)."""

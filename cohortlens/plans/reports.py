@@ -134,9 +134,13 @@ def labelled_categories(summary: DataFrame, dim_term: DataFrame, dim_campus: Dat
                         institution_code: str | None = None,
                         extra: Sequence[str] = ()) -> DataFrame:
     """Category rows of reported semesters, labelled and named by active campus."""
-    calendar = lookup(report_calendar(dim_term, rules))
-    return (report_categories(summary, dim_term, institution_code, extra)
-            .join(calendar, "new_term_key")
+    return _labelled(report_categories(summary, dim_term, institution_code, extra),
+                     dim_term, dim_campus, rules)
+
+
+def _labelled(rows: DataFrame, dim_term: DataFrame, dim_campus: DataFrame,
+              rules: CohortRules) -> DataFrame:
+    return (rows.join(lookup(report_calendar(dim_term, rules)), "new_term_key")
             .join(_active_campus_names(dim_campus), "campus_key"))
 
 
@@ -158,6 +162,41 @@ def gateway_report(summary: DataFrame, dim_term: DataFrame, dim_campus: DataFram
         {"total_cohort": count_cell, "gateway_me": sum_cell("gateway_me")})
 
 
+CELL_KEYS = CATEGORY_COLUMNS[:-1]
+CELL_SCHEMA = ("new_term_key int, campus_key bigint, first_time string, full_time string, "
+               "pell_efc_eligible string, ctgy string, ctgy_code int, entrants bigint, completers bigint")
+
+
+def report_cells(summary: DataFrame, dim_term: DataFrame) -> DataFrame:
+    """Entrants and gateway completers of every group and entry semester, before any labels.
+
+    Such counts can be added and subtracted, so a report can follow a summary
+    that changes without counting it anew.
+    """
+    return (report_categories(summary, dim_term).groupBy(*CELL_KEYS)
+            .agg(F.count(F.lit(1)).alias("entrants"),
+                 F.sum("gateway_me").cast("bigint").alias("completers")))
+
+
+def changed_cells(cells: DataFrame, inserted: DataFrame, removed: DataFrame) -> DataFrame:
+    """``cells`` with those of inserted summary rows added and those of removed ones subtracted."""
+    taken = removed.withColumns({c: -F.col(c) for c in ("entrants", "completers")})
+    return (cells.unionByName(inserted).unionByName(taken).groupBy(*CELL_KEYS)
+            .agg(F.sum("entrants").alias("entrants"), F.sum("completers").alias("completers"))
+            .where(F.col("entrants") > 0))
+
+
+def gateway_report_of_cells(cells: DataFrame, dim_term: DataFrame, dim_campus: DataFrame,
+                            rules: CohortRules = DEFAULT_RULES) -> DataFrame:
+    """The gateway report from the counts that ``report_cells`` gives."""
+    def entrants(in_cell):
+        return F.coalesce(sum_cell("entrants")(in_cell), F.lit(0))
+
+    return pivot_measures(
+        _labelled(cells, dim_term, dim_campus, rules), REPORT_KEYS, "year_term",
+        semester_columns(rules), {"total_cohort": entrants, "gateway_me": sum_cell("completers")})
+
+
 def gateway_report_by_institution(summary: DataFrame, dim_term: DataFrame,
                                   dim_campus: DataFrame,
                                   rules: CohortRules = DEFAULT_RULES) -> DataFrame:

@@ -12,23 +12,21 @@ restarted from its checkpoint neither loses nor double-counts rows:
   (an anti-join on all nine columns, NULLs equal), so a replayed batch
   appends nothing twice;
 * ``start_term_hours`` keeps running totals in Spark's checkpointed state
-  store and writes each batch's updated totals to ``batch_id=<n>``
-  (overwritten on replay); the current table is the newest row per key;
-* ``start_summary_stream`` keeps each entrant's cohort inputs summed in
-  keyed state (per person and course term, and per distinct entry
-  enrollment), recomputes the summary rows of the entrants a batch touches
-  from those sums and commits summary version ``n + 1`` (and, optionally,
-  the gateway report of it) through the versioned summary store.
+  store and records each batch's updated totals in a ``RunningTable``, which
+  a replayed batch leaves as it is;
+* ``start_summary_stream`` sums the cohort inputs in the same way (per person
+  and course term, and per distinct entry enrollment), recomputes the summary
+  rows of the entrants a batch touches from those sums and commits summary
+  version ``n + 1`` (and, optionally, the gateway report of it) through the
+  versioned summary store.
 """
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
 
 from cohortlens.config import DEFAULT_RULES, CohortRules
 from cohortlens.incremental.summary_store import SummaryStore
@@ -45,6 +43,7 @@ from cohortlens.plans.cohort import (
 )
 from cohortlens.sources.schemas import SCHEMAS
 from cohortlens.sources.tables import Warehouse
+from cohortlens.streaming.running_table import RunningTable, read_or_none
 
 COURSE_COLUMNS = [f.name for f in SCHEMAS["fact_course_enrollments"].fields]
 ENROLLMENT_COLUMNS = [f.name for f in SCHEMAS["fact_enrollments"].fields]
@@ -58,6 +57,9 @@ def read_landed_stream(spark: SparkSession, landing_dir: str, table: str,
             .parquet(landing_dir))
 
 
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
 def _start(stream: DataFrame, sink, checkpoint_dir: str, output_mode: str = "append",
            run_once: bool = True) -> StreamingQuery:
     writer = (stream.writeStream.outputMode(output_mode).foreachBatch(sink)
@@ -66,11 +68,23 @@ def _start(stream: DataFrame, sink, checkpoint_dir: str, output_mode: str = "app
     return writer.start()
 
 
-def _read_or_none(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame | None:
+def _start_totals(totals: DataFrame, sink, checkpoint_dir: str, run_once: bool) -> StreamingQuery:
+    """Start a stream of running totals, whose state lies on disk rather than in memory.
+
+    The query copies the session's settings when it starts and records the
+    state store in its checkpoint, so the session's own value is put back
+    right after.
+    """
+    spark, provider = totals.sparkSession, "spark.sql.streaming.stateStore.providerClass"
+    before = spark.conf.get(provider, None)
+    spark.conf.set(provider, ROCKSDB_PROVIDER)
     try:
-        return spark.read.schema(schema).parquet(path)
-    except AnalysisException:
-        return None
+        return _start(totals, sink, checkpoint_dir, output_mode="update", run_once=run_once)
+    finally:
+        if before is None:
+            spark.conf.unset(provider)
+        else:
+            spark.conf.set(provider, before)
 
 
 # --------------------------------------------------------------------------
@@ -90,7 +104,7 @@ def start_course_dedup(spark: SparkSession, landing_dir: str, table_dir: str,
     schema = SCHEMAS["fact_course_enrollments"]
 
     def append_unseen(rows: DataFrame) -> None:
-        stored = _read_or_none(spark, table_dir, schema)
+        stored = read_or_none(spark, table_dir, schema)
         if stored is not None:
             terms = [r[0] for r in rows.select("term_key").distinct().collect()]
             known = [t for t in terms if t is not None]
@@ -113,7 +127,7 @@ def start_course_dedup(spark: SparkSession, landing_dir: str, table_dir: str,
 
 
 def deduplicated_courses(spark: SparkSession, table_dir: str) -> DataFrame:
-    stored = _read_or_none(spark, table_dir, SCHEMAS["fact_course_enrollments"])
+    stored = read_or_none(spark, table_dir, SCHEMAS["fact_course_enrollments"])
     if stored is None:
         return spark.createDataFrame([], SCHEMAS["fact_course_enrollments"])
     return stored.select(*COURSE_COLUMNS)
@@ -123,57 +137,45 @@ def deduplicated_courses(spark: SparkSession, table_dir: str) -> DataFrame:
 # Running hours per person and term
 # --------------------------------------------------------------------------
 
-TERM_HOURS_CHANGES = T.StructType([
+TERM_HOURS_SCHEMA = T.StructType([
     T.StructField("person_key", T.LongType()), T.StructField("term_key", T.IntegerType()),
     T.StructField("course_rows", T.LongType()),
     T.StructField("hours_attempted", T.DecimalType(15, 2)),
     T.StructField("hours_completed", T.DecimalType(15, 2)),
-    T.StructField("batch_id", T.LongType()),
 ])
 
 
-def start_term_hours(spark: SparkSession, landing_dir: str, changes_dir: str,
+def term_hours_table(spark: SparkSession, table_dir: str, merge_every: int = 20) -> RunningTable:
+    return RunningTable(spark, table_dir, TERM_HOURS_SCHEMA, ["person_key", "term_key"], merge_every)
+
+
+def start_term_hours(spark: SparkSession, landing_dir: str, table_dir: str,
                      checkpoint_dir: str, files_per_batch: int = 1,
-                     run_once: bool = True) -> StreamingQuery:
+                     run_once: bool = True, merge_every: int = 20) -> StreamingQuery:
     """Running course rows and hours per (person, term) from streamed course rows."""
     stream = read_landed_stream(spark, landing_dir, "fact_course_enrollments", files_per_batch)
+    completed = F.sum(F.when(F.col("course_completion_flag") == "Y", F.col("credit_hours")))
     totals = (stream.groupBy("person_key", "term_key")
               .agg(F.count(F.lit(1)).alias("course_rows"),
                    F.sum("credit_hours").cast(HOURS_SUM_TYPE).alias("hours_attempted"),
-                   F.sum(F.when(F.col("course_completion_flag") == "Y", F.col("credit_hours")))
-                   .cast(HOURS_SUM_TYPE).alias("hours_completed")))
+                   F.coalesce(completed, F.lit(0)).cast(HOURS_SUM_TYPE).alias("hours_completed")))
+    return _start_totals(totals, term_hours_table(spark, table_dir, merge_every).record,
+                         checkpoint_dir, run_once)
 
-    def record(updated: DataFrame, batch_id: int) -> None:
-        updated.write.mode("overwrite").parquet(f"{changes_dir}/batch_id={batch_id}")
 
-    return _start(totals, record, checkpoint_dir, output_mode="update", run_once=run_once)
-
-
-def current_term_hours(spark: SparkSession, changes_dir: str) -> DataFrame:
+def current_term_hours(spark: SparkSession, table_dir: str) -> DataFrame:
     """The newest running totals per (person, term)."""
-    changes = _read_or_none(spark, changes_dir, TERM_HOURS_CHANGES)
-    if changes is None:
-        return spark.createDataFrame([], TERM_HOURS_CHANGES).drop("batch_id")
-    latest = (changes.groupBy("person_key", "term_key")
-              .agg(F.max_by(F.struct("course_rows", "hours_attempted", "hours_completed"),
-                            F.col("batch_id")).alias("t")))
-    return latest.select(
-        "person_key", "term_key", "t.course_rows", "t.hours_attempted",
-        F.coalesce(F.col("t.hours_completed"), F.lit(0).cast(HOURS_SUM_TYPE))
-        .cast(HOURS_SUM_TYPE).alias("hours_completed"))
+    return term_hours_table(spark, table_dir).current()
 
 
 # --------------------------------------------------------------------------
 # Student summary and gateway report
 # --------------------------------------------------------------------------
 
-ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-
-# What one entrant's state holds: additive cohort inputs, one row per
-# (person, kind, term, institution, campus, Pell flag). Course rows
-# ("course") keep their summed measures per person and course term; entry
-# enrollments ("entry") keep how many identical rows arrived in
-# ``course_rows``. ``loaded_us`` is the latest load time folded in, in
+# Additive cohort inputs, one row per (person, kind, term, institution, campus,
+# Pell flag). Course rows ("course") keep their summed measures per person and
+# course term; entry enrollments ("entry") keep how many identical rows arrived
+# in ``course_rows``. ``loaded_us`` is the latest load time folded in, in
 # microseconds since the epoch.
 PART_KEY = ["person_key", "kind", "term_key", "institution_key", "campus_key",
             "pell_efc_elig_flag"]
@@ -186,10 +188,6 @@ _PART_TYPES: dict[str, T.DataType] = {
     **{c: T.LongType() for c in COUNTS}, "loaded_us": T.LongType(),
 }
 PART_SCHEMA = T.StructType([T.StructField(n, t) for n, t in _PART_TYPES.items()])
-PART_COLUMNS = [f.name for f in PART_SCHEMA.fields]
-ENTRANT_PARTS_SCHEMA = T.StructType(
-    [T.StructField("hei_person_id", T.StringType())] + PART_SCHEMA.fields)
-
 
 def _course_parts(static: Warehouse, courses: DataFrame, rules: CohortRules) -> DataFrame:
     """Streamed course rows matched to their subject (static lookups) as additive parts."""
@@ -216,77 +214,35 @@ def _entry_parts(enrollments: DataFrame, rules: CohortRules) -> DataFrame:
         for n, t in _PART_TYPES.items()])
 
 
-class EntrantParts(StatefulProcessor):
-    """Keeps one entrant id's cohort inputs summed and re-emits them when new ones arrive.
-
-    The state is a short list of additive parts per ``hei_person_id``: one
-    per person and course term, and one per distinct entry enrollment, never
-    one per arrived row, so it stays small however many rows an entrant
-    accumulates. A micro-batch reads and writes the state of the entrants it
-    touches only.
-    """
-
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.parts = handle.getListState("parts", PART_SCHEMA)
-
-    def handleInputRows(self, key, rows, timerValues):
-        merged: dict[tuple, list] = {}
-        keys = len(PART_KEY)
-        for values in self.parts.get():
-            merged[tuple(values[:keys])] = list(values[keys:])
-        for r in rows:
-            part = tuple(r[c] for c in PART_KEY)
-            sums = [r[c] for c in PART_SUMS]
-            held = merged.get(part)
-            if held is None:
-                merged[part] = sums + [r["loaded_us"]]
-                continue
-            for i, v in enumerate(sums):
-                if v is not None:
-                    held[i] = v if held[i] is None else held[i] + v
-            if r["loaded_us"] is not None and (held[-1] is None or r["loaded_us"] > held[-1]):
-                held[-1] = r["loaded_us"]
-        self.parts.put([part + tuple(rest) for part, rest in merged.items()])
-        for part, rest in merged.items():
-            yield Row(hei_person_id=key[0], **dict(zip(PART_COLUMNS, part + tuple(rest))))
-
-    def close(self) -> None:
-        pass
-
-
 class SummaryStream:
-    """Folders of one summary stream: summary store, reports, checkpoint."""
+    """Folders of one summary stream: summed inputs, summary store, reports, checkpoint."""
 
     def __init__(self, root: str):
         self.root = root.rstrip("/")
+        self.parts_root = f"{self.root}/parts"
         self.summary_root = f"{self.root}/summary"
+        self.cells = f"{self.root}/report_cells"
         self.reports = f"{self.root}/gateway_report"
         self.checkpoint = f"{self.root}/checkpoint"
 
 
-def _parts_of(batch: DataFrame, kind: str) -> DataFrame:
-    """Parts of ``kind`` for the batch's persons, each person's parts taken once.
-
-    A person carrying two entrant ids has its parts kept under both; the
-    parts under the smallest id stand for the person.
-    """
-    rows = batch.where(F.col("kind") == kind)
-    chosen = rows.groupBy("person_key").agg(F.min("hei_person_id").alias("hei_person_id"))
-    return rows.join(chosen, ["person_key", "hei_person_id"], "left_semi")
+def summary_parts(spark: SparkSession, folders: SummaryStream, merge_every: int = 20) -> RunningTable:
+    """The summed cohort inputs of all persons so far."""
+    return RunningTable(spark, folders.parts_root, PART_SCHEMA, PART_KEY, merge_every)
 
 
 def summary_of_parts(static: Warehouse, parts: DataFrame, ids: DataFrame,
                      rules: CohortRules = DEFAULT_RULES) -> DataFrame:
-    """Summary rows of entrant ``ids`` from their summed parts and the static tables."""
-    measures = (_parts_of(parts, "course")
-                .groupBy("person_key", F.col("term_key").alias("course_term_key"))
-                .agg(*[F.sum(c).alias(c) for c in PART_SUMS]))
-    enrollments = _parts_of(parts, "entry").select(
+    """Summary rows of entrant ``ids`` from all persons' summed parts and the static tables."""
+    persons = (static.dim_person.join(ids, "hei_person_id", "left_semi")
+               .select("person_key").distinct())
+    parts = parts.join(persons, "person_key", "left_semi")
+    measures = parts.where(F.col("kind") == "course").select(
+        "person_key", F.col("term_key").alias("course_term_key"), *PART_SUMS)
+    enrollments = parts.where(F.col("kind") == "entry").select(
         "person_key", F.col("term_key").alias("first_inst_enroll_term_key"),
         "institution_key", "campus_key", "pell_efc_elig_flag",
         F.col("course_rows").alias("copies"))
-    persons = (static.dim_person.join(ids, "hei_person_id", "left_semi")
-               .select("person_key").distinct())
     scoped = static.replace(**{
         name: static.table(name).join(persons, "person_key", "left_semi")
         for name in ("mv_first_enroll", "dim_person")
@@ -297,74 +253,80 @@ def summary_of_parts(static: Warehouse, parts: DataFrame, ids: DataFrame,
     return student_summary(scoped, rules, terms=terms).join(ids, "hei_person_id", "left_semi")
 
 
+def _report_cells(spark: SparkSession, folders: SummaryStream, store: SummaryStore, version: int,
+                  previous: int | None, dim_term: DataFrame) -> DataFrame:
+    """Write and read the report's counts as of ``version``.
+
+    The rows that this version put in are added to the counts before it, and
+    those it took out subtracted. Where there are no counts yet, the whole
+    summary is counted.
+    """
+    before = None if previous is None else read_or_none(
+        spark, f"{folders.cells}/version={previous}", reports.CELL_SCHEMA)
+    if before is None:
+        cells = reports.report_cells(store.read_version(version), dim_term)
+    else:
+        inserted, removed = store.replaced(version)
+        cells = reports.changed_cells(before, reports.report_cells(inserted, dim_term),
+                                      reports.report_cells(removed, dim_term))
+    path = f"{folders.cells}/version={version}"
+    cells.write.mode("overwrite").parquet(path)
+    return spark.read.schema(reports.CELL_SCHEMA).parquet(path)
+
+
 def start_summary_stream(spark: SparkSession, static: Warehouse, course_landing: str,
                          enrollment_landing: str, folders: SummaryStream,
                          with_report: bool = False, rules: CohortRules = DEFAULT_RULES,
-                         files_per_batch: int = 1, run_once: bool = True) -> StreamingQuery:
+                         files_per_batch: int = 1, run_once: bool = True,
+                         merge_every: int = 20) -> StreamingQuery:
     """Keep the student summary (and optionally the gateway report) current.
 
     ``static`` supplies the non-streamed inputs. Arriving course rows are
     matched to their subject and arriving enrollment rows filtered to those
-    that can open an entry (stream-static joins and filters), then keyed by
-    the entrant ids their person carries (a person without one can never
-    enter a cohort) and summed into keyed state (``EntrantParts``). Each
-    micro-batch thus yields the summed inputs of the entrants it touched;
-    their summary rows are recomputed from those and the static tables,
-    put in place of the earlier ones and committed as version
-    ``batch_id + 1``, which writes only the academic years they are in. A replayed batch restores the state of the batch
-    before and rewrites the same version, so nothing is lost or counted
-    twice.
+    that can open an entry (stream-static joins and filters), then summed per
+    person and term. Each micro-batch records the sums it changed; the
+    summary rows of the entrants behind them are recomputed from the sums
+    and the static tables, put in place of the earlier ones and committed as
+    version ``batch_id + 1``, which writes only the academic years they are
+    in. The report follows by the summary rows that came and went. A
+    replayed batch finds the sums of its own end and rewrites the same
+    version, so nothing is lost or counted twice.
     """
-    # Keyed list state needs the RocksDB state store. The query copies the
-    # session's settings when it starts and records the provider in its
-    # checkpoint, so the session's own value is put back right after.
-    provider_key = "spark.sql.streaming.stateStore.providerClass"
-    before = spark.conf.get(provider_key, None)
-    spark.conf.set(provider_key, ROCKSDB_PROVIDER)
-    try:
-        return _start_summary_query(spark, static, course_landing, enrollment_landing,
-                                    folders, with_report, rules, files_per_batch, run_once)
-    finally:
-        if before is None:
-            spark.conf.unset(provider_key)
-        else:
-            spark.conf.set(provider_key, before)
-
-
-def _start_summary_query(spark: SparkSession, static: Warehouse, course_landing: str,
-                         enrollment_landing: str, folders: SummaryStream, with_report: bool,
-                         rules: CohortRules, files_per_batch: int,
-                         run_once: bool) -> StreamingQuery:
     store = SummaryStore(spark, folders.summary_root)
-    ids = static.dim_person.select("person_key", "hei_person_id").distinct()
+    parts = summary_parts(spark, folders, merge_every)
     courses = read_landed_stream(spark, course_landing, "fact_course_enrollments",
                                  files_per_batch)
     enrollments = read_landed_stream(spark, enrollment_landing, "fact_enrollments",
                                      files_per_batch)
-    arrivals = (_course_parts(static, courses, rules)
-                .unionByName(_entry_parts(enrollments, rules))
-                .join(ids, "person_key"))
-    entrant_parts = arrivals.groupBy("hei_person_id").transformWithState(
-        EntrantParts(), ENTRANT_PARTS_SCHEMA, "Update", "None")
+    sums = [F.sum(c).cast(_PART_TYPES[c]).alias(c) for c in PART_SUMS]
+    totals = (_course_parts(static, courses, rules).unionByName(_entry_parts(enrollments, rules))
+              .groupBy(*PART_KEY).agg(*sums, F.max("loaded_us").alias("loaded_us")))
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         try:
+            parts.record(batch, batch_id)
             mark = batch.agg(F.timestamp_micros(F.max("loaded_us"))).first()[0]
-            touched = batch.select("hei_person_id").distinct()
-            version = batch_id + 1
-            previous = store.latest(before=version)
-            fresh = summary_of_parts(static, batch, touched, rules)
-            stored = (store.commit(version, fresh, mark) if previous is None else
-                      store.replace_entrants(version, previous.version, touched, fresh, mark))
-            if with_report:
-                report = reports.gateway_report(stored, static.dim_term, static.dim_campus, rules)
-                report.write.mode("overwrite").parquet(f"{folders.reports}/version={version}")
+            touched = store.keep(
+                static.dim_person.join(batch.select("person_key"), "person_key", "left_semi")
+                .where(F.col("hei_person_id").isNotNull()).select("hei_person_id").distinct(),
+                "changed_ids", batch_id + 1)
         finally:
             batch.unpersist()
-
-    return _start(entrant_parts, apply, folders.checkpoint, output_mode="update",
-                  run_once=run_once)
+        version = batch_id + 1
+        previous = store.latest(before=version)
+        fresh = summary_of_parts(static, parts.current(), touched, rules)
+        if previous is None:
+            store.commit(version, fresh, mark)
+        else:
+            store.replace_entrants(version, previous.version, touched, fresh, mark)
+        if with_report:
+            cells = _report_cells(spark, folders, store, version,
+                                  previous and previous.version, static.dim_term)
+            report = reports.gateway_report_of_cells(cells, static.dim_term, static.dim_campus, rules)
+            report.write.mode("overwrite").parquet(f"{folders.reports}/version={version}")
+
+    return _start_totals(totals, apply, folders.checkpoint, run_once)
 
 
 def current_summary(spark: SparkSession, folders: SummaryStream) -> DataFrame:
