@@ -1,7 +1,9 @@
 """From raw documents to encoded training text, in five stages.
 
 Each stage takes the documents that the one before it kept. Their table is
-written between stages, so a stage never recomputes an earlier one.
+written between stages, so a stage never recomputes an earlier one. Further
+columns of the documents pass through unchanged, whatever their names; only the
+last stage replaces those that it adds itself.
 """
 
 from __future__ import annotations
@@ -18,16 +20,23 @@ from cohortlens.llm.similarity_join import without_near_copies
 from cohortlens.llm.tables import stored
 
 
+def _whole_rows(docs: DataFrame, *columns: str) -> DataFrame:
+    """``columns`` beside the whole ``row``, so that what an operator adds replaces nothing in it."""
+    return docs.select(F.struct(*docs.columns).alias("row"), *columns)
+
+
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that the quality classifier rejects."""
     score = quality_score(jobs.trained_quality(spark, sf_dir))
-    return docs.withColumn("score", score).filter("score >= 0.7").select(*docs.columns)
+    return _whole_rows(docs, "text").withColumn("score", score).filter("score >= 0.7").select("row.*")
 
 
 def drop_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut lines that stand on ten or more sources."""
-    return (remove_boilerplate(docs, min_sites=10)
-            .withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns))
+    cleaned = remove_boilerplate(_whole_rows(docs, "source", "text"), min_sites=10)
+    n_chars = F.length("text").cast(docs.schema["n_chars"].dataType)
+    return cleaned.select(F.col("row").withField("text", F.col("text")).withField("n_chars", n_chars)
+                          .alias("row")).select("row.*")
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -41,7 +50,7 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents of which benchmark passages make up a twentieth or more."""
     benchmark = spark.read.parquet(f"{sf_dir}/benchmark.parquet")
-    return mark_contamination(docs, benchmark).filter("not contaminated").select(*docs.columns)
+    return mark_contamination(_whole_rows(docs, "text"), benchmark).filter("not contaminated").select("row.*")
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
