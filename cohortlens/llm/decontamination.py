@@ -19,7 +19,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cohortlens.llm.tables import split_words, stored, text_key
+from cohortlens.llm.tables import set_aside, split_words, stored, text_key
 
 WINDOW = 13
 SHINGLE = 4
@@ -124,8 +124,8 @@ def mark_contamination(documents: DataFrame, benchmark: DataFrame, text: str = "
     words and are clean. Items without words are never found; an item shorter
     than a window is found as a whole. Letter case of A to Z is ignored.
     """
-    added = ("n_words", "n_hit", "items", "contaminated")
-    columns = [c for c in documents.columns if c not in added]
+    documents, names = set_aside(documents.drop("n_words", "n_hit", "items", "contaminated"), "text_key")
+    columns = documents.columns
     found = _occurrences(documents, benchmark, text)
     rows = documents.select(
         *columns, text_key(text).alias("text_key"),
@@ -153,4 +153,4 @@ def mark_contamination(documents: DataFrame, benchmark: DataFrame, text: str = "
     hit = F.col("n_hit").cast("long")
     return marked.select(
         *columns, "n_words", hit.alias("n_hit"), "items",
-        ((hit > 0) & (hit * one_in >= F.col("n_words"))).alias("contaminated"))
+        ((hit > 0) & (hit * one_in >= F.col("n_words"))).alias("contaminated")).withColumnsRenamed(names)

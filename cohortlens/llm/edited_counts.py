@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortlens.llm.byte_bpe import PRE_TOKEN, loaded
+from cohortlens.llm.tables import set_aside
 
 Edit = tuple[int, int, str]  # characters from start to end become the string
 
@@ -164,5 +165,6 @@ def edited_counts(documents: DataFrame, vocabulary_path: str | Path,
             columns = list(zip(*rows, strict=True)) or [[]] * len(names)
             yield pa.StructArray.from_arrays([pa.array(c, pa.int64()) for c in columns], names)
 
-    columns = [c for c in documents.columns if c not in names]
-    return documents.select(*columns, count(text).alias("counted")).select(*columns, "counted.*")
+    documents, renamed = set_aside(documents.drop(*names), "counted")
+    return (documents.withColumn("counted", count(text)).select(*documents.columns, "counted.*")
+            .withColumnsRenamed(renamed))

@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortlens.llm.tables import stored, text_key
+from cohortlens.llm.tables import set_aside, stored, text_key
 
 #: Sketch size as a power of two, and the relative error beyond which an estimate is trusted:
 #: six standard errors of 1.04 / sqrt(2 ** 12).
@@ -98,7 +98,8 @@ def remove_boilerplate(documents: DataFrame, min_sites: int = 10, site: str = "s
     an empty text is one blank line. Existing columns of the two added names
     are replaced.
     """
-    columns = [c for c in documents.columns if c not in ("n_lines", "n_removed")]
+    documents, names = set_aside(documents.drop("n_lines", "n_removed"), "text_key", "shared_lines", "kept")
+    columns = documents.columns
     boilerplate = stored(widespread_lines(documents, min_sites, site, text))
     found = stored(documents.select(text_key(text).alias("text_key"), F.explode(_lines(text)).alias("l"))
              .select("text_key", _key(F.col("l")).alias("line"))
@@ -113,4 +114,5 @@ def remove_boilerplate(documents: DataFrame, min_sites: int = 10, site: str = "s
         *[F.coalesce(F.array_join("kept", "\n"), F.col(text)).alias(text) if c == text else c
           for c in columns],
         F.when(F.col(text).isNull(), 0).otherwise(F.size(lines)).cast("long").alias("n_lines"),
-        F.coalesce(F.size(lines) - F.size("kept"), F.lit(0)).cast("long").alias("n_removed"))
+        F.coalesce(F.size(lines) - F.size("kept"), F.lit(0)).cast("long").alias("n_removed")
+    ).withColumnsRenamed(names)

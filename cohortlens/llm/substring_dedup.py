@@ -1,11 +1,12 @@
 """Removing passages that an earlier document already holds, by level-wise doubling.
 
-A run of ``length`` words can only repeat if the runs half as long within it
-repeat. The first level therefore looks at half-length windows alone, and only
-at one per full window: the one with the smallest hash, which equal windows
-agree on. Windows around a half that stands in several documents are extended
-to the full length; those whose words also start in a document with a smaller id are
-removed. Both levels meet by 64-bit hashes of the words in order.
+A run of words can only repeat if the runs half as long within it repeat. The
+first level therefore looks at short windows alone, and only at one per window
+of twice its length: the one with the smallest hash, which equal windows agree
+on. Windows around one that stands in several documents are extended to twice
+the length and compared again, level by level, up to the wanted length; there,
+those whose words also start in a document with a smaller id are removed. All
+levels meet by 64-bit hashes of the words in order.
 
 A passage that very many documents share does not gather in one task: rows
 that a batch of documents settles by itself travel under a key of their own,
@@ -22,8 +23,12 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cohortlens.llm.tables import set_aside
+
 #: Words that are compared at once; a longer text is compared alone.
 BATCH_WORDS = 800_000
+#: Levels start below this many words; runs of a few words repeat too often to tell anything.
+FIRST = 12
 ROWS = "hash long, doc long, place long, settled boolean"
 
 
@@ -118,31 +123,46 @@ def repeated_starts(documents: DataFrame, length: int, key: str, text: str) -> D
 
     ``documents`` has no NULL among keys and texts.
     """
-    half = length // 2
-    read = documents.select(key, text)
-
-    def halves(words: np.ndarray, mark: int) -> tuple[np.ndarray, np.ndarray]:
-        hashes = window_hashes(words, half)
-        chosen = np.unique(_anchors(hashes, length))
+    levels = [length // 2, length]
+    while levels[0] >= FIRST:
+        levels.insert(0, levels[0] // 2)
+    read, together = documents.select(key, text), Window.partitionBy("hash")
+
+    def first(words: np.ndarray, mark: int) -> tuple[np.ndarray, np.ndarray]:
+        hashes = window_hashes(words, levels[0])
+        chosen = np.unique(_anchors(hashes, levels[1]))
         return hashes[chosen], chosen
 
-    def extended(words: np.ndarray, mark: int, places: list[int]) -> tuple[np.ndarray, np.ndarray]:
-        hashes = window_hashes(words, half)
-        places = np.array(places, np.int64) - mark
-        candidate = np.zeros(len(hashes), bool)
-        candidate[places[(places >= 0) & (places < len(hashes))]] = True
-        chosen = np.flatnonzero(candidate[_anchors(hashes, length)])
-        return window_hashes(words, length)[chosen], chosen
-
-    together = Window.partitionBy("hash")
-    several = (read.mapInArrow(_by_batches(halves, False), ROWS)
-               .withColumns({"least": F.min("doc").over(together), "most": F.max("doc").over(together),
-                             "known": F.max("settled").over(together)})
-               .filter("known or least < most")
-               .groupBy(F.col("doc").alias(key)).agg(F.collect_list("place").alias("places")))
-    return (read.join(several, key).mapInArrow(_by_batches(extended, True), ROWS)
-            .withColumn("least", F.min("doc").over(together)).filter("settled or doc > least")
-            .groupBy(F.col("doc").alias(key)).agg(F.collect_list("place").alias("places")))
+    def extended(below: int, level: int, above: int | None) -> Callable:
+        def run(words: np.ndarray, mark: int, places: list[int]) -> tuple[np.ndarray, np.ndarray]:
+            shorter, hashes = window_hashes(words, below), window_hashes(words, level)
+            places = np.array(places, np.int64) - mark
+            candidate = np.zeros(len(shorter), bool)
+            candidate[places[(places >= 0) & (places < len(shorter))]] = True
+            stays = candidate[_anchors(shorter, level)]
+            if above:
+                anchor = np.zeros(len(stays), bool)
+                anchor[_anchors(hashes, above)] = True
+                stays &= anchor
+            chosen = np.flatnonzero(stays)
+            return hashes[chosen], chosen
+
+        return run
+
+    def placed(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(F.col("doc").alias(key)).agg(F.collect_list("place").alias("places"))
+
+    def in_several(rows: DataFrame) -> DataFrame:
+        return placed(rows.withColumns({
+            "least": F.min("doc").over(together), "most": F.max("doc").over(together),
+            "known": F.max("settled").over(together)}).filter("known or least < most"))
+
+    found = in_several(read.mapInArrow(_by_batches(first, False), ROWS))
+    for below, level, above in zip(levels, levels[1:-1], levels[2:], strict=False):
+        found = in_several(read.join(found, key).mapInArrow(
+            _by_batches(extended(below, level, above), False), ROWS))
+    last = read.join(found, key).mapInArrow(_by_batches(extended(*levels[-2:], None), True), ROWS)
+    return placed(last.withColumn("least", F.min("doc").over(together)).filter("settled or doc > least"))
 
 
 def remove_repeats(documents: DataFrame, length: int = 13, key: str = "doc_id",
@@ -179,7 +199,8 @@ def remove_repeats(documents: DataFrame, length: int = 13, key: str = "doc_id",
             [pa.array(columns[0], pa.string()), pa.array(columns[1], pa.int64()),
              pa.array(columns[2], pa.int64())], ["kept", "n_words", "n_removed"])
 
-    columns = [c for c in documents.columns if c not in ("kept", "n_words", "n_removed")]
+    documents, names = set_aside(documents.drop("kept", "n_words", "n_removed"), "places", "cut")
+    columns = documents.columns
     comparable = F.col(key).isNotNull() & F.col(text).isNotNull()
     # the same rows and columns meet both levels' findings, so Spark shuffles the texts once
     whole = documents.select(*columns).filter(comparable)
@@ -187,4 +208,5 @@ def remove_repeats(documents: DataFrame, length: int = 13, key: str = "doc_id",
     others = documents.select(*columns).filter(~comparable).withColumn(
         "places", F.lit(None).cast("array<bigint>"))
     return (judged.select(*columns, "places").unionByName(others)
-            .select(*columns, cut(text, "places").alias("cut")).select(*columns, "cut.*"))
+            .select(*columns, cut(text, "places").alias("cut")).select(*columns, "cut.*")
+            .withColumnsRenamed(names))

@@ -29,6 +29,22 @@ def text_key(text: Column | str) -> Column:
     return F.struct(F.xxhash64(text).alias("a"), F.xxhash64(F.lit("key"), text).alias("b"))
 
 
+def set_aside(documents: DataFrame, *working: str) -> tuple[DataFrame, dict[str, str]]:
+    """Free the names of an operator's ``working`` columns, which the input may have as well.
+
+    Returns the renamed table, and what ``withColumnsRenamed`` takes to undo it.
+    """
+    taken, back = {c.lower() for c in (*documents.columns, *working)}, {}
+    for column in documents.columns:
+        if column.lower() in working:
+            name = f"{column}_"
+            while name.lower() in taken:
+                name += "_"
+            taken.add(name.lower())
+            back[name] = column
+    return documents.withColumnsRenamed({old: new for new, old in back.items()}), back
+
+
 def split_words(text: Column | str, separators: str) -> Column:
     """Words between runs of the ``separators`` character class; NULL for a NULL text."""
     text = F.col(text) if isinstance(text, str) else text

@@ -45,10 +45,10 @@ def test_matches_a_direct_search(spark):
     rows += [(400, None), (401, ""), (None, rows[5][1]), (402, "la " * 500), (403, "la " * 40),
              (404, "x\x1cy\xa0z é " * 20), (405, " x\x1cy\xa0z é" * 20), (7, rows[9][1]),
              (7, rows[7][1]), (406, " ".join(passages[4]) * 1)]
-    frame = spark.createDataFrame(rows, "doc_id long, text string").selectExpr("*", "'old' as kept", "1 as place")
-    for length in (13, 5):
+    frame = spark.createDataFrame(rows, "doc_id long, text string").selectExpr("*", "'old' as kept", "1 as places")
+    for length in (13, 5, 30):
         out = remove_repeats(frame.repartition(6), length)
-        assert out.columns == ["doc_id", "text", "place", "kept", "n_words", "n_removed"]
+        assert out.columns == ["doc_id", "text", "places", "kept", "n_words", "n_removed"]
         got = [(r.doc_id, r.kept, r.n_words, r.n_removed) for r in out.collect()]
         assert sorted(got, key=str) == sorted(direct(rows, length), key=str)
     assert remove_repeats(frame.filter("false")).count() == 0
