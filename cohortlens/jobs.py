@@ -18,7 +18,17 @@ from pyspark.sql import functions as F
 
 from cohortlens import catalog
 from cohortlens.config import DEFAULT_RULES, CohortRules
-from cohortlens.plans import activity, cohort, early_alert, person_history, quality, reports
+from cohortlens.plans import (
+    activity,
+    cohort,
+    early_alert,
+    person_history,
+    quality,
+    reports,
+    research,
+    revisions,
+    spells,
+)
 from cohortlens.sources import store
 from cohortlens.sources.schemas import TABLE_NAMES
 from cohortlens.sources.tables import Warehouse, table_path
@@ -286,6 +296,33 @@ def cohort_rule_scenarios(spark: SparkSession, base_dir: str,
     return reduce(DataFrame.unionByName, counts)
 
 
+def research_extract(spark: SparkSession, base_dir: str) -> DataFrame:
+    return research.research_extract(stored_student_summary(spark, base_dir))
+
+
+def report_revision_causes(spark: SparkSession, base_dir: str,
+                           published_at: str = "2023-07-01 00:00:00+00:00") -> DataFrame:
+    """What changed the gateway figures published at ``published_at``, input by input.
+
+    ``prior_<name>`` beside the inputs are their copies of that time; fact
+    rows loaded since then were not yet known.
+    """
+    now = _warehouse(spark, base_dir)
+    earlier = F.col("loaded_at") < F.lit(published_at).cast("timestamp")
+    state = now.replace(
+        fact_enrollments=now.fact_enrollments.where(earlier),
+        fact_course_enrollments=now.fact_course_enrollments.where(earlier),
+        **{name: spark.read.parquet(table_path(base_dir, f"prior_{name}"))
+           for name in ("mv_first_enroll", "dim_person", "dim_campus")})
+    published, revised = cohort.student_summary(state), {}
+    for cause, names in {"facts": ["fact_enrollments", "fact_course_enrollments"],
+                         "first_enroll": ["mv_first_enroll"], "person": ["dim_person"]}.items():
+        state = state.replace(**{name: now.table(name) for name in names})
+        revised[cause] = cohort.student_summary(state)
+    revised["campus"] = stored_student_summary(spark, base_dir)
+    return revisions.revision_causes(published, revised)
+
+
 def catalog_report_run(spark: SparkSession, base_dir: str) -> DataFrame:
     """Register the input files as tables, then publish the summary and the report by name."""
     tag = store.dataset_tag(base_dir)
@@ -361,6 +398,10 @@ def student_transcripts(spark: SparkSession, base_dir: str) -> DataFrame:
     return activity.student_transcripts(_warehouse(spark, base_dir))
 
 
+def enrollment_spells(spark: SparkSession, base_dir: str) -> DataFrame:
+    return spells.enrollment_spells(_warehouse(spark, base_dir))
+
+
 def subject_term_load(spark: SparkSession, base_dir: str) -> DataFrame:
     return activity.subject_term_load(_warehouse(spark, base_dir))
 
