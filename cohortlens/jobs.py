@@ -23,6 +23,7 @@ from cohortlens.plans import (
     cohort,
     early_alert,
     person_history,
+    person_merge,
     quality,
     reports,
     research,
@@ -469,6 +470,33 @@ def person_history_repair(spark: SparkSession, base_dir: str) -> DataFrame:
     return store.read_table_back(spark, f"{path}/repaired", persons.schema)
 
 
+def person_key_merge(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Publish the person tables with one key for each person; returns each key's new one.
+
+    ``with_merged_persons`` opens the published tables.
+    """
+    w = _warehouse(spark, base_dir)
+    linked = person_merge.linked_keys(w.dim_person)
+    keys = person_merge.all_keys(w, linked)
+
+    def write(folder: str) -> None:
+        for name, rows in {**person_merge.merged_tables(w, linked), "person_keys": keys}.items():
+            store.write_table(rows, table_path(folder, name))
+
+    folder = store.publish(spark, store.output_path(spark, "merged_persons", base_dir), write)
+    return store.read_table_back(spark, table_path(folder, "person_keys"), keys.schema)
+
+
+def with_merged_persons(spark: SparkSession, base_dir: str) -> Warehouse:
+    """The inputs with the person tables that ``person_key_merge`` published last."""
+    folder = store.published(spark, store.output_path(spark, "merged_persons", base_dir))
+    if folder is None:
+        raise ValueError(f"person_key_merge has not run for {base_dir}")
+    merged = Warehouse.load(spark, folder)
+    return _warehouse(spark, base_dir).replace(
+        **{name: merged.table(name) for name in person_merge.MERGED})
+
+
 def subject_version_anomalies(spark: SparkSession, base_dir: str) -> DataFrame:
     return quality.subject_version_anomalies(_warehouse(spark, base_dir))
 
