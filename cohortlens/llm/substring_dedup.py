@@ -20,7 +20,7 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortlens.llm.tables import set_aside
@@ -63,9 +63,9 @@ def _word_hashes(text: bytes) -> np.ndarray:
     return np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
 
 
-def _mark(text: bytes) -> int:
-    """Tells apart documents that share an id: upper bits of a place."""
-    return (xxhash.xxh3_64_intdigest(text) & 0xFFFF) << 32
+def _mark(text: str) -> Column:
+    """Tells apart documents that share an id; rows carry it in the upper bits of a place."""
+    return F.xxhash64(text).bitwiseAND(F.lit(0x7FFFFFFF))
 
 
 def _settle(hashes: np.ndarray, docs: np.ndarray, places: np.ndarray,
@@ -98,16 +98,15 @@ def _settle(hashes: np.ndarray, docs: np.ndarray, places: np.ndarray,
 
 def _by_batches(columns: Callable[..., tuple[np.ndarray, np.ndarray]],
                 earlier_only: bool) -> Callable:
-    """A mapInArrow function over ``doc``, ``text`` and what ``columns`` takes beside the words."""
+    """A mapInArrow function over ``key``, ``mark``, ``text`` and what ``columns`` takes beside words."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         waiting, words_waiting = [], 0
         for batch in batches:
-            for doc, text, *more in zip(*batch.columns, strict=True):
-                text = text.as_py().encode("utf-8")
-                words = _word_hashes(text)
-                hashes, starts = columns(words, _mark(text), *(m.as_py() for m in more))
-                waiting.append((hashes, np.full(len(hashes), doc.as_py()), starts + _mark(text)))
+            for doc, mark, text, *more in zip(*batch.columns, strict=True):
+                words = _word_hashes(text.as_py().encode("utf-8"))
+                hashes, starts = columns(words, *(m.as_py() for m in more))
+                waiting.append((hashes, np.full(len(hashes), doc.as_py()), starts + (mark.as_py() << 32)))
                 words_waiting += len(words)
                 if words_waiting >= BATCH_WORDS:
                     yield _settle(*map(np.concatenate, zip(*waiting, strict=True)), earlier_only)
@@ -119,26 +118,25 @@ def _by_batches(columns: Callable[..., tuple[np.ndarray, np.ndarray]],
 
 
 def repeated_starts(documents: DataFrame, length: int, key: str, text: str) -> DataFrame:
-    """``key`` and ``places``: where windows start that a document with a smaller key also holds.
+    """``key``, ``mark`` and ``places``, where windows start that a smaller key's document also holds.
 
-    ``documents`` has no NULL among keys and texts.
+    ``documents`` has no NULL among keys and texts, and a ``mark`` for each text.
     """
     levels = [length // 2, length]
     while levels[0] >= FIRST:
         levels.insert(0, levels[0] // 2)
-    read, together = documents.select(key, text), Window.partitionBy("hash")
+    read, together = documents.select(key, text, "mark"), Window.partitionBy("hash")
 
-    def first(words: np.ndarray, mark: int) -> tuple[np.ndarray, np.ndarray]:
+    def first(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         hashes = window_hashes(words, levels[0])
         chosen = np.unique(_anchors(hashes, levels[1]))
         return hashes[chosen], chosen
 
     def extended(below: int, level: int, above: int | None) -> Callable:
-        def run(words: np.ndarray, mark: int, places: list[int]) -> tuple[np.ndarray, np.ndarray]:
+        def run(words: np.ndarray, places: list[int]) -> tuple[np.ndarray, np.ndarray]:
             shorter, hashes = window_hashes(words, below), window_hashes(words, level)
-            places = np.array(places, np.int64) - mark
             candidate = np.zeros(len(shorter), bool)
-            candidate[places[(places >= 0) & (places < len(shorter))]] = True
+            candidate[places] = True
             stays = candidate[_anchors(shorter, level)]
             if above:
                 anchor = np.zeros(len(stays), bool)
@@ -150,18 +148,21 @@ def repeated_starts(documents: DataFrame, length: int, key: str, text: str) -> D
         return run
 
     def placed(rows: DataFrame) -> DataFrame:
-        return rows.groupBy(F.col("doc").alias(key)).agg(F.collect_list("place").alias("places"))
+        start = F.col("place").bitwiseAND(F.lit(0xFFFFFFFF))
+        return (rows.groupBy(F.col("doc").alias(key), F.shiftright("place", 32).alias("mark"))
+                .agg(F.collect_list(start).alias("places")))
 
     def in_several(rows: DataFrame) -> DataFrame:
         return placed(rows.withColumns({
             "least": F.min("doc").over(together), "most": F.max("doc").over(together),
             "known": F.max("settled").over(together)}).filter("known or least < most"))
 
-    found = in_several(read.mapInArrow(_by_batches(first, False), ROWS))
+    found = in_several(read.select(key, "mark", text).mapInArrow(_by_batches(first, False), ROWS))
     for below, level, above in zip(levels, levels[1:-1], levels[2:], strict=False):
-        found = in_several(read.join(found, key).mapInArrow(
+        found = in_several(read.join(found, [key, "mark"]).mapInArrow(
             _by_batches(extended(below, level, above), False), ROWS))
-    last = read.join(found, key).mapInArrow(_by_batches(extended(*levels[-2:], None), True), ROWS)
+    last = read.join(found, [key, "mark"]).mapInArrow(
+        _by_batches(extended(*levels[-2:], None), True), ROWS)
     return placed(last.withColumn("least", F.min("doc").over(together)).filter("settled or doc > least"))
 
 
@@ -186,8 +187,7 @@ def remove_repeats(documents: DataFrame, length: int = 13, key: str = "doc_id",
             words = data.split()
             edges = np.zeros(len(words) + 1, np.int64)
             if starts.is_valid:
-                own = np.unique(np.array(starts.as_py(), np.int64) - _mark(data))
-                own = own[(own >= 0) & (own <= len(words) - length)]
+                own = np.unique(np.array(starts.as_py(), np.int64))
                 np.add.at(edges, own, 1)
                 np.add.at(edges, own + length, -1)
             stays = np.cumsum(edges[:-1]) == 0
@@ -199,12 +199,12 @@ def remove_repeats(documents: DataFrame, length: int = 13, key: str = "doc_id",
             [pa.array(columns[0], pa.string()), pa.array(columns[1], pa.int64()),
              pa.array(columns[2], pa.int64())], ["kept", "n_words", "n_removed"])
 
-    documents, names = set_aside(documents.drop("kept", "n_words", "n_removed"), "places", "cut")
+    documents, names = set_aside(documents.drop("kept", "n_words", "n_removed"), "places", "cut", "mark")
     columns = documents.columns
     comparable = F.col(key).isNotNull() & F.col(text).isNotNull()
     # the same rows and columns meet both levels' findings, so Spark shuffles the texts once
-    whole = documents.select(*columns).filter(comparable)
-    judged = whole.join(repeated_starts(whole, length, key, text), key, "left")
+    whole = documents.select(*columns, _mark(text).alias("mark")).filter(comparable)
+    judged = whole.join(repeated_starts(whole, length, key, text), [key, "mark"], "left")
     others = documents.select(*columns).filter(~comparable).withColumn(
         "places", F.lit(None).cast("array<bigint>"))
     return (judged.select(*columns, "places").unionByName(others)

@@ -52,3 +52,13 @@ def test_matches_a_direct_search(spark):
         got = [(r.doc_id, r.kept, r.n_words, r.n_removed) for r in out.collect()]
         assert sorted(got, key=str) == sorted(direct(rows, length), key=str)
     assert remove_repeats(frame.filter("false")).count() == 0
+
+
+def test_many_rows_of_one_id_are_judged_one_by_one(spark):
+    passage = " ".join(f"shared{i}" for i in range(13))
+    rows = [(1, passage)] + [
+        (2, f"{passage} own{i}" if i % 2 else " ".join(f"own{i}_{j}" for j in range(14)))
+        for i in range(20_000)]
+    out = remove_repeats(spark.createDataFrame(rows, "doc_id long, text string").repartition(8))
+    assert {tuple(r) for r in out.groupBy("doc_id", "n_words", "n_removed").count().collect()} == {
+        (1, 13, 0, 1), (2, 14, 13, 10_000), (2, 14, 0, 10_000)}
