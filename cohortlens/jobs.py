@@ -78,12 +78,14 @@ def stored_student_terms(spark: SparkSession, base_dir: str,
     They are computed once for these inputs and stored in buckets by
     ``person_key``, so that the roll-ups group them without a shuffle.
     """
-    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    inputs = store.input_signature(spark, [table_path(base_dir, n) for n in TABLE_NAMES])
-    path = store.output_path(spark, "student_terms", base_dir, rules, inputs, buckets)
-    folder = store.published(spark, path) or store.publish(
-        spark, path, lambda new: store.write_bucketed(
-            cohort.student_terms(_warehouse(spark, base_dir), rules), new, "person_key", buckets))
+    paths = [table_path(base_dir, n) for n in TABLE_NAMES]
+    buckets = store.partitions_for(spark, paths)
+    path = store.output_path(spark, "student_terms", base_dir, rules,
+                             store.input_signature(spark, paths), buckets)
+    with store.sized_tasks(spark, buckets):
+        folder = store.published(spark, path) or store.publish(
+            spark, path, lambda new: store.write_bucketed(
+                cohort.student_terms(_warehouse(spark, base_dir), rules), new, "person_key", buckets))
     return store.read_bucketed(spark, folder, "person_key", buckets)
 
 

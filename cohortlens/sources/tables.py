@@ -10,11 +10,13 @@ plans receive DataFrames, never paths; a job that needs a modified input
 
 from __future__ import annotations
 
+from contextlib import AbstractContextManager, nullcontext
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlens.sources.schemas import SCHEMAS
-from cohortlens.sources.store import input_signature
+from cohortlens.sources.store import input_signature, partitions_for, sized_tasks
 
 
 class SchemaMismatch(ValueError):
@@ -97,6 +99,16 @@ class Warehouse:
             self._tables[name] = open_table(self._spark, self._base_dir, name)
         return self._tables[name]
 
+    def sized_tasks(self) -> AbstractContextManager[None]:
+        """Jobs started inside have tasks of about one size, and more of them for larger inputs.
+
+        Inputs without a base location keep the session's settings.
+        """
+        if self._base_dir is None:
+            return nullcontext()
+        paths = [table_path(self._base_dir, name) for name in SCHEMAS]
+        return sized_tasks(self._spark, partitions_for(self._spark, paths))
+
     def replace(self, **tables: DataFrame) -> "Warehouse":
         """A warehouse with some inputs swapped, e.g. streamed or earlier rows."""
         unknown = set(tables) - set(SCHEMAS)

@@ -54,3 +54,18 @@ def test_another_application_reads_the_buckets(spark, tmp_path):
     again = store.read_bucketed(spark, f"{tmp_path}/abc", "k", 3).groupBy("k", "id").count()
     assert "Exchange" not in again._jdf.queryExecution().executedPlan().toString()
     assert again.count() == 100
+
+
+def test_larger_inputs_get_more_and_not_larger_tasks(spark, tmp_path, monkeypatch):
+    spark.range(0, 20_000, 1, 4).write.parquet(f"{tmp_path}/dim_term.parquet")
+    names = [store.SHUFFLE_PARTITIONS, "spark.sql.files.maxPartitionBytes"]
+    before = [spark.conf.get(n) for n in names]
+    w = Warehouse.load(spark, str(tmp_path))
+    with w.sized_tasks():
+        assert spark.conf.get(names[0]) == before[0]
+    monkeypatch.setattr(store, "TASK_BYTES", 1000)
+    with pytest.raises(KeyboardInterrupt), w.sized_tasks():
+        assert int(spark.conf.get(names[0])) > 4 * int(before[0])
+        assert spark.read.parquet(f"{tmp_path}/dim_term.parquet").rdd.getNumPartitions() > 4
+        raise KeyboardInterrupt
+    assert [spark.conf.get(n) for n in names] == before
