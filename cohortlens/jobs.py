@@ -57,11 +57,12 @@ def summary_location(spark: SparkSession, base_dir: str,
 def build_student_summary(spark: SparkSession, base_dir: str,
                           rules: CohortRules = DEFAULT_RULES) -> DataFrame:
     """Compute the student summary, publish it partitioned by academic year, read it back."""
-    summary = cohort.student_summary(_warehouse(spark, base_dir), rules,
-                                     stored_student_terms(spark, base_dir, rules))
-    return store.read_summary(spark, store.publish(
-        spark, summary_location(spark, base_dir, rules),
-        lambda folder: store.write_summary(summary, folder)))
+    w = _warehouse(spark, base_dir)
+    summary = cohort.student_summary(w, rules, stored_student_terms(spark, base_dir, rules))
+    with w.sized_tasks():
+        folder = store.publish(spark, summary_location(spark, base_dir, rules),
+                               lambda new: store.write_summary(summary, new))
+    return store.read_summary(spark, folder)
 
 
 def stored_student_summary(spark: SparkSession, base_dir: str,
