@@ -197,6 +197,11 @@ def refresh(w: Warehouse, store: SummaryStore, rules: CohortRules = DEFAULT_RULE
     commits nothing. A version committed without fingerprints is followed by
     a whole build. Use one store per set of rules.
     """
+    with w.sized_tasks():
+        return _refresh(w, store, rules)
+
+
+def _refresh(w: Warehouse, store: SummaryStore, rules: CohortRules) -> DataFrame:
     last = store.latest()
     mark = load_mark(w)
     version = last.version + 1 if last else 1
