@@ -90,6 +90,14 @@ def stored_student_terms(spark: SparkSession, base_dir: str,
     return store.read_bucketed(spark, folder, "person_key", buckets)
 
 
+def _stored_result(spark: SparkSession, base_dir: str, kind: str, rows: DataFrame) -> DataFrame:
+    """Compute a small result of large inputs in tasks of limited size, and read it back."""
+    with _warehouse(spark, base_dir).sized_tasks():
+        folder = store.publish(spark, store.output_path(spark, kind, base_dir),
+                               lambda new: store.write_table(rows, new))
+    return store.read_table_back(spark, folder, rows.schema)
+
+
 def _rolled_up(plan: Callable[..., DataFrame], spark: SparkSession, base_dir: str) -> DataFrame:
     return plan(_warehouse(spark, base_dir), terms=stored_student_terms(spark, base_dir))
 
@@ -436,7 +444,8 @@ def first_enroll_rebuild(spark: SparkSession, base_dir: str) -> DataFrame:
 # --------------------------------------------------------------------------
 
 def input_quality_counts(spark: SparkSession, base_dir: str) -> DataFrame:
-    return quality.input_quality_counts(_warehouse(spark, base_dir))
+    return _stored_result(spark, base_dir, "input_quality",
+                          quality.input_quality_counts(_warehouse(spark, base_dir)))
 
 
 def unmatched_course_rows(spark: SparkSession, base_dir: str) -> DataFrame:
