@@ -332,7 +332,8 @@ def report_revision_causes(spark: SparkSession, base_dir: str,
         state = state.replace(**{name: now.table(name) for name in names})
         revised[cause] = cohort.student_summary(state)
     revised["campus"] = stored_student_summary(spark, base_dir)
-    return revisions.revision_causes(published, revised)
+    return _stored_result(spark, base_dir, "revision_causes",
+                          revisions.revision_causes(published, revised))
 
 
 def catalog_report_run(spark: SparkSession, base_dir: str) -> DataFrame:
