@@ -2,9 +2,9 @@
 
 Layout under one root folder:
 
-* ``changes/after=<m>/batch_id=<n>/``: the rows that micro-batch ``n`` updated,
+* ``changes/after=<m>/batch_id=<n>/``: the rows that micro-batch ``n`` recorded,
   after the last merge at batch ``m`` (-1 before the first);
-* ``merged/upto=<m>/``: the newest row of every key as of batch ``m``;
+* ``merged/upto=<m>/``: the row of every key as of batch ``m``;
 * ``marks/``: one row for each finished merge.
 
 Readers take the newest marked merge and the changes after it, so what they
@@ -63,7 +63,7 @@ class RunningTable:
              .write.mode("append").parquet(f"{self.root}/marks"))
 
     def current(self) -> DataFrame:
-        """The newest row of every key."""
+        """The row of every key as of the last batch."""
         upto = self.merged_upto()
         dated = T.StructType([*self.schema.fields, T.StructField(BATCH, T.LongType())])
         rows = read_or_none(self.spark, f"{self.root}/changes/after={upto}", dated)
@@ -74,6 +74,23 @@ class RunningTable:
             rows = rows.unionByName(merged.withColumn(BATCH, F.lit(upto).cast("bigint")))
         if rows is None:
             return self.spark.createDataFrame([], self.schema)
+        return self._by_key(rows).select(*self.schema.names)
+
+    def _by_key(self, rows: DataFrame) -> DataFrame:
+        """One row per key from the recorded ``rows``, each with its batch."""
         values = [c for c in self.schema.names if c not in self.keys]
         newest = rows.groupBy(*self.keys).agg(F.max_by(F.struct(*values), BATCH).alias("newest"))
-        return newest.select(*self.keys, "newest.*").select(*self.schema.names)
+        return newest.select(*self.keys, "newest.*")
+
+
+class RunningSums(RunningTable):
+    """A running table of which each batch gives what it adds to its keys.
+
+    Nothing about earlier batches has to be known to record one, so a stream
+    of sums needs no state beside this table. A sum of NULLs alone is NULL.
+    """
+
+    def _by_key(self, rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*self.keys).agg(*[
+            F.sum(f.name).cast(f.dataType).alias(f.name)
+            for f in self.schema.fields if f.name not in self.keys])

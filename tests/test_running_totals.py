@@ -11,7 +11,7 @@ from pyspark.sql import types as T
 from cohortlens import jobs
 from cohortlens.plans import reports
 from cohortlens.sources.tables import Warehouse
-from cohortlens.streaming.running_table import RunningTable
+from cohortlens.streaming.running_table import RunningSums, RunningTable
 from helpers import spark_bag
 
 SCHEMA = T.StructType([T.StructField("k", T.LongType()), T.StructField("n", T.LongType()),
@@ -51,6 +51,23 @@ def test_a_merge_without_its_mark_loses_nothing(spark, tmp_path):
     assert {(r.k, r.n) for r in table.current().collect()} == expected
 
 
+def test_sums_add_up_what_each_batch_adds(spark, tmp_path):
+    schema = T.StructType(SCHEMA.fields[:2])
+    table = RunningSums(spark, str(tmp_path / "table"), schema, ["k"], merge_every=3)
+    expected = {}
+    for batch in range(8):
+        rows = {None: batch, batch % 3: 10, 10 + batch: None}
+        for k, n in rows.items():
+            known = [v for v in (expected.get(k), n) if v is not None]
+            expected[k] = sum(known) if known else None
+        update = spark.createDataFrame(list(rows.items()), schema).coalesce(1)
+        table.record(update, batch)
+        if batch in (2, 3, 5):
+            table.record(update, batch)  # replayed, once right after a merge
+        assert {r.k: r.n for r in table.current().collect()} == expected
+    assert table.merged_upto() > 0
+
+
 @pytest.mark.parametrize("name", ["sf0.001", "odd"])
 def test_report_follows_changed_summary_rows(spark, data_root, name):
     base = f"{data_root}/{name}"
