@@ -372,19 +372,26 @@ def age_range_profile(summary: DataFrame) -> DataFrame:
                  F.count_if(_gateway_me() == 1).alias("completers")))
 
 
-def first_term_hours_quantiles(summary: DataFrame, accuracy: int = 10_000) -> DataFrame:
-    """Approximate median and 90th percentile of first-term hours attempted.
+def first_term_hours_quantiles(summary: DataFrame) -> DataFrame:
+    """Median and 90th percentile of first-term hours attempted.
 
-    ``percentile_approx`` keeps a bounded sketch per group (rank error about
-    1/accuracy of the group size), so a large institution-year costs no
-    more memory than a small one.
+    Rows are counted per group and number of hours before they are ranked, so
+    a task holds these counts alone, however many entrants a group has.
     """
-    rows = summary.where(F.col("ft_sch_att").isNotNull()).withColumn(
-        "h", F.col("ft_sch_att").cast("double"))
-    return (rows.groupBy("institution_code", "academic_year")
-            .agg(F.count(F.lit(1)).alias("entrants"),
-                 F.percentile_approx("h", 0.5, accuracy).alias("median_ft_sch_att"),
-                 F.percentile_approx("h", 0.9, accuracy).alias("p90_ft_sch_att")))
+    group = ["institution_code", "academic_year"]
+    counts = (summary.where(F.col("ft_sch_att").isNotNull())
+              .groupBy(*group, "ft_sch_att").agg(F.count(F.lit(1)).alias("n")))
+    whole = Window.partitionBy(*group)
+    ranked = counts.withColumns({"upto": F.sum("n").over(whole.orderBy("ft_sch_att")),
+                                 "entrants": F.sum("n").over(whole)})
+
+    def quantile(tenths: int):
+        reached = F.col("upto") * 10 >= F.col("entrants") * tenths
+        return F.min(F.when(reached, F.col("ft_sch_att"))).cast("double")
+
+    return (ranked.groupBy(*group)
+            .agg(F.sum("n").alias("entrants"), quantile(5).alias("median_ft_sch_att"),
+                 quantile(9).alias("p90_ft_sch_att")))
 
 
 def equity_gap_by_campus(detail: DataFrame) -> DataFrame:

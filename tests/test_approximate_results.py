@@ -15,6 +15,7 @@ from collections import defaultdict
 import pytest
 
 from cohortlens import jobs
+from cohortlens.plans import reports
 from helpers import duckdb_over
 
 
@@ -55,6 +56,17 @@ def test_first_term_quantiles_within_rank_error(spark, base_dir):
         assert _rank_ok(ordered, r["p90_ft_sch_att"], 0.9), r
 
 
+def test_first_term_quantiles_rank_counts_not_rows(spark):
+    hours = [1, 2, 2, 3, 5, 8, 8, 9, 9, 9]
+    rows = spark.createDataFrame([("A", 2010, h) for h in [*hours, None]] + [("B", None, 4)],
+                                 "institution_code string, academic_year int, ft_sch_att int")
+    got = reports.first_term_hours_quantiles(
+        rows.withColumn("ft_sch_att", rows.ft_sch_att.cast("decimal(15,2)")))
+    assert sorted(map(tuple, got.collect())) == [("A", 2010, 10, 5.0, 9.0), ("B", None, 1, 4.0, 4.0)]
+    plan = got._jdf.queryExecution().executedPlan().toString()
+    assert "percentile" not in plan and "ObjectHashAggregate" not in plan
+
+
 @pytest.mark.parametrize("base_dir", _dirs(), ids=IDS)
 def test_distinct_students_within_five_percent(spark, base_dir):
     _present(base_dir)
