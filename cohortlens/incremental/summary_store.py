@@ -36,7 +36,12 @@ from pyspark.sql import types as T
 from cohortlens.config import DEFAULT_RULES, CohortRules
 from cohortlens.incremental import changes
 from cohortlens.plans import cohort
-from cohortlens.sources.store import SUMMARY_PARTITION, SUMMARY_SCHEMA, write_summary
+from cohortlens.sources.store import (
+    SUMMARY_PARTITION,
+    SUMMARY_SCHEMA,
+    partitions_for,
+    write_summary,
+)
 from cohortlens.sources.tables import Warehouse
 
 SUMMARY_COLUMNS = [f.name for f in SUMMARY_SCHEMA.fields]
@@ -262,10 +267,12 @@ def change_log(store: SummaryStore) -> DataFrame:
 
     A row present in consecutive versions forms one span; ``disappeared_in``
     is the first version without it, NULL while it is still current. A row
-    that comes back later starts a new span.
+    that comes back later starts a new span. The rows are dealt out by the
+    size of the stored versions, so that a longer history gets more tasks.
     """
     latest = store.latest()
-    history = store.history()
+    tasks = partitions_for(store.spark, [store.versions_path])
+    history = store.history().repartition(tasks, *SUMMARY_COLUMNS)
     span = Window.partitionBy(*SUMMARY_COLUMNS).orderBy("version")
     spans = history.withColumn("span", F.col("version") - F.row_number().over(span))
     runs = (spans.groupBy(*SUMMARY_COLUMNS, "span")

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from cohortlens.incremental.summary_store import SummaryStore, change_log, refresh, version_diff
 from cohortlens.plans import cohort
+from cohortlens.sources import store as sources
 from cohortlens.sources.store import SUMMARY_SCHEMA
 from cohortlens.sources.tables import Warehouse
 
@@ -76,6 +77,14 @@ def test_change_log_spans_follow_the_diffs(spark, tmp_path):
     assert spans == [("A", 1, None), ("B", 1, 2), ("B", 3, None)]
 
 
+def test_a_longer_history_gets_more_tasks(spark, tmp_path, monkeypatch):
+    store = _store(spark, tmp_path, [[_row("A", 11, "3.00")], [_row("B", 11, "4.00")]])
+    monkeypatch.setattr(sources, "TASK_BYTES", 200)
+    log = change_log(store)
+    assert log.rdd.getNumPartitions() > 2 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert log.count() == 2
+
+
 def test_refresh_sees_corrections_without_new_fact_rows(spark, tmp_path, small_dir):
     now = Warehouse.load(spark, small_dir)
     store = SummaryStore(spark, str(tmp_path / "summary"))
