@@ -50,37 +50,48 @@ class RunningTable:
         newest = None if marks is None else marks.agg(F.max("upto")).first()[0]
         return -1 if newest is None else newest
 
-    def record(self, rows: DataFrame, batch_id: int) -> None:
-        """Take in the updated ``rows`` of a batch; a replayed batch changes nothing."""
+    def record(self, rows: DataFrame, batch_id: int) -> DataFrame:
+        """Take in the updated ``rows`` of a batch; a replayed batch changes nothing.
+
+        Returns the same rows, read from the table where they were written to it.
+        """
         upto = self.merged_upto()
         if upto >= batch_id:
-            return
-        rows.select(*self.schema.names).write.mode("overwrite").parquet(
-            f"{self.root}/changes/after={upto}/{BATCH}={batch_id}")
+            return rows
+        path = f"{self.root}/changes/after={upto}/{BATCH}={batch_id}"
+        rows.select(*self.schema.names).write.mode("overwrite").parquet(path)
         if batch_id - upto >= self.merge_every:
             self.current().write.mode("overwrite").parquet(f"{self.root}/merged/upto={batch_id}")
             (self.spark.range(batch_id, batch_id + 1, 1, 1).select(F.col("id").alias("upto"))
              .write.mode("append").parquet(f"{self.root}/marks"))
+        return self.spark.read.schema(self.schema).parquet(path)
+
+    def current(self, within: DataFrame | None = None) -> DataFrame:
+        """The row of every key as of the last batch.
+
+        ``within`` keeps only keys that agree with one of its rows in the
+        columns it has. They are picked before changes are put together.
+        """
+        def picked(rows: DataFrame) -> DataFrame:
+            return rows if within is None else rows.join(within, within.columns, "left_semi")
 
-    def current(self) -> DataFrame:
-        """The row of every key as of the last batch."""
         upto = self.merged_upto()
         dated = T.StructType([*self.schema.fields, T.StructField(BATCH, T.LongType())])
         rows = read_or_none(self.spark, f"{self.root}/changes/after={upto}", dated)
         if upto >= 0:
             merged = self.spark.read.schema(self.schema).parquet(f"{self.root}/merged/upto={upto}")
             if rows is None:
-                return merged
+                return picked(merged)
             rows = rows.unionByName(merged.withColumn(BATCH, F.lit(upto).cast("bigint")))
         if rows is None:
             return self.spark.createDataFrame([], self.schema)
-        return self._by_key(rows).select(*self.schema.names)
+        return self._by_key(picked(rows)).select(*self.schema.names)
 
     def _by_key(self, rows: DataFrame) -> DataFrame:
         """One row per key from the recorded ``rows``, each with its batch."""
-        values = [c for c in self.schema.names if c not in self.keys]
-        newest = rows.groupBy(*self.keys).agg(F.max_by(F.struct(*values), BATCH).alias("newest"))
-        return newest.select(*self.keys, "newest.*")
+        # column by column, since numbers can be aggregated by hash and a struct has to be sorted
+        return rows.groupBy(*self.keys).agg(*[
+            F.max_by(c, BATCH).alias(c) for c in self.schema.names if c not in self.keys])
 
 
 class RunningSums(RunningTable):

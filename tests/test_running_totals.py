@@ -11,6 +11,7 @@ from pyspark.sql import types as T
 from cohortlens import jobs
 from cohortlens.plans import reports
 from cohortlens.sources.tables import Warehouse
+from cohortlens.streaming.course_streams import touched_entrants
 from cohortlens.streaming.running_table import RunningSums, RunningTable
 from helpers import spark_bag
 
@@ -35,6 +36,27 @@ def test_keeps_the_newest_row_of_every_key(spark, tmp_path):
     assert max(read) <= 3  # one merged table and the batches after it
 
 
+def test_newest_rows_of_some_keys_only(spark, tmp_path):
+    table = RunningTable(spark, str(tmp_path / "table"), SCHEMA, ["k"], merge_every=2)
+    some = spark.createDataFrame([(1,), (3,), (9,)], "k long")
+    for batch in range(3):  # read before and right after a merge, and with a change after it
+        rows = spark.createDataFrame([(k, batch, None) for k in range(batch, 5)], SCHEMA)
+        assert table.record(rows, batch).count() == 5 - batch
+        assert {(r.k, r.n) for r in table.current(within=some).collect()} == {(1, min(batch, 1)), (3, batch)}
+
+
+def test_only_terms_that_the_summary_takes_in_touch_an_entrant(spark):
+    static = Warehouse({
+        "mv_first_enroll": spark.createDataFrame(
+            [(1, 2101), (1, 2121), (2, 2101), (3, 2101), (4, 2101)],
+            "person_key long, first_inst_enroll_term_key int"),
+        "dim_person": spark.createDataFrame(
+            [(1, "a"), (1, "a"), (2, "b"), (3, "c"), (4, None), (5, "e")], "person_key long, hei_person_id string")})
+    changed = spark.createDataFrame(
+        [(1, 2130), (2, 2111), (3, 2100), (3, 2110), (4, 2101), (5, 2101)], "person_key long, term_key int")
+    assert sorted(r[0] for r in touched_entrants(static, changed).collect()) == ["a", "c"]
+
+
 def test_a_merge_without_its_mark_loses_nothing(spark, tmp_path):
     root = tmp_path / "table"
     table = RunningTable(spark, str(root), SCHEMA, ["k"], merge_every=2)
