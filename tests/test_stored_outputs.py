@@ -69,3 +69,11 @@ def test_larger_inputs_get_more_and_not_larger_tasks(spark, tmp_path, monkeypatc
         assert spark.read.parquet(f"{tmp_path}/dim_term.parquet").rdd.getNumPartitions() > 4
         raise KeyboardInterrupt
     assert [spark.conf.get(n) for n in names] == before
+
+
+def test_rows_of_one_file_are_not_sorted_to_write_them(spark, tmp_path):
+    store.write_bucketed(spark.range(100).selectExpr("id % 7 as k", "id"), f"{tmp_path}/unsorted", "k", 3)
+    write = "EXPLAIN INSERT INTO stage_unsorted SELECT id % 7, id FROM range(9)"
+    assert "Sort [" in spark.sql(write).first()[0]
+    with store.sized_tasks(spark, 3):
+        assert "Sort [" not in spark.sql(write).first()[0]
