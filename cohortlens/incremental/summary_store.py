@@ -10,8 +10,10 @@ folder):
 * ``marks/version=<n>/``: one row per committed run: the load mark reached
   (largest ``loaded_at`` taken in) and the number of rows written;
 * ``fingerprints/version=<n>/``, ``changed_ids/version=<n>/``,
-  ``fresh/version=<n>/`` and ``gone/version=<n>/``: hashes of the inputs, the
-  entrants that the run recomputed, their new rows and their old ones.
+  ``courses/version=<n>/``, ``terms/version=<n>/``, ``fresh/version=<n>/`` and
+  ``gone/version=<n>/``: hashes of the inputs, the entrants that the run
+  recomputed, their course and cohort measures per term, their new rows and
+  their old ones.
 
 A run writes its version first and its mark last, so a version without a
 mark is ignored; a rerun after a stop rewrites the same version number and
@@ -182,16 +184,30 @@ def load_mark(w: Warehouse) -> object:
     return marks.agg(F.max("loaded_at")).first()[0]
 
 
-def summary_for_ids(w: Warehouse, ids: DataFrame,
+def summary_by_terms(w: Warehouse, store: SummaryStore, version: int,
+                     rules: CohortRules = DEFAULT_RULES,
+                     measures: DataFrame | None = None) -> DataFrame:
+    """The student summary of ``w``, with the measures per student and term written first.
+
+    In one go, a task would hold the sorted and hashed rows of both steps at once.
+    """
+    terms = store.keep(cohort.student_terms(w, rules, measures=measures), "terms", version)
+    return cohort.student_summary(w, rules, terms)
+
+
+def summary_for_ids(w: Warehouse, store: SummaryStore, version: int, ids: DataFrame,
                     rules: CohortRules = DEFAULT_RULES) -> DataFrame:
-    """Summary rows of the given entrant ids, computed from the persons carrying them."""
+    """Summary rows of the given entrant ids, computed from the persons carrying them.
+
+    Entries start from the first enrollments, so enrollments and person
+    versions of others find no partner and need not be left out before.
+    """
     persons = w.dim_person.join(ids, "hei_person_id", "left_semi").select("person_key").distinct()
-    scoped = w.replace(**{
-        name: w.table(name).join(persons, "person_key", "left_semi")
-        for name in ("mv_first_enroll", "fact_enrollments", "fact_course_enrollments",
-                     "dim_person")
-    })
-    return cohort.student_summary(scoped, rules).join(ids, "hei_person_id", "left_semi")
+    first, courses = (w.table(name).join(persons, "person_key", "left_semi")
+                      for name in ("mv_first_enroll", "fact_course_enrollments"))
+    measures = store.keep(cohort.person_term_measures(w, rules, courses), "courses", version)
+    return (summary_by_terms(w.replace(mv_first_enroll=first), store, version, rules, measures)
+            .join(ids, "hei_person_id", "left_semi"))
 
 
 def refresh(w: Warehouse, store: SummaryStore, rules: CohortRules = DEFAULT_RULES) -> DataFrame:
@@ -213,12 +229,13 @@ def _refresh(w: Warehouse, store: SummaryStore, rules: CohortRules) -> DataFrame
     before = store.fingerprints(last.version) if last else None
     after = store.keep(changes.fingerprints(w), "fingerprints", version)
     if before is None or last.load_mark is None:
-        return store.commit(version, cohort.student_summary(w, rules), mark)
+        return store.commit(version, summary_by_terms(w, store, version, rules), mark)
     persons = changes.changed_persons(w, before, after)
     ids = store.keep(changes.entrant_ids(before, after, persons), "changed_ids", version)
     if ids.isEmpty() and mark == last.load_mark:
         return store.read_version(last.version)
-    return store.replace_entrants(version, last.version, ids, summary_for_ids(w, ids, rules), mark)
+    return store.replace_entrants(
+        version, last.version, ids, summary_for_ids(w, store, version, ids, rules), mark)
 
 
 ENTRANT_KEY = ["hei_person_id", "campus_key", "first_inst_enroll_term_key"]

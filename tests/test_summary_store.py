@@ -8,7 +8,13 @@ from decimal import Decimal
 from helpers import spark_bag
 from pyspark.sql import functions as F
 
-from cohortlens.incremental.summary_store import SummaryStore, change_log, refresh, version_diff
+from cohortlens.incremental.summary_store import (
+    SummaryStore,
+    change_log,
+    refresh,
+    summary_by_terms,
+    version_diff,
+)
 from cohortlens.plans import cohort
 from cohortlens.sources import store as sources
 from cohortlens.sources.store import SUMMARY_SCHEMA
@@ -123,3 +129,12 @@ def test_refresh_follows_removed_rows_and_writes_only_their_years(spark, tmp_pat
     assert written == {f"academic_year={y}" for y in years}
     assert first.select("academic_year").distinct().count() > len(years)
     assert spark_bag(store.history().where("version = 2").drop("version")) == spark_bag(second)
+
+
+def test_the_summary_of_a_refresh_starts_from_written_terms(spark, tmp_path, small_dir):
+    """So that no task holds the rows of the cohort joins and of the student totals at once."""
+    now = Warehouse.load(spark, small_dir)
+    summary = summary_by_terms(now, SummaryStore(spark, str(tmp_path / "summary")), 1)
+    assert any("terms/version=1" in f for f in summary.inputFiles())
+    assert not [f for f in summary.inputFiles() if "fact_" in f]
+    assert spark_bag(summary) == spark_bag(cohort.student_summary(now))
