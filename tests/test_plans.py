@@ -13,6 +13,8 @@ import os
 import pytest
 
 from cohortlens import jobs
+from cohortlens.sources.schemas import SCHEMAS
+from cohortlens.sources.tables import Warehouse
 
 FORBIDDEN = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython",
              "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas", "PythonUDF")
@@ -24,15 +26,18 @@ JOBS = sorted(
     and list(inspect.signature(fn).parameters) == ["spark", "base_dir"])
 
 
-def _plan(df) -> str:
-    return df._jdf.queryExecution().executedPlan().toString()
+def _plan(result) -> str:
+    """The plan of a job's rows, or those of all tables where a job opens the inputs."""
+    tables = [result.table(n) for n in SCHEMAS] if isinstance(result, Warehouse) else [result]
+    return "\n".join(df._jdf.queryExecution().executedPlan().toString() for df in tables)
 
 
 @pytest.fixture(scope="module")
-def base(data_root):
+def base(spark, data_root):
     base = f"{data_root}/sf0.001"
     if not os.path.isdir(base):
         pytest.skip(f"{base} not present")
+    jobs.person_key_merge(spark, base)  # publishes the tables that with_merged_persons opens
     return base
 
 
